@@ -72,7 +72,7 @@ def parse_month_label(c) -> Column:
 
     Anything else (ISO months, NULL, junk) gives NULL.
     """
-    s = F.trim(col(c))
+    s = col(c)
     ok = s.rlike("^[A-Za-z]{3} [0-9]{4}$")
     return F.when(ok, F.try_to_date(F.initcap(F.lower(s)), "MMM yyyy"))
 
@@ -112,13 +112,13 @@ def is_blank_or_zero(c) -> Column:
 def safe_ratio(num, den) -> Column:
     """num / den as a double; NULL when the divisor is NULL or not positive."""
     n, d = col(num), col(den)
-    return F.when(d > 0, n.cast("double") / d.cast("double"))
+    return F.when(d > 0, F.try_divide(n.cast("double"), d.cast("double")))
 
 
 def nonzero_ratio(num, den) -> Column:
     """num / den as a double; NULL when the divisor is NULL or zero."""
     n, d = col(num), col(den)
-    return F.when(d != 0, n.cast("double") / d.cast("double"))
+    return F.when(d != 0, F.try_divide(n.cast("double"), d.cast("double")))
 
 
 def _sign(after: Column, before: Column) -> Column:
@@ -133,7 +133,7 @@ def clipped_index(after, before, bound: float = 300.0) -> Column:
     ``a`` and NULL for 0/0; either side NULL gives NULL.
     """
     a, b = col(after).cast("double"), col(before).cast("double")
-    raw = F.lit(100.0) * F.abs(a / b) * _sign(a, b)
+    raw = F.lit(100.0) * F.abs(F.try_divide(a, b)) * _sign(a, b)
     clipped = F.greatest(F.lit(-bound), F.least(F.lit(bound), raw))
     return (
         F.when(a.isNull() | b.isNull(), F.lit(None).cast("double"))
@@ -145,13 +145,13 @@ def clipped_index(after, before, bound: float = 300.0) -> Column:
 def pct_change(after, before) -> Column:
     """Percent change where 0 means flat: ``100 * (|a / b| * s - 1)``; NULL for b = 0."""
     a, b = col(after).cast("double"), col(before).cast("double")
-    return F.when(b != 0, F.lit(100.0) * (F.abs(a / b) * _sign(a, b) - F.lit(1.0)))
+    return F.when(b != 0, F.lit(100.0) * (F.abs(F.try_divide(a, b)) * _sign(a, b) - F.lit(1.0)))
 
 
 def per_capita(value, population, per: float) -> Column:
     """``per * value / population``; NULL when the value is NULL or the population 0."""
     v, p = col(value), col(population)
-    return F.when(p != 0, F.lit(float(per)) * v.cast("double") / p.cast("double"))
+    return F.when(p != 0, F.try_divide(F.lit(float(per)) * v.cast("double"), p.cast("double")))
 
 
 def clean_bulletin_html(c) -> Column:
@@ -214,3 +214,27 @@ def sum_or_zero(c) -> Column:
 def sum_when(cond: Column, c) -> Column:
     """Sum of ``c`` over rows meeting ``cond``; NULL when no row meets it."""
     return F.sum(F.when(cond, F.coalesce(col(c), F.lit(0))))
+
+
+def yyyymmdd_text_to_date(c) -> Column:
+    """Eight digits ``yyyyMMdd`` in a string as a date; NULL when not a valid day."""
+    return F.try_to_date(col(c), "yyyyMMdd")
+
+
+def all_present(*cols) -> Column:
+    """True when every given column is non-NULL."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & col(c).isNotNull()
+    return cond
+
+
+def finite_or_null(c) -> Column:
+    """NaN and either infinity become NULL."""
+    x = col(c)
+    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+
+
+def try_ratio(num, den) -> Column:
+    """num / den as a double; NULL when either is NULL or the divisor is 0."""
+    return nonzero_ratio(num, den)

@@ -1,20 +1,22 @@
-"""Lookups from feed names and location codes to countries.
+"""Lookups from feed names, location codes and codebooks to countries and labels.
 
-Dimensions here (countries, alias lists, locations) are fixed-size reference
-tables, so they are broadcast to the fact side; :func:`small` checks the
-optimizer's size estimate before hinting, and falls back to a shuffle join
-when a dimension is unexpectedly large.
+Dimensions here (countries, alias lists, locations, codebooks) are fixed-size
+reference tables, so they are broadcast to the fact side.  :func:`small`
+checks the optimizer's size estimate before hinting, and leaves the join to a
+shuffle when a dimension is unexpectedly large.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import travel_type
 
 # Largest estimated size (bytes) of a side we hint to broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Largest codebook (entries) inlined into a plan as a literal map.
+CODEBOOK_LIMIT = 10_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -37,7 +39,7 @@ def countries_dim(countries: DataFrame) -> DataFrame:
 
 
 def alias_map(lookups: DataFrame, list_name: str) -> DataFrame:
-    """``key_text -> code`` of one alias list, one row per name.
+    """``alias_name -> alias_code`` of one alias list, one row per name.
 
     Copies are dropped; if a name were listed with several codes the latest
     entry wins, so a lookup never multiplies fact rows.
@@ -61,8 +63,8 @@ def resolve_names(
 
     ``ends`` maps a name column to an output prefix, e.g. ``{"orig_country": "orig"}``
     adds ``orig_code``, ``orig_name`` and ``orig_region``.  Names match exactly;
-    unmatched or NULL names give NULL in all three columns.  The two small
-    dimensions are joined first, then broadcast to each end.
+    unmatched, NULL or ``'0'`` names give NULL in all three columns.  The two
+    small dimensions are joined first, then broadcast to each end.
     """
     dim = small(
         aliases.join(countries_dim(countries), aliases.alias_code == F.col("code_2"), "left").select(
@@ -77,7 +79,8 @@ def resolve_names(
             F.col("_name").alias(f"{prefix}_name"),
             F.col("_region").alias(f"{prefix}_region"),
         )
-        out = out.join(d, out[column] == d[f"_{prefix}_key"], "left").drop(f"_{prefix}_key")
+        cond = (out[column] == d[f"_{prefix}_key"]) & (out[column] != F.lit("0"))
+        out = out.join(d, cond, "left").drop(f"_{prefix}_key")
     return out
 
 
@@ -100,15 +103,24 @@ def with_travel_type(
     dest_code: str,
     out: str = "travel_type",
     key: str = "code_2",
+    names: tuple[str, str] | None = None,
 ) -> DataFrame:
-    """Add the route's travel type from the regions of both codes."""
-    o = attach_country(df, countries, orig_code, {"region": "_ro"}, key)
-    both = attach_country(o, countries, dest_code, {"region": "_rd"}, key)
+    """Add the route's travel type from the regions of both codes.
+
+    With ``names`` also adds the two canonical country names under those column names.
+    """
+    of = {"region": "_ro"}
+    df_ = {"region": "_rd"}
+    if names:
+        of["country"] = names[0]
+        df_["country"] = names[1]
+    o = attach_country(df, countries, orig_code, of, key)
+    both = attach_country(o, countries, dest_code, df_, key)
     return both.withColumn(out, travel_type(orig_code, dest_code, "_ro", "_rd")).drop("_ro", "_rd")
 
 
 def location_countries(locations: DataFrame) -> DataFrame:
-    """``code -> country`` for search location codes, one row per code.
+    """``loc_code -> loc_country`` for search location codes, one row per code.
 
     An airport code wins over a multi-airport city code; locations with a
     NULL code match nothing.  Repeated rows of one kind collapse to one
@@ -137,21 +149,25 @@ def resolve_locations(df: DataFrame, locations: DataFrame, ends: dict[str, str])
     return out
 
 
-def codebook_map(lookups: DataFrame, list_name: str, key_col: str = "key_text", value_col: str = "label"):
-    """Collect a codebook list (fixed reference data, a few rows) to a Python dict.
+def codebook_entries(lookups: DataFrame, list_name: str) -> list:
+    """Entries of one codebook list in entry order, as Rows of
+    ``(entry_no, key_text, key_value, code, label)``.
 
-    Later entries win for a repeated key.  Raises when the list is too large
-    to be reference data.
+    Codebooks are fixed reference lists (tens of entries); the size is
+    checked before anything reaches the driver.
     """
-    rows = (
-        lookups.where(F.col("list_name") == list_name)
-        .select("entry_no", key_col, value_col)
-        .dropDuplicates()
-        .collect()
-    )
-    if len(rows) > 100_000:
-        raise ValueError(f"codebook {list_name} is too large to inline")
-    out = {}
-    for r in sorted(rows, key=lambda r: r["entry_no"]):
-        out[r[key_col]] = r[value_col]
-    return out
+    rows = lookups.where(F.col("list_name") == list_name).dropDuplicates()
+    head = rows.limit(CODEBOOK_LIMIT + 1).collect()
+    if len(head) > CODEBOOK_LIMIT:
+        raise ValueError(f"codebook {list_name} has more than {CODEBOOK_LIMIT} entries")
+    return sorted(head, key=lambda r: r["entry_no"])
+
+
+def literal_map(pairs) -> Column:
+    """A map column from ``(key, value)`` pairs; a later pair wins for a repeated key."""
+    last = {}
+    for k, v in pairs:
+        last[k] = v
+    if not last:
+        return F.create_map().cast("map<string,string>")
+    return F.create_map(*[x for k, v in last.items() for x in (F.lit(k), F.lit(v))])

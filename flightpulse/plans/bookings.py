@@ -4,6 +4,11 @@ Bookings arrive as weekly delta files plus history extracts.  A booking is
 keyed by purchase day, point of sale (POS), route and travel month; the jobs
 here clean it, resolve country names, and set it against the same key a
 calendar year earlier.
+
+Prior-year comparisons are one aggregation: every source row contributes to
+its own key and, shifted a calendar year forward, to the prior-year column of
+a later key.  Catalyst plans a single partial/final aggregate (one shuffle on
+the key) instead of a full outer join of two aggregates.
 """
 
 from __future__ import annotations
@@ -21,19 +26,19 @@ from flightpulse.functions.columns import (
     parse_month_label,
     safe_ratio,
     sum_or_zero,
+    travel_type,
     week_start,
 )
-from flightpulse.operators.geography import alias_map, attach_country, resolve_names, with_travel_type
-from flightpulse.sources.tables import Landing
+from flightpulse.operators.geography import alias_map, attach_country, resolve_names, small
 
 # Delta files of the bookings feed are named Tickets_purchased_YYYYMMDD.tsv.
 DELTA_PREFIX = "Tickets_purchased"
 # Calendar year of the pre-crisis booking baseline.
 BASELINE_YEAR = 2019
 
-ROUTE_NAMES = ("orig_country", "dest_country")
 PURCHASE_KEY = ["purchase_date", "country_of_sale", "orig_code", "dest_code", "travel_month"]
 TRAVEL_KEY = ["travel_date", "country_of_sale", "orig_code", "dest_code"]
+FACT_KEY = ["purchase_date", "country_of_sale", "orig_country", "dest_country", "travel_month"]
 
 
 def delta_rows(deltas: DataFrame, prefix: str = DELTA_PREFIX) -> DataFrame:
@@ -79,36 +84,51 @@ def booking_name_resolution(deltas: DataFrame, lookups: DataFrame, countries: Da
     )
 
 
+def ticket_rejection_reason() -> F.Column:
+    """Why a delta row is kept out of the curated fact, or NULL when it is kept."""
+    null_key = (
+        F.col("purchase_date").isNull()
+        | F.col("country_of_sale").isNull()
+        | F.col("orig_country").isNull()
+        | F.col("dest_country").isNull()
+    )
+    return F.coalesce(horizon_reason("purchase_date", "travel_date"), F.when(null_key, F.lit("null_key")))
+
+
+def curated_ticket_rows(deltas: DataFrame, prefix: str = DELTA_PREFIX) -> DataFrame:
+    """Delta rows that pass the horizon check and have a full key, with ``travel_month``."""
+    return (
+        delta_rows(deltas, prefix)
+        .where(ticket_rejection_reason().isNull())
+        .withColumn("travel_month", month_start("travel_date"))
+    )
+
+
 def curated_ticket_fact(deltas: DataFrame, prefix: str = DELTA_PREFIX) -> DataFrame:
     """The curated booking fact: horizon-checked delta rows summed per key.
 
     One row per purchase day, POS, origin and destination name (as written)
-    and travel month.  Rows with a NULL key are left out (the ingest job
-    quarantines them).  Duplicate lines are kept: delta files must not overlap.
+    and travel month.  Rows with a NULL key column are left out (the ingest
+    job quarantines them).  Duplicate lines are kept: delta files must not
+    overlap.
     """
-    rows = in_horizon(delta_rows(deltas, prefix)).withColumn("travel_month", month_start("travel_date"))
-    keys = ["purchase_date", "country_of_sale", "orig_country", "dest_country", "travel_month"]
-    return (
-        rows.dropna(subset=keys)
-        .groupBy(*keys)
-        .agg(sum_or_zero("pax").alias("pax"))
-    )
+    return curated_ticket_rows(deltas, prefix).groupBy(*FACT_KEY).agg(sum_or_zero("pax").alias("pax"))
 
 
 def quarantined_tickets(deltas: DataFrame, prefix: str = DELTA_PREFIX) -> DataFrame:
     """Delta rows rejected by the ingest, with the first reason that applies."""
-    reason = F.coalesce(
-        horizon_reason("purchase_date", "travel_date"),
-        F.when(
-            F.col("country_of_sale").isNull() | F.col("orig_country").isNull() | F.col("dest_country").isNull(),
-            F.lit("null_key"),
-        ),
+    return (
+        delta_rows(deltas, prefix)
+        .withColumn("reason", ticket_rejection_reason())
+        .where(F.col("reason").isNotNull())
     )
-    return delta_rows(deltas, prefix).withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def _clean_resolved(df: DataFrame, lookups: DataFrame, countries: DataFrame) -> DataFrame:
-    """Drop placeholder POS and names, resolve both ends, drop unresolved ends."""
+def clean_resolved(df: DataFrame, lookups: DataFrame, countries: DataFrame) -> DataFrame:
+    """Drop placeholder POS and names, resolve both ends, drop unresolved ends.
+
+    Adds ``orig_code``, ``dest_code`` and their regions (kept for the travel type).
+    """
     kept = df.where(
         ~is_blank_or_zero("country_of_sale")
         & F.col("orig_country").isNotNull()
@@ -119,11 +139,13 @@ def _clean_resolved(df: DataFrame, lookups: DataFrame, countries: DataFrame) ->
     resolved = resolve_names(
         kept, alias_map(lookups, "booking_alias"), countries, {"orig_country": "orig", "dest_country": "dest"}
     )
-    return resolved.where(F.col("orig_code").isNotNull() & F.col("dest_code").isNotNull())
+    return resolved.where(F.col("orig_code").isNotNull() & F.col("dest_code").isNotNull()).drop(
+        "orig_name", "dest_name"
+    )
 
 
 def purchase_history(history: DataFrame) -> DataFrame:
-    """History rows on the purchase basis, with ``Mon yyyy`` travel months parsed."""
+    """History rows on the purchase basis with a purchase day and a ``Mon yyyy`` travel month."""
     return (
         history.where(F.col("basis") == "purchase")
         .withColumn("travel_month", parse_month_label("travel_month"))
@@ -131,6 +153,10 @@ def purchase_history(history: DataFrame) -> DataFrame:
     )
 
 
+def _typed(df: DataFrame, codes=("orig_code", "dest_code"), regions=("orig_region", "dest_region")) -> DataFrame:
+    return df.withColumn("travel_type", travel_type(codes[0], codes[1], regions[0], regions[1])).drop(*regions)
+
+
 def bookings_by_purchase_date(
     deltas: DataFrame,
     history: DataFrame,
@@ -148,51 +174,58 @@ def bookings_by_purchase_date(
     cols = ["purchase_date", "country_of_sale", "orig_country", "dest_country", "travel_month", "pax"]
     hist = purchase_history(history).select(*cols).withColumn("_hist", F.lit(True))
     cur = curated_ticket_fact(deltas).select(*cols).withColumn("_hist", F.lit(False))
-    rows = _clean_resolved(cur.unionByName(hist), lookups, countries)
+    rows = clean_resolved(cur.unionByName(hist), lookups, countries)
 
-    current = rows.groupBy(*PURCHASE_KEY).agg(sum_or_zero("pax").alias("pax"))
     is_baseline = F.col("_hist") & (F.year("purchase_date") == baseline_year)
     last_baseline = rows.where(is_baseline).agg(F.max("purchase_date")).scalar()
-    last_current = current.agg(F.max("purchase_date")).scalar()
-
-    prior = (
-        rows.where(is_baseline | (F.col("purchase_date") > last_baseline))
-        .select(
-            one_year_later("purchase_date").alias("purchase_date"),
+    last_current = rows.agg(F.max("purchase_date")).scalar()
+    in_prior = is_baseline | (F.col("purchase_date") > last_baseline)
+    pax = F.coalesce(F.col("pax"), F.lit(0)).cast("long")
+    parts = F.array(
+        F.struct(F.col("purchase_date").alias("d"), F.col("travel_month").alias("m"), pax.alias("c"), F.lit(0).cast("long").alias("p")),
+        F.when(
+            in_prior,
+            F.struct(
+                one_year_later("purchase_date").alias("d"),
+                one_year_later("travel_month").alias("m"),
+                F.lit(0).cast("long").alias("c"),
+                pax.alias("p"),
+            ),
+        ),
+    )
+    contributions = rows.select(
+        F.explode(parts).alias("x"), "country_of_sale", "orig_code", "dest_code", "orig_region", "dest_region"
+    ).where(F.col("x").isNotNull() & (F.col("x.d") <= last_current))
+    summed = (
+        contributions.groupBy(
+            F.col("x.d").alias("purchase_date"),
             "country_of_sale",
             "orig_code",
             "dest_code",
-            one_year_later("travel_month").alias("travel_month"),
-            F.lit(0).cast("long").alias("pax"),
-            F.coalesce(F.col("pax"), F.lit(0)).alias("pax_prev_year"),
+            F.col("x.m").alias("travel_month"),
+            "orig_region",
+            "dest_region",
         )
-        .where(F.col("purchase_date") <= last_current)
-    )
-    both = current.withColumn("pax_prev_year", F.lit(0).cast("long")).unionByName(prior)
-    summed = (
-        both.groupBy(*PURCHASE_KEY)
-        .agg(F.sum("pax").alias("pax"), F.sum("pax_prev_year").alias("pax_prev_year"))
+        .agg(F.sum("x.c").alias("pax"), F.sum("x.p").alias("pax_prev_year"))
         .where((F.col("pax") != 0) | (F.col("pax_prev_year") != 0))
     )
-    return with_travel_type(summed, countries, "orig_code", "dest_code")
+    return _typed(summed).select(*PURCHASE_KEY, "pax", "pax_prev_year", "travel_type")
+
 
+def monthly_baseline_expansion(history: DataFrame, year: int = BASELINE_YEAR) -> DataFrame:
+    """Daily booking baseline per route (names as written) from monthly history.
 
-def monthly_baseline(history: DataFrame, year: int = BASELINE_YEAR, keys=None) -> DataFrame:
-    """Mean pax per travel month and key over purchase-basis history of ``year``,
-    copied to every day of the month (the mean of rows, not total over days)."""
-    keys = keys or ["country_of_sale", "orig_country", "dest_country"]
-    rows = purchase_history(history).where(F.year("travel_month") == year)
-    means = rows.dropna(subset=keys).groupBy("travel_month", *keys).agg(F.avg("pax").alias("baseline"))
+    The baseline of a travel month is the mean pax over its source rows
+    (not the total over days), given to every day of that month.
+    """
+    keys = ["country_of_sale", "orig_country", "dest_country"]
+    rows = purchase_history(history).where(F.year("travel_month") == year).dropna(subset=keys)
+    means = rows.groupBy("travel_month", *keys).agg(F.avg("pax").alias("baseline"))
     return means.select(
         F.explode(F.sequence("travel_month", F.last_day("travel_month"))).alias("day"), *keys, "baseline"
     )
 
 
-def monthly_baseline_expansion(history: DataFrame, year: int = BASELINE_YEAR) -> DataFrame:
-    """Daily booking baseline per route (names as written) from monthly history."""
-    return monthly_baseline(history, year)
-
-
 def bookings_by_travel_date(
     deltas: DataFrame,
     history: DataFrame,
@@ -210,43 +243,42 @@ def bookings_by_travel_date(
     cols = ["travel_date", "country_of_sale", "orig_country", "dest_country", "pax"]
     cur_d = in_horizon(delta_rows(deltas)).select(*cols)
     cur_h = history.where(F.col("basis") == "travel").select(*cols)
-    rows = _clean_resolved(cur_d.unionByName(cur_h).where(F.col("travel_date").isNotNull()), lookups, countries)
-    current = rows.groupBy(*TRAVEL_KEY).agg(sum_or_zero("pax").alias("pax"))
+    current = clean_resolved(cur_d.unionByName(cur_h).where(F.col("travel_date").isNotNull()), lookups, countries)
 
-    base_rows = _clean_resolved(
+    dims = ["country_of_sale", "orig_code", "dest_code", "orig_region", "dest_region"]
+    base_rows = clean_resolved(
         purchase_history(history).where(F.year("travel_month") == baseline_year), lookups, countries
     )
     baseline = (
-        base_rows.groupBy("travel_month", "country_of_sale", "orig_code", "dest_code")
+        base_rows.groupBy("travel_month", *dims)
         .agg(F.avg("pax").alias("value"))
-        .select(
-            F.explode(F.sequence("travel_month", F.last_day("travel_month"))).alias("travel_date"),
-            "country_of_sale",
-            "orig_code",
-            "dest_code",
-            "value",
-        )
+        .select(F.explode(F.sequence("travel_month", F.last_day("travel_month"))).alias("day"), *dims, "value")
     )
     first_current = current.agg(F.min("travel_date")).scalar()
     last_current = current.agg(F.max("travel_date")).scalar()
-    source = baseline.where(F.col("travel_date") < first_current).unionByName(
-        current.select(*TRAVEL_KEY, F.col("pax").cast("double").alias("value"))
+
+    zero = F.lit(0).cast("long")
+    none = F.lit(None).cast("double")
+    cur_parts = current.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("travel_date").alias("d"), F.coalesce("pax", zero).alias("c"), none.alias("p")),
+                F.struct(one_year_later("travel_date").alias("d"), zero.alias("c"), F.col("pax").cast("double").alias("p")),
+            )
+        ).alias("x"),
+        *dims,
+    )
+    base_parts = baseline.where(F.col("day") < first_current).select(
+        F.struct(one_year_later("day").alias("d"), zero.alias("c"), F.col("value").alias("p")).alias("x"), *dims
     )
-    prior = source.select(
-        one_year_later("travel_date").alias("travel_date"),
-        "country_of_sale",
-        "orig_code",
-        "dest_code",
-        F.lit(0).cast("long").alias("pax"),
-        F.col("value").alias("pax_prev_year"),
-    ).where(F.col("travel_date") <= last_current)
-    both = current.withColumn("pax_prev_year", F.lit(0.0)).unionByName(prior)
     summed = (
-        both.groupBy(*TRAVEL_KEY)
-        .agg(F.sum("pax").alias("pax"), F.coalesce(F.sum("pax_prev_year"), F.lit(0.0)).alias("pax_prev_year"))
+        cur_parts.unionByName(base_parts)
+        .where(F.col("x.d") <= last_current)
+        .groupBy(F.col("x.d").alias("travel_date"), *dims)
+        .agg(F.sum("x.c").alias("pax"), F.coalesce(F.sum("x.p"), F.lit(0.0)).alias("pax_prev_year"))
         .where((F.col("pax") != 0) | (F.col("pax_prev_year") != 0))
     )
-    return with_travel_type(summed, countries, "orig_code", "dest_code")
+    return _typed(summed).select(*TRAVEL_KEY, "pax", "pax_prev_year", "travel_type")
 
 
 def history_delta_splice(deltas: DataFrame, history: DataFrame) -> DataFrame:
@@ -269,10 +301,10 @@ def late_delta_audit(deltas: DataFrame, max_days: int = 7) -> DataFrame:
     return (
         rows.groupBy("source_file")
         .agg(
-            F.first("file_date").alias("file_date"),
+            F.max("file_date").alias("file_date"),
             F.count(F.lit(1)).alias("rows"),
             F.count(F.when(late, 1)).alias("late_rows"),
-            F.coalesce(F.sum(F.when(late, F.coalesce("pax", F.lit(0)))), F.lit(0)).alias("late_pax"),
+            F.coalesce(F.sum(F.when(late, F.coalesce("pax", F.lit(0)))), F.lit(0)).cast("long").alias("late_pax"),
             F.min(F.when(late, F.col("purchase_date"))).alias("earliest_purchase"),
         )
         .where(F.col("late_rows") > 0)
@@ -281,7 +313,9 @@ def late_delta_audit(deltas: DataFrame, max_days: int = 7) -> DataFrame:
 
 def unmapped_names_report(deltas: DataFrame, history: DataFrame, lookups: DataFrame) -> DataFrame:
     """Country names in the ticket feeds that match no booking alias, with volume."""
-    aliases = alias_map(lookups, "booking_alias")
+    names = (
+        lookups.where(F.col("list_name") == "booking_alias").select(F.col("key_text").alias("alias_name")).distinct()
+    )
 
     def ends(df: DataFrame, table: str) -> DataFrame:
         return df.select(
@@ -290,9 +324,11 @@ def unmapped_names_report(deltas: DataFrame, history: DataFrame, lookups: DataFr
             F.coalesce("pax", F.lit(0)).alias("pax"),
         ).where(F.col("name").isNotNull())
 
-    names = ends(deltas, "ticket_deltas").unionByName(ends(history, "ticket_history"))
-    unmapped = names.join(F.broadcast(aliases), names.name == aliases.alias_name, "left_anti")
-    return unmapped.groupBy("table_name", "name").agg(F.count(F.lit(1)).alias("rows"), F.sum("pax").alias("pax"))
+    ends_all = ends(deltas, "ticket_deltas").unionByName(ends(history, "ticket_history"))
+    unmapped = ends_all.join(small(names), ends_all.name == names.alias_name, "left_anti")
+    return unmapped.groupBy("table_name", "name").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("pax").cast("long").alias("pax")
+    )
 
 
 def domestic_share_by_country_month(purchases: DataFrame) -> DataFrame:
@@ -323,14 +359,3 @@ def monthly_bookings_vs_prior_year(purchases: DataFrame, countries: DataFrame) -
     return with_region.groupBy(
         month_start("purchase_date").alias("month"), "origin_region", "travel_type"
     ).agg(F.sum("pax").alias("pax"), F.sum("pax_prev_year").alias("pax_prev_year"))
-
-
-# Convenience entry points over a landing zone.
-
-
-def purchases(land: Landing) -> DataFrame:
-    return bookings_by_purchase_date(land.ticket_deltas, land.ticket_history, land.lookups, land.countries)
-
-
-def trips(land: Landing) -> DataFrame:
-    return bookings_by_travel_date(land.ticket_deltas, land.ticket_history, land.lookups, land.countries)

@@ -8,6 +8,7 @@ pruning into each scan.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,15 +58,35 @@ def work_dir(spark: SparkSession) -> str:
     Jobs that persist state (ingest logs, stream checkpoints, stored tables)
     write below it, so every executor sees the same files.
     """
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return jdir.get().rstrip("/")
     value = spark.conf.get("spark.checkpoint.dir", None)
+    if value:
+        spark.sparkContext.setCheckpointDir(value)
+        return value.rstrip("/")
     if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        # A single-machine session (tests, laptops) has no cluster to share with.
+        value = tempfile.mkdtemp(prefix="flightpulse-work-")
+        spark.sparkContext.setCheckpointDir(value)
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        value = jdir.get() if jdir.isDefined() else None
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        value = jdir.get() if jdir.isDefined() else value
     return value.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used for results that several later steps read (panels, anchors): the
+    lineage is cut, and a lost executor costs a re-read, not a recompute of
+    every upstream join.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the work folder for one run of ``job``."""
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
