@@ -106,7 +106,7 @@ def horizon_reason(purchase, travel) -> Column:
 def is_blank_or_zero(c) -> Column:
     """True for NULL, '' or the feed's '0' placeholder."""
     c = col(c)
-    return c.isNull() | (F.trim(c) == "") | (c == "0")
+    return c.isNull() | (c == "") | (c == "0")
 
 
 def safe_ratio(num, den) -> Column:

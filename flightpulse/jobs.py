@@ -10,7 +10,6 @@ rerun over the same landing zone continues the same state.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from flightpulse.plans import bookings as B
 from flightpulse.plans import capacity as C
+from flightpulse.plans import checks as H
 from flightpulse.plans import cases as K
 from flightpulse.plans import country as N
 from flightpulse.plans import demand as D
@@ -172,6 +172,12 @@ def route_demand_upsert(spark: SparkSession, root: str) -> DataFrame:
     return merge_by_key(spark, rows, target, D.DEMAND_KEY)
 
 
+def alias_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Alias-list names that map to several codes or to unknown codes (a report; it does not fail)."""
+    t = Landing(spark, root)
+    return H.alias_conflicts(t.lookups, t.countries)
+
+
 # ----------------------------------------------------------------- capacity
 
 

@@ -359,3 +359,232 @@ def monthly_bookings_vs_prior_year(purchases: DataFrame, countries: DataFrame) -
     return with_region.groupBy(
         month_start("purchase_date").alias("month"), "origin_region", "travel_type"
     ).agg(F.sum("pax").alias("pax"), F.sum("pax_prev_year").alias("pax_prev_year"))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used to test the jobs above.
+
+# Booking alias names resolved to code, canonical name and region; the latest entry wins.
+RESOLVED_BOOKING_NAMES_SQL = """
+SELECT a.key_text, a.code, c.country, c.region
+FROM (
+    SELECT key_text, code,
+           row_number() OVER (PARTITION BY key_text ORDER BY entry_no DESC) AS rn
+    FROM lookups WHERE list_name = 'booking_alias'
+) a
+LEFT JOIN countries c ON a.code = c.code_2
+WHERE a.rn = 1
+"""
+
+BOOKING_HORIZON_CHECK_SQL = """
+SELECT source_file, purchase_date, travel_date, reason IS NULL AS in_horizon, reason
+FROM (
+    SELECT *, CASE
+        WHEN travel_date IS NULL THEN 'no_travel_date'
+        WHEN travel_date >= DATE '2100-01-01' THEN 'sentinel_date'
+        WHEN travel_date < purchase_date THEN 'before_purchase'
+        WHEN travel_date > CAST(purchase_date + INTERVAL 1 YEAR AS DATE) THEN 'beyond_one_year'
+    END AS reason
+    FROM ticket_deltas
+)
+"""
+
+BOOKING_NAME_RESOLUTION_SQL = f"""
+WITH r AS ({RESOLVED_BOOKING_NAMES_SQL})
+SELECT d.purchase_date, d.travel_date, d.country_of_sale, d.pax,
+       o.code AS orig_code, o.country AS orig_name, o.region AS orig_region,
+       t.code AS dest_code, t.country AS dest_name, t.region AS dest_region
+FROM ticket_deltas d
+LEFT JOIN r o ON d.orig_country = o.key_text AND d.orig_country <> '0'
+LEFT JOIN r t ON d.dest_country = t.key_text AND d.dest_country <> '0'
+"""
+
+# Delta rows of Tickets_purchased files inside the booking horizon.
+HORIZON_DELTAS_SQL = """
+SELECT * FROM ticket_deltas
+WHERE starts_with(source_file, 'Tickets_purchased')
+  AND travel_date IS NOT NULL AND travel_date < DATE '2100-01-01'
+  AND travel_date >= purchase_date
+  AND travel_date <= CAST(purchase_date + INTERVAL 1 YEAR AS DATE)
+"""
+
+TICKET_DELTA_INGEST_SQL = f"""
+SELECT purchase_date, country_of_sale, orig_country, dest_country,
+       CAST(date_trunc('month', travel_date) AS DATE) AS travel_month,
+       CAST(SUM(COALESCE(pax, 0)) AS BIGINT) AS pax
+FROM ({HORIZON_DELTAS_SQL})
+WHERE country_of_sale IS NOT NULL AND orig_country IS NOT NULL AND dest_country IS NOT NULL
+GROUP BY ALL
+"""
+
+# 'Mon yyyy' in any case to the first day of the month, else NULL.
+MONTH_LABEL_SQL = """
+CASE WHEN regexp_full_match(travel_month, '[A-Za-z]{3} [0-9]{4}')
+     THEN CAST(try_strptime(upper(substr(travel_month, 1, 1)) || lower(substr(travel_month, 2)), '%b %Y') AS DATE)
+END
+"""
+
+BOOKINGS_BY_PURCHASE_DATE_SQL = f"""
+WITH r AS ({RESOLVED_BOOKING_NAMES_SQL}),
+cur AS (
+    SELECT purchase_date, country_of_sale, orig_country, dest_country, travel_month, pax, FALSE AS hist
+    FROM ({TICKET_DELTA_INGEST_SQL})
+),
+hist AS (
+    SELECT purchase_date, country_of_sale, orig_country, dest_country,
+           {MONTH_LABEL_SQL} AS travel_month, pax, TRUE AS hist
+    FROM ticket_history WHERE basis = 'purchase'
+),
+rows AS (
+    SELECT u.purchase_date, u.country_of_sale, o.code AS orig_code, t.code AS dest_code,
+           u.travel_month, COALESCE(u.pax, 0) AS pax, u.hist, o.region AS ro, t.region AS rd
+    FROM (SELECT * FROM cur UNION ALL SELECT * FROM hist) u
+    JOIN r o ON u.orig_country = o.key_text
+    JOIN r t ON u.dest_country = t.key_text
+    WHERE u.country_of_sale IS NOT NULL AND u.country_of_sale NOT IN ('', '0')
+      AND u.orig_country <> '0' AND u.dest_country <> '0'
+      AND o.code IS NOT NULL AND t.code IS NOT NULL
+      AND u.travel_month IS NOT NULL AND u.purchase_date IS NOT NULL
+),
+current AS (
+    SELECT purchase_date, country_of_sale, orig_code, dest_code, travel_month, ro, rd, SUM(pax) AS pax
+    FROM rows GROUP BY ALL
+),
+base_max AS (SELECT max(purchase_date) AS m FROM rows WHERE hist AND year(purchase_date) = 2019),
+cur_max AS (SELECT max(purchase_date) AS m FROM rows),
+prior AS (
+    SELECT * FROM (
+        SELECT CAST(purchase_date + INTERVAL 1 YEAR AS DATE) AS shifted_date, country_of_sale, orig_code, dest_code,
+               CAST(travel_month + INTERVAL 1 YEAR AS DATE) AS shifted_month, ro, rd, SUM(pax) AS pax_prev_year
+        FROM rows
+        WHERE (hist AND year(purchase_date) = 2019) OR purchase_date > (SELECT m FROM base_max)
+        GROUP BY ALL
+    ) WHERE shifted_date <= (SELECT m FROM cur_max)
+),
+j AS (
+    SELECT COALESCE(c.purchase_date, p.shifted_date) AS purchase_date,
+           COALESCE(c.country_of_sale, p.country_of_sale) AS country_of_sale,
+           COALESCE(c.orig_code, p.orig_code) AS orig_code, COALESCE(c.dest_code, p.dest_code) AS dest_code,
+           COALESCE(c.travel_month, p.shifted_month) AS travel_month,
+           COALESCE(c.ro, p.ro) AS ro, COALESCE(c.rd, p.rd) AS rd,
+           CAST(COALESCE(c.pax, 0) AS BIGINT) AS pax, CAST(COALESCE(p.pax_prev_year, 0) AS BIGINT) AS pax_prev_year
+    FROM current c FULL JOIN prior p
+      ON c.purchase_date = p.shifted_date AND c.country_of_sale = p.country_of_sale
+     AND c.orig_code = p.orig_code AND c.dest_code = p.dest_code AND c.travel_month = p.shifted_month
+)
+SELECT purchase_date, country_of_sale, orig_code, dest_code, travel_month, pax, pax_prev_year,
+       CASE WHEN orig_code = dest_code THEN 'Domestic'
+            WHEN ro IS NOT NULL AND ro = rd THEN 'Continental'
+            ELSE 'Intercontinental' END AS travel_type
+FROM j WHERE pax <> 0 OR pax_prev_year <> 0
+"""
+
+BOOKINGS_BY_TRAVEL_DATE_SQL = f"""
+WITH r AS ({RESOLVED_BOOKING_NAMES_SQL}),
+src AS (
+    SELECT travel_date, country_of_sale, orig_country, dest_country, pax FROM ({HORIZON_DELTAS_SQL})
+    UNION ALL
+    SELECT travel_date, country_of_sale, orig_country, dest_country, pax FROM ticket_history WHERE basis = 'travel'
+),
+rows AS (
+    SELECT u.travel_date, u.country_of_sale, o.code AS orig_code, t.code AS dest_code, u.pax, o.region AS ro, t.region AS rd
+    FROM src u JOIN r o ON u.orig_country = o.key_text JOIN r t ON u.dest_country = t.key_text
+    WHERE u.country_of_sale IS NOT NULL AND u.country_of_sale NOT IN ('', '0')
+      AND u.orig_country <> '0' AND u.dest_country <> '0'
+      AND o.code IS NOT NULL AND t.code IS NOT NULL AND u.travel_date IS NOT NULL
+),
+current AS (
+    SELECT travel_date, country_of_sale, orig_code, dest_code, ro, rd, SUM(COALESCE(pax, 0)) AS pax FROM rows GROUP BY ALL
+),
+base_rows AS (
+    SELECT h.purchase_date, h.country_of_sale, o.code AS orig_code, t.code AS dest_code, h.pax,
+           {MONTH_LABEL_SQL.replace('travel_month', 'h.travel_month')} AS month, o.region AS ro, t.region AS rd
+    FROM ticket_history h JOIN r o ON h.orig_country = o.key_text JOIN r t ON h.dest_country = t.key_text
+    WHERE h.basis = 'purchase' AND h.purchase_date IS NOT NULL
+      AND h.country_of_sale IS NOT NULL AND h.country_of_sale NOT IN ('', '0')
+      AND h.orig_country <> '0' AND h.dest_country <> '0' AND o.code IS NOT NULL AND t.code IS NOT NULL
+),
+baseline AS (
+    SELECT CAST(unnest(generate_series(month, CAST(last_day(month) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day,
+           country_of_sale, orig_code, dest_code, ro, rd, value
+    FROM (
+        SELECT month, country_of_sale, orig_code, dest_code, ro, rd, AVG(pax) AS value
+        FROM base_rows WHERE month IS NOT NULL AND year(month) = 2019 GROUP BY ALL
+    )
+),
+source AS (
+    SELECT day AS d, country_of_sale, orig_code, dest_code, ro, rd, value FROM baseline
+    WHERE day < (SELECT min(travel_date) FROM current)
+    UNION ALL
+    SELECT travel_date, country_of_sale, orig_code, dest_code, ro, rd, CAST(pax AS DOUBLE) FROM rows
+),
+prior AS (
+    SELECT * FROM (
+        SELECT CAST(d + INTERVAL 1 YEAR AS DATE) AS shifted_date, country_of_sale, orig_code, dest_code, ro, rd,
+               SUM(value) AS pax_prev_year
+        FROM source GROUP BY ALL
+    ) WHERE shifted_date <= (SELECT max(travel_date) FROM current)
+),
+j AS (
+    SELECT COALESCE(c.travel_date, p.shifted_date) AS travel_date,
+           COALESCE(c.country_of_sale, p.country_of_sale) AS country_of_sale,
+           COALESCE(c.orig_code, p.orig_code) AS orig_code, COALESCE(c.dest_code, p.dest_code) AS dest_code,
+           COALESCE(c.ro, p.ro) AS ro, COALESCE(c.rd, p.rd) AS rd,
+           CAST(COALESCE(c.pax, 0) AS BIGINT) AS pax, COALESCE(p.pax_prev_year, 0.0) AS pax_prev_year
+    FROM current c FULL JOIN prior p
+      ON c.travel_date = p.shifted_date AND c.country_of_sale = p.country_of_sale
+     AND c.orig_code = p.orig_code AND c.dest_code = p.dest_code
+)
+SELECT travel_date, country_of_sale, orig_code, dest_code, pax, pax_prev_year,
+       CASE WHEN orig_code = dest_code THEN 'Domestic'
+            WHEN ro IS NOT NULL AND ro = rd THEN 'Continental'
+            ELSE 'Intercontinental' END AS travel_type
+FROM j WHERE pax <> 0 OR pax_prev_year <> 0
+"""
+
+HISTORY_DELTA_SPLICE_SQL = f"""
+SELECT purchase_date, country_of_sale, orig_country, dest_country, pax, 'history' AS source
+FROM ticket_history WHERE basis = 'purchase'
+UNION ALL
+SELECT purchase_date, country_of_sale, orig_country, dest_country, pax, 'current' AS source
+FROM ({HORIZON_DELTAS_SQL})
+WHERE purchase_date > (SELECT max(purchase_date) FROM ticket_history WHERE basis = 'purchase')
+"""
+
+MONTHLY_BASELINE_EXPANSION_SQL = f"""
+SELECT CAST(unnest(generate_series(month, CAST(last_day(month) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day,
+       country_of_sale, orig_country, dest_country, baseline
+FROM (
+    SELECT {MONTH_LABEL_SQL} AS month, country_of_sale, orig_country, dest_country, AVG(pax) AS baseline
+    FROM ticket_history
+    WHERE basis = 'purchase' AND purchase_date IS NOT NULL
+      AND country_of_sale IS NOT NULL AND orig_country IS NOT NULL AND dest_country IS NOT NULL
+    GROUP BY ALL
+)
+WHERE month IS NOT NULL AND year(month) = 2019
+"""
+
+LATE_DELTA_AUDIT_SQL = """
+WITH f AS (
+    SELECT *, CAST(try_strptime(regexp_extract(source_file, '^Tickets_purchased_?([0-9]{8})', 1), '%Y%m%d') AS DATE) AS file_date
+    FROM ticket_deltas WHERE starts_with(source_file, 'Tickets_purchased')
+)
+SELECT source_file, max(file_date) AS file_date, count(*) AS rows,
+       count(*) FILTER (WHERE file_date - purchase_date > 7) AS late_rows,
+       CAST(COALESCE(SUM(COALESCE(pax, 0)) FILTER (WHERE file_date - purchase_date > 7), 0) AS BIGINT) AS late_pax,
+       min(purchase_date) FILTER (WHERE file_date - purchase_date > 7) AS earliest_purchase
+FROM f GROUP BY source_file HAVING count(*) FILTER (WHERE file_date - purchase_date > 7) > 0
+"""
+
+UNMAPPED_NAMES_REPORT_SQL = """
+WITH ends AS (
+    SELECT 'ticket_deltas' AS table_name, orig_country AS name, pax FROM ticket_deltas
+    UNION ALL SELECT 'ticket_deltas', dest_country, pax FROM ticket_deltas
+    UNION ALL SELECT 'ticket_history', orig_country, pax FROM ticket_history
+    UNION ALL SELECT 'ticket_history', dest_country, pax FROM ticket_history
+)
+SELECT table_name, name, count(*) AS rows, CAST(SUM(COALESCE(pax, 0)) AS BIGINT) AS pax
+FROM ends
+WHERE name IS NOT NULL
+  AND name NOT IN (SELECT key_text FROM lookups WHERE list_name = 'booking_alias')
+GROUP BY ALL
+"""
