@@ -260,3 +260,109 @@ def monthly_schedule_daily_routes(capacity: DataFrame) -> DataFrame:
         F.coalesce("flights", zero).alias("flights"),
         F.coalesce("seats", zero).alias("seats"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used to test the jobs above.
+
+ROUTE_CAPACITY_SQL = """
+WITH rows AS (
+    SELECT *, arr_country_code AS orig_code, dep_country_code AS dest_code
+    FROM flight_capacity WHERE dep_country_code IS NOT NULL AND arr_country_code IS NOT NULL
+),
+cur AS (
+    SELECT service_date AS date, orig_code, dest_code,
+           SUM(COALESCE(sched_flight_count, 0)) AS flights, SUM(COALESCE(cancellation_count, 0)) AS cancellations
+    FROM rows WHERE feed = 'counts' GROUP BY ALL
+),
+prior AS (
+    SELECT CAST(service_date + INTERVAL 1 YEAR AS DATE) AS date, orig_code, dest_code,
+           SUM(COALESCE(sched_flight_count, 0)) AS pf, SUM(COALESCE(cancellation_count, 0)) AS pc
+    FROM rows WHERE feed = 'counts' GROUP BY ALL
+),
+counts AS (
+    SELECT COALESCE(c.date, p.date) AS date, COALESCE(c.orig_code, p.orig_code) AS orig_code,
+           COALESCE(c.dest_code, p.dest_code) AS dest_code, c.flights, c.cancellations,
+           COALESCE(p.pf, 0) AS flights_prev_year, COALESCE(p.pc, 0) AS cancellations_prev_year
+    FROM cur c FULL JOIN prior p ON c.date = p.date AND c.orig_code = p.orig_code AND c.dest_code = p.dest_code
+),
+sched AS (
+    SELECT service_date AS date, orig_code, dest_code, SUM(frequency) AS frequency, SUM(seats_total) AS seats
+    FROM rows WHERE feed = 'schedule' GROUP BY ALL
+),
+j AS (
+    SELECT COALESCE(c.date, s.date) AS date, COALESCE(c.orig_code, s.orig_code) AS orig_code,
+           COALESCE(c.dest_code, s.dest_code) AS dest_code,
+           CAST(c.flights AS BIGINT) AS flights, CAST(c.cancellations AS BIGINT) AS cancellations,
+           CAST(c.flights_prev_year AS BIGINT) AS flights_prev_year,
+           CAST(c.cancellations_prev_year AS BIGINT) AS cancellations_prev_year,
+           CAST(s.frequency AS BIGINT) AS frequency, CAST(s.seats AS BIGINT) AS seats
+    FROM counts c FULL JOIN sched s ON c.date = s.date AND c.orig_code = s.orig_code AND c.dest_code = s.dest_code
+)
+SELECT j.*, co.country AS orig_name, cd.country AS dest_name,
+       CASE WHEN j.orig_code = j.dest_code THEN 'Domestic'
+            WHEN co.region IS NOT NULL AND co.region = cd.region THEN 'Continental'
+            ELSE 'Intercontinental' END AS travel_type
+FROM j LEFT JOIN countries co ON j.orig_code = co.code_2 LEFT JOIN countries cd ON j.dest_code = cd.code_2
+"""
+
+COUNTRY_CAPACITY_SQL = f"""
+SELECT orig_code AS country_code, date,
+       CAST(COALESCE(SUM(flights), 0) AS BIGINT) AS flights,
+       CAST(COALESCE(SUM(cancellations), 0) AS BIGINT) AS cancellations,
+       CAST(SUM(flights) FILTER (WHERE travel_type = 'Domestic') AS BIGINT) AS flights_domestic,
+       CAST(SUM(flights) FILTER (WHERE travel_type = 'Continental') AS BIGINT) AS flights_continental,
+       CAST(SUM(flights) FILTER (WHERE travel_type = 'Intercontinental') AS BIGINT) AS flights_intercontinental,
+       CAST(SUM(cancellations) FILTER (WHERE travel_type = 'Domestic') AS BIGINT) AS cancellations_domestic,
+       CAST(SUM(cancellations) FILTER (WHERE travel_type = 'Continental') AS BIGINT) AS cancellations_continental,
+       CAST(SUM(cancellations) FILTER (WHERE travel_type = 'Intercontinental') AS BIGINT) AS cancellations_intercontinental
+FROM ({ROUTE_CAPACITY_SQL}) GROUP BY orig_code, date
+"""
+
+ENDPOINT_TOTALS_SQL = """
+WITH rows AS (
+    SELECT * FROM flight_capacity
+    WHERE feed = 'counts' AND dep_country_code IS NOT NULL AND arr_country_code IS NOT NULL
+),
+o AS (
+    SELECT dep_country_code AS country_code, service_date AS date,
+           SUM(COALESCE(sched_flight_count, 0)) AS f, SUM(COALESCE(cancellation_count, 0)) AS c
+    FROM rows GROUP BY ALL
+),
+i AS (
+    SELECT arr_country_code AS country_code, service_date AS date,
+           SUM(COALESCE(sched_flight_count, 0)) AS f, SUM(COALESCE(cancellation_count, 0)) AS c
+    FROM rows GROUP BY ALL
+)
+SELECT COALESCE(o.country_code, i.country_code) AS country_code, COALESCE(o.date, i.date) AS date,
+       CAST(o.f AS BIGINT) AS out_flights, CAST(i.f AS BIGINT) AS in_flights,
+       CAST(o.c AS BIGINT) AS out_cancellations, CAST(i.c AS BIGINT) AS in_cancellations,
+       CAST(o.f + i.f AS BIGINT) AS total_flights, CAST(o.c + i.c AS BIGINT) AS total_cancellations
+FROM o FULL JOIN i ON o.country_code = i.country_code AND o.date = i.date
+"""
+
+TRAVEL_TYPE_CLASSIFICATION_SQL = """
+SELECT p.dep_country_code, p.arr_country_code,
+       CASE WHEN p.dep_country_code = p.arr_country_code THEN 'Domestic'
+            WHEN a.region IS NOT NULL AND a.region = b.region THEN 'Continental'
+            ELSE 'Intercontinental' END AS travel_type
+FROM (SELECT DISTINCT dep_country_code, arr_country_code FROM flight_capacity) p
+LEFT JOIN countries a ON p.dep_country_code = a.code_2
+LEFT JOIN countries b ON p.arr_country_code = b.code_2
+"""
+
+CAPACITY_DENSIFY_SQL = """
+WITH rows AS (
+    SELECT * FROM flight_capacity
+    WHERE feed = 'schedule' AND dep_country_code IS NOT NULL AND arr_country_code IS NOT NULL
+),
+sums AS (
+    SELECT service_date, dep_country_code, arr_country_code, SUM(frequency) AS f, SUM(seats_total) AS s
+    FROM rows GROUP BY ALL
+)
+SELECT d.service_date AS date, r.dep_country_code, r.arr_country_code,
+       CAST(COALESCE(s.f, 0) AS BIGINT) AS frequency, CAST(COALESCE(s.s, 0) AS BIGINT) AS seats
+FROM (SELECT DISTINCT service_date FROM rows) d
+CROSS JOIN (SELECT DISTINCT dep_country_code, arr_country_code FROM rows) r
+LEFT JOIN sums s ON s.service_date = d.service_date AND s.dep_country_code = r.dep_country_code
+                AND s.arr_country_code = r.arr_country_code
+"""

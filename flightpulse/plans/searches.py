@@ -145,3 +145,82 @@ def search_lead_time(searches: DataFrame, locations: DataFrame) -> DataFrame:
             "requests",
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used to test the jobs above.
+
+# Search rows of the ingested files with no NULL column, typed, within the travel-month horizon.
+KEPT_SEARCH_ROWS_SQL = """
+SELECT * FROM (
+    SELECT pos, request_origin, request_destination, number_of_requests,
+           CAST(try_strptime(CAST(date_request AS VARCHAR), '%Y%m%d') AS DATE) AS request_date,
+           CAST(try_strptime(CAST(request_outbound_date AS VARCHAR), '%Y%m%d') AS DATE) AS outbound_date
+    FROM flight_searches
+    WHERE source_file <> 'historical_backfill.csv'
+      AND pos IS NOT NULL AND date_request IS NOT NULL AND request_outbound_date IS NOT NULL
+      AND request_origin IS NOT NULL AND request_destination IS NOT NULL AND number_of_requests IS NOT NULL
+)
+WHERE CAST(date_trunc('month', outbound_date) AS DATE) >= CAST(date_trunc('month', request_date) AS DATE)
+  AND CAST(date_trunc('month', outbound_date) AS DATE) <= CAST(request_date + INTERVAL 1 YEAR AS DATE)
+"""
+
+SEARCH_FILE_INGEST_SQL = f"""
+SELECT request_date, pos, request_origin, request_destination,
+       CAST(date_trunc('month', outbound_date) AS DATE) AS travel_month,
+       CAST(SUM(number_of_requests) AS BIGINT) AS requests
+FROM ({KEPT_SEARCH_ROWS_SQL}) GROUP BY ALL
+"""
+
+# Location code to country: the airport wins over a city; NULL codes match nothing.
+LOCATION_COUNTRIES_SQL = """
+SELECT code, COALESCE(min(iso_country) FILTER (WHERE kind = 'airport'),
+                      min(iso_country) FILTER (WHERE kind = 'city')) AS country
+FROM locations WHERE code IS NOT NULL GROUP BY code
+"""
+
+LOCATION_RESOLUTION_SQL = f"""
+WITH l AS ({LOCATION_COUNTRIES_SQL})
+SELECT s.pos, s.date_request, s.request_origin, s.request_destination, s.number_of_requests,
+       o.country AS orig_code, d.country AS dest_code
+FROM flight_searches s
+LEFT JOIN l o ON s.request_origin = o.code
+LEFT JOIN l d ON s.request_destination = d.code
+WHERE s.source_file IS NOT NULL AND s.pos IS NOT NULL AND s.date_request IS NOT NULL
+  AND s.request_outbound_date IS NOT NULL AND s.request_origin IS NOT NULL
+  AND s.request_destination IS NOT NULL AND s.number_of_requests IS NOT NULL
+"""
+
+RESOLVED_SEARCH_ROWS_SQL = f"""
+SELECT k.*, o.country AS orig_code, d.country AS dest_code
+FROM ({KEPT_SEARCH_ROWS_SQL}) k
+JOIN ({LOCATION_COUNTRIES_SQL}) o ON k.request_origin = o.code
+JOIN ({LOCATION_COUNTRIES_SQL}) d ON k.request_destination = d.code
+WHERE o.country IS NOT NULL AND d.country IS NOT NULL
+"""
+
+SEARCH_DEMAND_SQL = f"""
+SELECT s.*, co.country AS orig_name, cd.country AS dest_name,
+       CASE WHEN s.orig_code = s.dest_code THEN 'Domestic'
+            WHEN co.region IS NOT NULL AND co.region = cd.region THEN 'Continental'
+            ELSE 'Intercontinental' END AS travel_type
+FROM (
+    SELECT request_date, pos, orig_code, dest_code, CAST(date_trunc('month', outbound_date) AS DATE) AS travel_month,
+           CAST(SUM(number_of_requests) AS BIGINT) AS requests
+    FROM ({RESOLVED_SEARCH_ROWS_SQL}) GROUP BY ALL
+) s
+LEFT JOIN countries co ON s.orig_code = co.code_2
+LEFT JOIN countries cd ON s.dest_code = cd.code_2
+"""
+
+SEARCH_LEAD_TIME_SQL = f"""
+SELECT pos, orig_code, dest_code, days_to_departure,
+       CAST(trunc(days_to_departure / 7) AS INTEGER) + 1 AS weeks_to_departure,
+       outbound_week, request_month, CAST(SUM(number_of_requests) AS BIGINT) AS requests
+FROM (
+    SELECT *, CAST(outbound_date - request_date AS INTEGER) AS days_to_departure,
+           CAST(date_trunc('week', outbound_date) AS DATE) AS outbound_week,
+           strftime(request_date, '%Y%m') AS request_month
+    FROM ({RESOLVED_SEARCH_ROWS_SQL})
+)
+GROUP BY pos, orig_code, dest_code, days_to_departure, outbound_week, request_month
+"""
