@@ -99,3 +99,72 @@ def unmapped_case_names(cases: DataFrame, lookups: DataFrame) -> DataFrame:
         F.col("_last.report_date").alias("last_date"),
         F.coalesce(F.col("_last._confirmed"), F.lit(0)).cast("long").alias("confirmed"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used to test the jobs above.
+
+CASE_SERIES_SQL = """
+WITH d AS (
+    SELECT country_region, report_date AS date,
+           SUM(COALESCE(cumulative, 0)) FILTER (WHERE measure = 'confirmed') AS confirmed,
+           SUM(COALESCE(cumulative, 0)) FILTER (WHERE measure = 'deaths') AS deaths,
+           SUM(COALESCE(cumulative, 0)) FILTER (WHERE measure = 'recovered') AS recovered
+    FROM case_reports GROUP BY ALL
+),
+l AS (
+    SELECT *, confirmed - lag(confirmed) OVER w AS dc, deaths - lag(deaths) OVER w AS dd
+    FROM d WINDOW w AS (PARTITION BY country_region ORDER BY date)
+)
+SELECT country_region, date, CAST(confirmed AS BIGINT) AS confirmed, CAST(deaths AS BIGINT) AS deaths,
+       CAST(recovered AS BIGINT) AS recovered,
+       CAST(CASE WHEN dc >= 0 THEN dc END AS BIGINT) AS new_cases,
+       CAST(CASE WHEN dd >= 0 THEN dd END AS BIGINT) AS new_deaths
+FROM l
+"""
+
+DAILY_INCREMENTS_SQL = """
+SELECT country_region, province_state, measure, report_date, cumulative,
+       CAST(CASE WHEN cumulative - prev >= 0 THEN cumulative - prev END AS BIGINT) AS increment
+FROM (
+    SELECT *, lag(cumulative) OVER (PARTITION BY country_region, province_state, measure ORDER BY report_date) AS prev
+    FROM (
+        SELECT country_region, province_state, measure, report_date, CAST(SUM(cumulative) AS BIGINT) AS cumulative
+        FROM case_reports GROUP BY ALL
+    )
+)
+"""
+
+CASE_RATES_SQL = f"""
+WITH a AS (
+    SELECT key_text, code FROM (
+        SELECT key_text, code, row_number() OVER (PARTITION BY key_text ORDER BY entry_no DESC) AS rn
+        FROM lookups WHERE list_name = 'case_alias'
+    ) WHERE rn = 1
+),
+s AS (
+    SELECT a.code AS country_code, c.date,
+           CAST(SUM(confirmed) AS BIGINT) AS confirmed, CAST(SUM(deaths) AS BIGINT) AS deaths,
+           CAST(SUM(recovered) AS BIGINT) AS recovered, CAST(SUM(new_cases) AS BIGINT) AS new_cases,
+           CAST(SUM(new_deaths) AS BIGINT) AS new_deaths
+    FROM ({CASE_SERIES_SQL}) c JOIN a ON c.country_region = a.key_text
+    WHERE a.code IS NOT NULL GROUP BY ALL
+)
+SELECT s.*,
+       CASE WHEN k.population_2020 <> 0 THEN 10000.0 * s.confirmed / k.population_2020 END AS cases_per_10k,
+       CASE WHEN k.population_2020 <> 0 THEN 100000.0 * s.new_cases / k.population_2020 END AS new_cases_per_100k,
+       CASE WHEN k.population_2020 <> 0 THEN 1000000.0 * s.new_deaths / k.population_2020 END AS new_deaths_per_1m
+FROM s JOIN countries k ON s.country_code = k.code_2 AND k.population_2020 IS NOT NULL
+"""
+
+UNMAPPED_CASE_NAMES_SQL = """
+WITH u AS (
+    SELECT * FROM case_reports
+    WHERE country_region NOT IN (SELECT key_text FROM lookups WHERE list_name = 'case_alias')
+),
+l AS (SELECT country_region, count(*) AS rows, max(report_date) AS last_date FROM u GROUP BY ALL)
+SELECT l.country_region, l.rows, l.last_date,
+       CAST(COALESCE((SELECT SUM(COALESCE(cumulative, 0)) FROM u
+                      WHERE u.country_region = l.country_region AND u.report_date = l.last_date
+                        AND u.measure = 'confirmed'), 0) AS BIGINT) AS confirmed
+FROM l
+"""

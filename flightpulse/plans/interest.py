@@ -87,3 +87,33 @@ def export_interest_by_grain(interest: DataFrame, target_dir: str) -> DataFrame:
             .csv(f"{target_dir}/{e['output_name']}")
         )
     return plan
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used to test the jobs above.
+
+SEARCH_INTEREST_PANEL_SQL = """
+WITH s AS (
+    SELECT topic, COALESCE(geo_code, '') AS geo, interest_date AS date, interest FROM interest_series
+    WHERE interest_date >= DATE '2020-01-01' AND interest_date <= (SELECT max(interest_date) FROM interest_series)
+)
+SELECT c.geo AS country_code, c.date, c.interest AS interest_coronavirus, m.interest AS interest_maps,
+       t.interest AS interest_travel, f.interest AS interest_flight, h.interest AS interest_hotels
+FROM (SELECT * FROM s WHERE topic = 'Coronavirus') c
+JOIN (SELECT * FROM s WHERE topic = 'Maps') m ON c.geo = m.geo AND c.date = m.date
+JOIN (SELECT * FROM s WHERE topic = 'Travel') t ON c.geo = t.geo AND c.date = t.date
+JOIN (SELECT * FROM s WHERE topic = 'Flight') f ON c.geo = f.geo AND c.date = f.date
+JOIN (SELECT * FROM s WHERE topic = 'Hotels') h ON c.geo = h.geo AND c.date = h.date
+"""
+
+TOPIC_INTEREST_SQL = """
+SELECT interest_date AS date, COALESCE(geo_code, '') AS geo_code, interest FROM interest_series
+WHERE topic = 'Coronavirus' AND interest_date BETWEEN DATE '2020-01-01' AND DATE '2021-06-30'
+"""
+
+INTEREST_EXPORT_BY_GRAIN_SQL = """
+SELECT topic,
+       CASE WHEN max(length(COALESCE(geo_code, ''))) <= 2 THEN 'Google_' || topic
+            ELSE 'Google_Region_' || topic END AS output_name,
+       count(*) AS row_count
+FROM interest_series WHERE interest_date >= DATE '2020-01-01' GROUP BY topic
+"""

@@ -123,3 +123,76 @@ def policy_changes(
         "date",
         {"c7_internal_movement": "c7_label", "c8_international_travel": "c8_label"},
     )
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used to test the jobs above.
+
+# Policy level labels; the highest entry wins for a repeated (column, level).
+POLICY_LABELS_SQL = """
+SELECT key_text, key_value, label FROM (
+    SELECT key_text, key_value, label,
+           row_number() OVER (PARTITION BY key_text, key_value ORDER BY entry_no DESC) AS rn
+    FROM lookups WHERE list_name = 'policy_label'
+) WHERE rn = 1
+"""
+
+POLICY_SERIES_SQL = f"""
+WITH l AS ({POLICY_LABELS_SQL})
+SELECT p.country_name, c.code_3 AS country_code3, c.code_2 AS country_code_2,
+       CAST(try_strptime(CAST(p.date_code AS VARCHAR), '%Y%m%d') AS DATE) AS date,
+       p.c7_internal_movement, p.c8_international_travel, p.containment_health_index,
+       l7.label AS c7_label, l8.label AS c8_label
+FROM policy_tracker p
+LEFT JOIN countries c ON p.country_code = c.code_3
+LEFT JOIN l l7 ON l7.key_text = 'c7_internal_movement' AND l7.key_value = p.c7_internal_movement
+LEFT JOIN l l8 ON l8.key_text = 'c8_international_travel' AND l8.key_value = p.c8_international_travel
+WHERE p.region_name IS NULL
+"""
+
+POLICY_FORWARD_FILL_SQL = """
+SELECT country_name, date,
+       last_value(c7_internal_movement IGNORE NULLS) OVER w AS c7_internal_movement,
+       last_value(c8_international_travel IGNORE NULLS) OVER w AS c8_international_travel,
+       last_value(containment_health_index IGNORE NULLS) OVER w AS containment_health_index
+FROM (
+    SELECT *, CAST(try_strptime(CAST(date_code AS VARCHAR), '%Y%m%d') AS DATE) AS date
+    FROM policy_tracker WHERE region_name IS NULL
+)
+WINDOW w AS (PARTITION BY country_name ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+POLICY_KEY_CHECK_SQL = """
+WITH k AS (SELECT country_code, region_name, date_code, count(*) AS n FROM policy_tracker GROUP BY ALL)
+SELECT country_code, CAST(SUM(n) AS BIGINT) AS rows,
+       CAST(COALESCE(SUM(n) FILTER (WHERE region_name IS NULL), 0) AS BIGINT) AS national_rows,
+       count(*) FILTER (WHERE n > 1) AS duplicate_keys,
+       country_code IN (SELECT code_3 FROM countries) AS mapped
+FROM k GROUP BY country_code
+"""
+
+POLICY_CODEBOOK_LABELS_SQL = f"""
+WITH l AS ({POLICY_LABELS_SQL})
+SELECT p.country_code, p.region_name, p.date_code, p.c7_internal_movement, p.c8_international_travel,
+       l7.label AS c7_internal_movement_label, l8.label AS c8_international_travel_label
+FROM policy_tracker p
+LEFT JOIN l l7 ON l7.key_text = 'c7_internal_movement' AND l7.key_value = p.c7_internal_movement
+LEFT JOIN l l8 ON l8.key_text = 'c8_international_travel' AND l8.key_value = p.c8_international_travel
+"""
+
+POLICY_CHANGES_SQL = f"""
+WITH s AS ({POLICY_SERIES_SQL}),
+u AS (
+    SELECT country_name, date, 'c7_internal_movement' AS indicator, c7_internal_movement AS level, c7_label AS label FROM s
+    UNION ALL
+    SELECT country_name, date, 'c8_international_travel', c8_international_travel, c8_label FROM s
+),
+p AS (
+    SELECT *, lag(level) OVER w AS prev_level, lag(label) OVER w AS previous_label
+    FROM u WHERE level IS NOT NULL AND label IS NOT NULL AND date BETWEEN DATE '2020-01-01' AND DATE '2021-06-30'
+    WINDOW w AS (PARTITION BY country_name, indicator ORDER BY date)
+)
+SELECT country_name, date, indicator, previous_label, label,
+       CASE WHEN level > prev_level THEN 'More restrictive' ELSE 'Less restrictive' END AS change,
+       level - prev_level AS difference
+FROM p WHERE prev_level IS NOT NULL AND level <> prev_level
+"""
