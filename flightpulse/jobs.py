@@ -404,12 +404,12 @@ def country_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 def change_points(spark: SparkSession, root: str) -> DataFrame:
     """Change-point flags in every country's daily series of each panel measure."""
-    return N.change_points(country_panel(spark, root))
+    return N.change_points(materialize(country_panel(spark, root)))
 
 
 def annotated_country_panel(spark: SparkSession, root: str) -> DataFrame:
     """The country panel with change-point flags and geography."""
-    return N.annotated_country_panel(country_panel(spark, root), Landing(spark, root).countries)
+    return N.annotated_country_panel(materialize(country_panel(spark, root)), Landing(spark, root).countries)
 
 
 # ----------------------------------------------------------------- markets
@@ -432,10 +432,12 @@ def market_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_panel_full(spark: SparkSession, root: str) -> DataFrame:
+    """The market panel with every country attribute at both ends (feeds the scorecards)."""
     attributes = M.country_day_attributes(
         case_rates(spark, root), search_interest_panel(spark, root), M.filled_policy(policy_series(spark, root))
     )
-    return M.market_panel_full(market_series(spark, root), attributes)
+    # The series is read twice (its demand span, then its rows): write it once.
+    return M.market_panel_full(materialize(market_series(spark, root)), attributes)
 
 
 def market_panel(spark: SparkSession, root: str) -> DataFrame:

@@ -178,11 +178,10 @@ def bookings_by_purchase_date(
 
     is_baseline = F.col("_hist") & (F.year("purchase_date") == baseline_year)
     last_baseline = rows.where(is_baseline).agg(F.max("purchase_date")).scalar()
-    last_current = rows.agg(F.max("purchase_date")).scalar()
     in_prior = is_baseline | (F.col("purchase_date") > last_baseline)
     pax = F.coalesce(F.col("pax"), F.lit(0)).cast("long")
     parts = F.array(
-        F.struct(F.col("purchase_date").alias("d"), F.col("travel_month").alias("m"), pax.alias("c"), F.lit(0).cast("long").alias("p")),
+        F.struct(F.col("purchase_date").alias("d"), F.col("travel_month").alias("m"), pax.alias("c"), F.lit(None).cast("long").alias("p")),
         F.when(
             in_prior,
             F.struct(
@@ -195,20 +194,27 @@ def bookings_by_purchase_date(
     )
     contributions = rows.select(
         F.explode(parts).alias("x"), "country_of_sale", "orig_code", "dest_code", "orig_region", "dest_region"
-    ).where(F.col("x").isNotNull() & (F.col("x.d") <= last_current))
-    summed = (
-        contributions.groupBy(
-            F.col("x.d").alias("purchase_date"),
-            "country_of_sale",
-            "orig_code",
-            "dest_code",
-            F.col("x.m").alias("travel_month"),
-            "orig_region",
-            "dest_region",
-        )
-        .agg(F.sum("x.c").alias("pax"), F.sum("x.p").alias("pax_prev_year"))
-        .where((F.col("pax") != 0) | (F.col("pax_prev_year") != 0))
+    ).where(F.col("x").isNotNull())
+    grouped = contributions.groupBy(
+        F.col("x.d").alias("purchase_date"),
+        "country_of_sale",
+        "orig_code",
+        "dest_code",
+        F.col("x.m").alias("travel_month"),
+        "orig_region",
+        "dest_region",
+    ).agg(
+        F.sum("x.c").alias("pax"),
+        F.coalesce(F.sum("x.p"), F.lit(0).cast("long")).alias("pax_prev_year"),
+        F.max(F.col("x.p").isNull()).alias("_current"),
     )
+    # Shifted prior rows count up to the latest current purchase day.  The
+    # bound is read from the aggregate itself, so the subquery reuses its
+    # shuffle instead of scanning the feeds again.
+    last_current = grouped.where("_current").agg(F.max("purchase_date")).scalar()
+    summed = grouped.where(
+        (F.col("purchase_date") <= last_current) & ((F.col("pax") != 0) | (F.col("pax_prev_year") != 0))
+    ).drop("_current")
     return _typed(summed).select(*PURCHASE_KEY, "pax", "pax_prev_year", "travel_type")
 
 
@@ -255,29 +261,44 @@ def bookings_by_travel_date(
         .select(F.explode(F.sequence("travel_month", F.last_day("travel_month"))).alias("day"), *dims, "value")
     )
     first_current = current.agg(F.min("travel_date")).scalar()
-    last_current = current.agg(F.max("travel_date")).scalar()
 
     zero = F.lit(0).cast("long")
     none = F.lit(None).cast("double")
     cur_parts = current.select(
         F.explode(
             F.array(
-                F.struct(F.col("travel_date").alias("d"), F.coalesce("pax", zero).alias("c"), none.alias("p")),
-                F.struct(one_year_later("travel_date").alias("d"), zero.alias("c"), F.col("pax").cast("double").alias("p")),
+                F.struct(
+                    F.col("travel_date").alias("d"), F.coalesce("pax", zero).alias("c"), none.alias("p"), F.lit(True).alias("k")
+                ),
+                F.struct(
+                    one_year_later("travel_date").alias("d"),
+                    zero.alias("c"),
+                    F.col("pax").cast("double").alias("p"),
+                    F.lit(False).alias("k"),
+                ),
             )
         ).alias("x"),
         *dims,
     )
     base_parts = baseline.where(F.col("day") < first_current).select(
-        F.struct(one_year_later("day").alias("d"), zero.alias("c"), F.col("value").alias("p")).alias("x"), *dims
+        F.struct(one_year_later("day").alias("d"), zero.alias("c"), F.col("value").alias("p"), F.lit(False).alias("k")).alias("x"),
+        *dims,
     )
-    summed = (
+    grouped = (
         cur_parts.unionByName(base_parts)
-        .where(F.col("x.d") <= last_current)
         .groupBy(F.col("x.d").alias("travel_date"), *dims)
-        .agg(F.sum("x.c").alias("pax"), F.coalesce(F.sum("x.p"), F.lit(0.0)).alias("pax_prev_year"))
-        .where((F.col("pax") != 0) | (F.col("pax_prev_year") != 0))
+        .agg(
+            F.sum("x.c").alias("pax"),
+            F.coalesce(F.sum("x.p"), F.lit(0.0)).alias("pax_prev_year"),
+            F.max("x.k").alias("_current"),
+        )
     )
+    # Moved days count up to the latest current travel day, read from the
+    # aggregate itself so the subquery reuses its shuffle.
+    last_current = grouped.where("_current").agg(F.max("travel_date")).scalar()
+    summed = grouped.where(
+        (F.col("travel_date") <= last_current) & ((F.col("pax") != 0) | (F.col("pax_prev_year") != 0))
+    ).drop("_current")
     return _typed(summed).select(*TRAVEL_KEY, "pax", "pax_prev_year", "travel_type")
 
 
