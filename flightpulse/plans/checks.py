@@ -44,3 +44,15 @@ def alias_conflicts(lookups: DataFrame, countries: DataFrame, lists=ALIAS_LISTS,
         ).otherwise(F.lit(True))
         out = out.where(guard.cast("boolean"))
     return out
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used to test the job above.
+
+ALIAS_CONFLICTS_SQL = """
+SELECT list_name, key_text, list_sort(list_distinct(list(code))) AS codes,
+       bool_or(code IS NULL OR code NOT IN (SELECT code_2 FROM countries)) AS unknown
+FROM lookups
+WHERE list_name IN ('booking_alias', 'case_alias', 'page_alias')
+GROUP BY list_name, key_text
+HAVING count(DISTINCT code) > 1 OR bool_or(code IS NULL OR code NOT IN (SELECT code_2 FROM countries))
+"""

@@ -162,3 +162,25 @@ def restriction_pages(payloads: DataFrame, lookups: DataFrame) -> DataFrame:
     return joined.select(
         "payload_id", *P.PAGE_FIELDS, F.col("alias_code").alias("country_code")
     )
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used to test the jobs above.
+
+SNAPSHOT_AS_OF_SQL = """
+WITH w AS (
+    SELECT * FROM landed_payloads WHERE snapshot_date BETWEEN DATE '2021-06-30' - INTERVAL 59 DAY AND DATE '2021-06-30'
+)
+SELECT payload_id, source, snapshot_date FROM w
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM w w2 WHERE w2.source = w.source)
+"""
+
+ENTRY_BULLETIN_LATEST_SQL = """
+WITH r AS (SELECT * FROM entry_bulletins WHERE latest_regulations IS NOT NULL)
+SELECT country_code, updated, restriction_level,
+       CAST(CASE restriction_level WHEN 'Partially Restrictive' THEN 1 WHEN 'Totally Restrictive' THEN 2
+            WHEN 'Not Restrictive' THEN 3 END AS INTEGER) AS level,
+       regexp_replace(replace(replace(replace(latest_regulations, '<br/>', chr(10)), '&#32;', ' '), '<a href=', ' '),
+                      '(?s)>.*</a>', '') AS details,
+       latest_regulations AS details_html
+FROM r WHERE CAST(updated AS DATE) = (SELECT max(CAST(updated AS DATE)) FROM r)
+"""
