@@ -62,9 +62,47 @@ def week_start(d) -> Column:
     return F.to_date(F.date_trunc("week", col(d)))
 
 
+def _ymd(c) -> tuple[Column, Column, Column]:
+    n = col(c).cast("int")
+    return (n / 10000).cast("int"), ((n / 100).cast("int") % 100), (n % 100)
+
+
+def yyyymmdd_valid(c) -> Column:
+    """True when an int such as 20200315 names a real calendar day.
+
+    Pure integer arithmetic, so filters over it stay small generated code.
+    """
+    y, m, d = _ymd(c)
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    days = (
+        F.when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(m.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+    n = col(c).cast("int")
+    return (n >= 10000101) & (n <= 99991231) & m.between(1, 12) & (d >= 1) & (d <= days)
+
+
+def yyyymmdd_month_index(c) -> Column:
+    """Months since year 0 of an int such as 20200315 (``year * 12 + month``)."""
+    y, m, _ = _ymd(c)
+    return y * 12 + m
+
+
 def yyyymmdd_to_date(c) -> Column:
     """An int such as 20200315 as a date; NULL when it is not a valid day."""
-    return F.try_to_date(F.lpad(col(c).cast("string"), 8, "0"), "yyyyMMdd")
+    y, m, d = _ymd(c)
+    return F.when(yyyymmdd_valid(c), F.make_date(y, m, d))
+
+
+def valid_yyyymmdd_to_date(c) -> Column:
+    """An int such as 20200315 as a date, for rows already filtered by :func:`yyyymmdd_valid`.
+
+    Skipping the second validity test keeps wide projections within the
+    size where Spark still generates code for them.
+    """
+    y, m, d = _ymd(c)
+    return F.make_date(y, m, d)
 
 
 def parse_month_label(c) -> Column:

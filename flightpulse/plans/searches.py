@@ -12,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightpulse.functions.columns import month_start, one_year_later, week_start, yyyymmdd_to_date
+from flightpulse.functions.columns import (
+    month_start,
+    valid_yyyymmdd_to_date,
+    week_start,
+    yyyymmdd_month_index,
+    yyyymmdd_valid,
+)
 from flightpulse.operators.geography import resolve_locations, with_travel_type
 
 # The one search file that repeats older data and is left out of the fact.
@@ -53,18 +59,24 @@ def kept_search_rows(searches: DataFrame, exclude: str = BACKFILL_FILE) -> DataF
     The horizon keeps travel months from the first day of the request month
     up to the request day plus one calendar year.
     """
-    rows = complete(search_files(searches, exclude)).select(
+    # The horizon in month numbers: the outbound month lies from the request
+    # month to twelve months later (its first day is then never after the
+    # request day plus one calendar year).  Integer tests keep the filter cheap.
+    req, out = F.col("date_request"), F.col("request_outbound_date")
+    horizon = (
+        yyyymmdd_valid(req)
+        & yyyymmdd_valid(out)
+        & (yyyymmdd_month_index(out) - yyyymmdd_month_index(req)).between(0, 12)
+    )
+    rows = complete(search_files(searches, exclude)).where(horizon)
+    return rows.select(
         "pos",
         "request_origin",
         "request_destination",
         "number_of_requests",
-        yyyymmdd_to_date("date_request").alias("request_date"),
-        yyyymmdd_to_date("request_outbound_date").alias("outbound_date"),
-    )
-    rows = rows.withColumn("travel_month", month_start("outbound_date"))
-    return rows.where(
-        F.col("travel_month").between(month_start("request_date"), one_year_later("request_date"))
-    )
+        valid_yyyymmdd_to_date("date_request").alias("request_date"),
+        valid_yyyymmdd_to_date("request_outbound_date").alias("outbound_date"),
+    ).withColumn("travel_month", month_start("outbound_date"))
 
 
 SEARCH_FACT_KEY = ["request_date", "pos", "request_origin", "request_destination", "travel_month"]
