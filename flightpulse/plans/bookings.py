@@ -609,3 +609,31 @@ WHERE name IS NOT NULL
   AND name NOT IN (SELECT key_text FROM lookups WHERE list_name = 'booking_alias')
 GROUP BY ALL
 """
+
+MONTHLY_BOOKINGS_VS_PRIOR_YEAR_SQL = f"""
+SELECT CAST(date_trunc('month', b.purchase_date) AS DATE) AS month, c.region AS origin_region, b.travel_type,
+       CAST(SUM(b.pax) AS BIGINT) AS pax, CAST(SUM(b.pax_prev_year) AS BIGINT) AS pax_prev_year
+FROM ({BOOKINGS_BY_PURCHASE_DATE_SQL}) b LEFT JOIN countries c ON b.orig_code = c.code_2
+GROUP BY ALL
+"""
+
+DOMESTIC_SHARE_BY_COUNTRY_MONTH_SQL = f"""
+SELECT orig_code, month, pax, domestic_pax, CASE WHEN pax > 0 THEN domestic_pax / pax END AS share
+FROM (
+    SELECT orig_code, CAST(date_trunc('month', purchase_date) AS DATE) AS month,
+           CAST(SUM(pax) AS BIGINT) AS pax,
+           CAST(SUM(CASE WHEN travel_type = 'Domestic' THEN pax ELSE 0 END) AS BIGINT) AS domestic_pax
+    FROM ({BOOKINGS_BY_PURCHASE_DATE_SQL}) GROUP BY ALL
+)
+"""
+
+WEEKLY_RECOVERY_BY_REGION_SQL = f"""
+SELECT week, origin_region, pax, pax_prev_year,
+       CASE WHEN pax_prev_year <> 0 THEN pax / pax_prev_year END AS recovery
+FROM (
+    SELECT CAST(date_trunc('week', b.purchase_date) AS DATE) AS week, c.region AS origin_region,
+           CAST(SUM(b.pax) AS BIGINT) AS pax, CAST(SUM(b.pax_prev_year) AS BIGINT) AS pax_prev_year
+    FROM ({BOOKINGS_BY_PURCHASE_DATE_SQL}) b LEFT JOIN countries c ON b.orig_code = c.code_2
+    GROUP BY ALL
+)
+"""

@@ -366,3 +366,17 @@ CROSS JOIN (SELECT DISTINCT dep_country_code, arr_country_code FROM rows) r
 LEFT JOIN sums s ON s.service_date = d.service_date AND s.dep_country_code = r.dep_country_code
                 AND s.arr_country_code = r.arr_country_code
 """
+
+CANCELLATION_RATE_BY_REGION_MONTH_SQL = f"""
+SELECT month, region, travel_type, flights, cancellations,
+       CASE WHEN flights <> 0 THEN cancellations / flights END AS rate,
+       CASE WHEN fp <> 0 THEN cp / fp END AS rate_prev_year
+FROM (
+    SELECT CAST(date_trunc('month', r.date) AS DATE) AS month, c.region, r.travel_type,
+           CAST(COALESCE(SUM(r.flights), 0) AS BIGINT) AS flights,
+           CAST(COALESCE(SUM(r.cancellations), 0) AS BIGINT) AS cancellations,
+           COALESCE(SUM(r.flights_prev_year), 0) AS fp, COALESCE(SUM(r.cancellations_prev_year), 0) AS cp
+    FROM ({ROUTE_CAPACITY_SQL}) r LEFT JOIN countries c ON r.orig_code = c.code_2
+    GROUP BY ALL
+)
+"""

@@ -55,6 +55,15 @@ CASES = {
     "market_keys": M.MARKET_KEYS_SQL,
     "country_panel": N.COUNTRY_PANEL_SQL,
     "anchor_date": N.ANCHOR_DATE_SQL,
+    "monthly_bookings_vs_prior_year": B.MONTHLY_BOOKINGS_VS_PRIOR_YEAR_SQL,
+    "domestic_share_by_country_month": B.DOMESTIC_SHARE_BY_COUNTRY_MONTH_SQL,
+    "weekly_recovery_by_region": B.WEEKLY_RECOVERY_BY_REGION_SQL,
+    "cancellation_rate_by_region_month": C.CANCELLATION_RATE_BY_REGION_MONTH_SQL,
+    "weekly_new_cases": N.WEEKLY_NEW_CASES_SQL,
+    "market_series": M.MARKET_SERIES_SQL,
+    "search_to_booking_ratio": M.SEARCH_TO_BOOKING_RATIO_SQL,
+    "market_panel": M.MARKET_PANEL_SQL,
+    "market_demand_scorecard": M.MARKET_DEMAND_SCORECARD_SQL,
 }
 
 
