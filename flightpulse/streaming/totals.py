@@ -97,3 +97,26 @@ def search_stream_totals(spark: SparkSession, landing_dir: str, schema, checkpoi
     return run_totals_stream(
         spark, landing_dir, schema, search_totals, ["request_month", "pos"], checkpoint_dir, sink_dir, files_per_batch
     )
+
+
+# Reference SQL (DuckDB dialect) of the totals a stream ends with, over the whole feed tables.
+
+TICKET_STREAM_TOTALS_SQL = """
+SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS purchase_month, country_of_sale,
+       CAST(SUM(COALESCE(pax, 0)) AS BIGINT) AS pax, count(*) AS rows
+FROM ticket_deltas
+WHERE starts_with(source_file, 'Tickets_purchased') AND country_of_sale IS NOT NULL
+  AND travel_date IS NOT NULL AND travel_date < DATE '2100-01-01' AND travel_date >= purchase_date
+  AND travel_date <= CAST(purchase_date + INTERVAL 1 YEAR AS DATE)
+GROUP BY ALL
+"""
+
+SEARCH_STREAM_TOTALS_SQL = """
+SELECT CAST(date_trunc('month', CAST(try_strptime(CAST(date_request AS VARCHAR), '%Y%m%d') AS DATE)) AS DATE) AS request_month,
+       pos, CAST(SUM(number_of_requests) AS BIGINT) AS requests
+FROM flight_searches
+WHERE source_file <> 'historical_backfill.csv' AND pos IS NOT NULL AND date_request IS NOT NULL
+  AND request_outbound_date IS NOT NULL AND request_origin IS NOT NULL AND request_destination IS NOT NULL
+  AND number_of_requests IS NOT NULL
+GROUP BY ALL
+"""

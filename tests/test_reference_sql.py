@@ -16,6 +16,7 @@ from flightpulse.plans import markets as M
 from flightpulse.plans import policy as P
 from flightpulse.plans import restrictions as R
 from flightpulse.plans import searches as S
+from flightpulse.streaming import totals as T
 
 CASES = {
     "booking_horizon_check": B.BOOKING_HORIZON_CHECK_SQL,
@@ -55,6 +56,8 @@ CASES = {
     "market_keys": M.MARKET_KEYS_SQL,
     "country_panel": N.COUNTRY_PANEL_SQL,
     "anchor_date": N.ANCHOR_DATE_SQL,
+    "route_demand_upsert": D.ROUTE_DEMAND_UPSERT_SQL,
+    "market_policy_scorecard": M.MARKET_POLICY_SCORECARD_SQL,
     "monthly_bookings_vs_prior_year": B.MONTHLY_BOOKINGS_VS_PRIOR_YEAR_SQL,
     "domestic_share_by_country_month": B.DOMESTIC_SHARE_BY_COUNTRY_MONTH_SQL,
     "weekly_recovery_by_region": B.WEEKLY_RECOVERY_BY_REGION_SQL,
@@ -73,3 +76,17 @@ def test_job_matches_reference_sql(spark, name, data):
     root = compare.data_dir(data)
     result = compare.diff(getattr(jobs, name)(spark, root), compare.duck(root), CASES[name])
     assert result is None, result
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+@pytest.mark.parametrize(
+    "table,totals,sql",
+    [
+        ("ticket_deltas", T.ticket_totals, T.TICKET_STREAM_TOTALS_SQL),
+        ("flight_searches", T.search_totals, T.SEARCH_STREAM_TOTALS_SQL),
+    ],
+)
+def test_running_totals_match_reference_sql(spark, data, table, totals, sql):
+    root = compare.data_dir(data)
+    result = compare.diff(totals(spark.read.parquet(f"{root}/{table}.parquet")), compare.duck(root), sql)
+    assert result is None, result
