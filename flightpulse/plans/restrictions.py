@@ -184,3 +184,32 @@ SELECT country_code, updated, restriction_level,
        latest_regulations AS details_html
 FROM r WHERE CAST(updated AS DATE) = (SELECT max(CAST(updated AS DATE)) FROM r)
 """
+
+AIRPORT_RESTRICTIONS_SQL = """
+WITH w AS (
+    SELECT * FROM landed_payloads
+    WHERE source = 'airport_notices' AND snapshot_date BETWEEN DATE '2021-06-30' - INTERVAL 59 DAY AND DATE '2021-06-30'
+),
+cur AS (SELECT * FROM w WHERE snapshot_date = (SELECT max(snapshot_date) FROM w)),
+a AS (
+    SELECT payload_id, unnest(from_json(payload, '[{"airportCode":"VARCHAR","airportName":"VARCHAR","cityName":"VARCHAR",
+        "countryCode":"VARCHAR","countryName":"VARCHAR","latitude":"DOUBLE","longitude":"DOUBLE","NoTraffic":"BOOLEAN",
+        "Closed":"BOOLEAN","notams":"VARCHAR"}]')) AS a
+    FROM cur
+),
+n AS (SELECT *, json_extract(a.notams, '$.message') AS msg FROM a)
+SELECT n.payload_id, a.airportCode AS airport_code, a.airportName AS airport_name, a.cityName AS city_name,
+       a.countryCode AS country_iso3, a.countryName AS country_name, a.latitude, a.longitude,
+       a.NoTraffic AS no_traffic, a.Closed AS closed,
+       CASE WHEN a.notams IS NOT NULL THEN array_to_string(
+           list_transform(json_keys(msg), lambda k: json_extract_string(msg, '$."' || k || '"')), chr(10) || chr(10)) END AS notams,
+       c.code_2 AS country_code
+FROM n LEFT JOIN countries c ON a.countryCode = c.code_3
+"""
+
+AIRPORT_CLOSURE_SUMMARY_SQL = f"""
+SELECT country_iso3, max(country_code) AS country_code, count(*) AS airports,
+       count(*) FILTER (WHERE closed) AS closed, count(*) FILTER (WHERE no_traffic) AS no_traffic,
+       count(notams) AS with_notices
+FROM ({AIRPORT_RESTRICTIONS_SQL}) GROUP BY country_iso3
+"""

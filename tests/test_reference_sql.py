@@ -56,6 +56,8 @@ CASES = {
     "market_keys": M.MARKET_KEYS_SQL,
     "country_panel": N.COUNTRY_PANEL_SQL,
     "anchor_date": N.ANCHOR_DATE_SQL,
+    "airport_restrictions": R.AIRPORT_RESTRICTIONS_SQL,
+    "airport_closure_summary": R.AIRPORT_CLOSURE_SUMMARY_SQL,
     "route_demand_upsert": D.ROUTE_DEMAND_UPSERT_SQL,
     "market_policy_scorecard": M.MARKET_POLICY_SCORECARD_SQL,
     "monthly_bookings_vs_prior_year": B.MONTHLY_BOOKINGS_VS_PRIOR_YEAR_SQL,
