@@ -213,3 +213,94 @@ SELECT country_iso3, max(country_code) AS country_code, count(*) AS airports,
        count(notams) AS with_notices
 FROM ({AIRPORT_RESTRICTIONS_SQL}) GROUP BY country_iso3
 """
+
+BORDER_MATRIX_DECODE_SQL = """
+WITH p AS (
+    SELECT payload_id, snapshot_date,
+           CAST(replace(replace(payload, 'var RestrictionMatrix =', ''), ';', '') AS JSON) AS j
+    FROM landed_payloads WHERE source = 'border_matrix'
+),
+d AS (
+    SELECT payload_id, snapshot_date, j, from_json(json_extract(j, '$.ARRIVAL_ISO3'), '["VARCHAR"]') AS origins,
+           unnest(json_keys(j)) AS dest
+    FROM p
+),
+c AS (
+    SELECT payload_id, snapshot_date, origins, dest,
+           from_json(json_extract(j, '$."' || dest || '"'), '["VARCHAR"]') AS cells
+    FROM d WHERE dest <> 'ARRIVAL_ISO3'
+),
+x AS (
+    SELECT payload_id, snapshot_date, origins, dest, unnest(cells) AS cell, generate_subscripts(cells, 1) AS i FROM c
+),
+r AS (
+    SELECT *,
+           list_filter(string_split(CASE WHEN strpos(cell, '-') > 0 THEN substr(cell, strpos(cell, '-') + 1) END, ','),
+                       lambda v: trim(v) <> '0' AND trim(v) <> '') AS numbers,
+           trim(CASE WHEN strpos(cell, '-') > 0 THEN substr(cell, 1, strpos(cell, '-') - 1) ELSE cell END) AS b
+    FROM x WHERE i <= len(origins)
+),
+rules AS (SELECT key_text, label FROM lookups WHERE list_name = 'border_rule'),
+named AS (
+    SELECT r.payload_id, r.snapshot_date, r.origins[r.i] AS origin_iso3, r.dest AS destination_iso3, r.b,
+           COALESCE(len(r.numbers), 0) AS rule_count,
+           (SELECT list(rules.label ORDER BY n.pos) FROM unnest(r.numbers) WITH ORDINALITY AS n(num, pos)
+            JOIN rules ON rules.key_text = trim(n.num)) AS labels
+    FROM r
+)
+SELECT payload_id, snapshot_date, origin_iso3, destination_iso3,
+       CASE b WHEN '0' THEN 'Open' WHEN '3' THEN 'Open' WHEN '1' THEN 'Restricted' WHEN '2' THEN 'Closed' END AS border,
+       CASE WHEN len(labels) > 0 THEN array_to_string(labels, chr(10) || chr(10)) END AS restrictions,
+       CAST(rule_count AS INTEGER) AS rule_count
+FROM named
+"""
+
+# Decoded matrix cells, one per snapshot day and pair; the higher payload wins a shared day.
+DECODED_PAIRS_SQL = f"""
+SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY snapshot_date, origin_iso3, destination_iso3 ORDER BY payload_id DESC) AS rn
+    FROM ({BORDER_MATRIX_DECODE_SQL})
+) WHERE rn = 1
+"""
+
+BORDER_STATUS_TIMELINE_SQL = f"""
+SELECT origin_iso3, destination_iso3, snapshot_date, previous_border, border FROM (
+    SELECT *, lag(border) OVER w AS previous_border, row_number() OVER w AS n
+    FROM ({DECODED_PAIRS_SQL})
+    WINDOW w AS (PARTITION BY origin_iso3, destination_iso3 ORDER BY snapshot_date)
+) WHERE n = 1 OR border IS DISTINCT FROM previous_border
+"""
+
+BORDER_MATRIX_CHANGES_SQL = f"""
+WITH pairs AS ({DECODED_PAIRS_SQL}),
+cur_day AS (
+    SELECT max(snapshot_date) AS d FROM landed_payloads
+    WHERE source = 'border_matrix' AND snapshot_date BETWEEN DATE '2021-06-30' - INTERVAL 59 DAY AND DATE '2021-06-30'
+),
+prev_day AS (
+    SELECT max(snapshot_date) AS d FROM landed_payloads
+    WHERE source = 'border_matrix' AND snapshot_date < (SELECT d FROM cur_day)
+),
+ordered AS (SELECT list(label ORDER BY entry_no) AS labels FROM lookups WHERE list_name = 'border_rule')
+SELECT c.snapshot_date, c.origin_iso3, c.destination_iso3, o.code_2 AS origin_code, d.code_2 AS destination_code,
+       c.border, p.border AS border_previous, c.restrictions,
+       list_filter((SELECT labels FROM ordered),
+                   lambda l: list_contains(string_split(c.restrictions, chr(10) || chr(10)), l)) AS rule_flags,
+       CASE WHEN o.code_2 = d.code_2 THEN 'Domestic'
+            WHEN o.region IS NOT NULL AND o.region = d.region THEN 'Continental'
+            ELSE 'Intercontinental' END AS travel_type
+FROM pairs c
+LEFT JOIN pairs p ON p.snapshot_date = (SELECT d FROM prev_day)
+                 AND p.origin_iso3 = c.origin_iso3 AND p.destination_iso3 = c.destination_iso3
+LEFT JOIN countries o ON c.origin_iso3 = o.code_3
+LEFT JOIN countries d ON c.destination_iso3 = d.code_3
+WHERE c.snapshot_date = (SELECT d FROM cur_day)
+"""
+
+BORDER_CLOSURES_BY_DESTINATION_SQL = f"""
+SELECT destination_iso3,
+       count(*) FILTER (WHERE restrictions IS NOT NULL AND border = 'Closed') AS border_closures,
+       count(*) FILTER (WHERE restrictions IS NOT NULL AND border = 'Restricted') AS restricted,
+       count(*) FILTER (WHERE restrictions IS NOT NULL AND border = 'Open') AS open
+FROM ({BORDER_MATRIX_CHANGES_SQL}) GROUP BY destination_iso3
+"""

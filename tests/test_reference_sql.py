@@ -56,6 +56,12 @@ CASES = {
     "market_keys": M.MARKET_KEYS_SQL,
     "country_panel": N.COUNTRY_PANEL_SQL,
     "anchor_date": N.ANCHOR_DATE_SQL,
+    "border_matrix_decode": R.BORDER_MATRIX_DECODE_SQL,
+    "border_status_timeline": R.BORDER_STATUS_TIMELINE_SQL,
+    "border_matrix_changes": R.BORDER_MATRIX_CHANGES_SQL,
+    "border_closures_by_destination": R.BORDER_CLOSURES_BY_DESTINATION_SQL,
+    "market_border_status": M.MARKET_BORDER_STATUS_SQL,
+    "country_scorecard": N.COUNTRY_SCORECARD_SQL,
     "airport_restrictions": R.AIRPORT_RESTRICTIONS_SQL,
     "airport_closure_summary": R.AIRPORT_CLOSURE_SUMMARY_SQL,
     "route_demand_upsert": D.ROUTE_DEMAND_UPSERT_SQL,
