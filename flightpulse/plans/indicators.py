@@ -71,3 +71,41 @@ def economic_indicators(
     return joined.select(
         "source", "country", "country_code", "country_code3", "subject", "measure", "month", "value", "value_lst", "value_lst_yr"
     )
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used to test the jobs above.
+
+INDICATOR_LAGS_SQL = f"""
+WITH d AS (
+    SELECT * FROM ({P.SDMX_DECODE_SQL}) x
+    WHERE snapshot_date = (SELECT max(snapshot_date) FROM landed_payloads l WHERE l.source = x.source)
+)
+SELECT source, country, subject, measure, month, value,
+       lag(value, 1) OVER w AS value_lst, lag(value, 12) OVER w AS value_lst_yr
+FROM d WINDOW w AS (PARTITION BY source, country, subject, measure ORDER BY month)
+"""
+
+ECONOMIC_INDICATORS_SQL = f"""
+WITH cur AS (
+    SELECT * FROM ({P.SDMX_DECODE_SQL}) x
+    WHERE snapshot_date = (
+        SELECT max(snapshot_date) FROM landed_payloads l
+        WHERE l.source = x.source AND l.snapshot_date BETWEEN DATE '2021-06-30' - INTERVAL 59 DAY AND DATE '2021-06-30'
+    )
+),
+adj AS (
+    SELECT source, country, subject,
+           CASE WHEN source = 'sdmx_leading' THEN 'Index 2015=100' ELSE measure END AS measure, month,
+           CASE WHEN source = 'sdmx_employment' THEN 100 - value ELSE value END AS value
+    FROM cur
+    WHERE source IN ('sdmx_employment', 'sdmx_leading')
+       OR (source = 'sdmx_prices' AND measure IN ('Index 2015=100', 'Level, rate or national currency, s.a.'))
+),
+lagged AS (
+    SELECT *, lag(value, 1) OVER w AS value_lst, lag(value, 12) OVER w AS value_lst_yr
+    FROM adj WINDOW w AS (PARTITION BY country, subject, measure ORDER BY month)
+)
+SELECT l.source, l.country, c.code_2 AS country_code, c.code_3 AS country_code3, l.subject, l.measure, l.month,
+       l.value, l.value_lst, l.value_lst_yr
+FROM lagged l JOIN countries c ON l.country = c.country
+"""

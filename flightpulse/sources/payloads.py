@@ -339,3 +339,34 @@ def restriction_page_rows(payloads: DataFrame) -> DataFrame:
 
 # Python workers may not have this package installed; ship this module with the functions.
 ship_by_value(__name__)
+
+
+SDMX_DECODE_SQL = """
+WITH p AS (
+    SELECT payload_id, source, snapshot_date, CAST(payload AS JSON) AS j FROM landed_payloads
+    WHERE starts_with(source, 'sdmx_')
+),
+d AS (
+    SELECT payload_id, source, snapshot_date,
+           from_json(json_extract(j, '$.structure.dimensions.series'),
+                     '[{"name": "VARCHAR", "values": [{"id": "VARCHAR", "name": "VARCHAR"}]}]') AS dims,
+           from_json(json_extract(j, '$.structure.dimensions.observation[0].values'),
+                     '[{"id": "VARCHAR", "name": "VARCHAR"}]') AS times,
+           json_extract(j, '$.dataSets[0].series') AS series
+    FROM p
+),
+s AS (
+    SELECT *, list_transform(dims, lambda x: x.name) AS dim_names, unnest(json_keys(series)) AS skey FROM d
+),
+o AS (
+    SELECT *, string_split(skey, ':') AS parts,
+           json_extract(series, '$."' || skey || '".observations') AS obs
+    FROM s
+),
+v AS (SELECT *, unnest(json_keys(obs)) AS okey FROM o)
+SELECT payload_id, source, snapshot_date,
+       CASE WHEN list_position(dim_names, 'Subject') IS NULL THEN NULL ELSE dims[list_position(dim_names, 'Subject')]."values"[CAST(parts[list_position(dim_names, 'Subject')] AS INTEGER) + 1].name END AS subject, CASE WHEN list_position(dim_names, 'Country') IS NULL THEN NULL ELSE dims[list_position(dim_names, 'Country')]."values"[CAST(parts[list_position(dim_names, 'Country')] AS INTEGER) + 1].name END AS country, CASE WHEN list_position(dim_names, 'Measure') IS NULL THEN NULL ELSE dims[list_position(dim_names, 'Measure')]."values"[CAST(parts[list_position(dim_names, 'Measure')] AS INTEGER) + 1].name END AS measure, CASE WHEN list_position(dim_names, 'Frequency') IS NULL THEN NULL ELSE dims[list_position(dim_names, 'Frequency')]."values"[CAST(parts[list_position(dim_names, 'Frequency')] AS INTEGER) + 1].name END AS frequency,
+       CAST(try_strptime(times[CAST(okey AS INTEGER) + 1].name, '%b-%Y') AS DATE) AS month,
+       TRY_CAST(json_extract_string(obs, '$."' || okey || '"[0]') AS DOUBLE) AS value
+FROM v
+"""

@@ -11,11 +11,13 @@ from flightpulse.plans import cases as K
 from flightpulse.plans import checks as H
 from flightpulse.plans import country as N
 from flightpulse.plans import demand as D
+from flightpulse.plans import indicators as E
 from flightpulse.plans import interest as I
 from flightpulse.plans import markets as M
 from flightpulse.plans import policy as P
 from flightpulse.plans import restrictions as R
 from flightpulse.plans import searches as S
+from flightpulse.sources import payloads as Y
 from flightpulse.streaming import totals as T
 
 CASES = {
@@ -56,6 +58,9 @@ CASES = {
     "market_keys": M.MARKET_KEYS_SQL,
     "country_panel": N.COUNTRY_PANEL_SQL,
     "anchor_date": N.ANCHOR_DATE_SQL,
+    "sdmx_decode": Y.SDMX_DECODE_SQL,
+    "indicator_lags": E.INDICATOR_LAGS_SQL,
+    "economic_indicators": E.ECONOMIC_INDICATORS_SQL,
     "border_matrix_decode": R.BORDER_MATRIX_DECODE_SQL,
     "border_status_timeline": R.BORDER_STATUS_TIMELINE_SQL,
     "border_matrix_changes": R.BORDER_MATRIX_CHANGES_SQL,
