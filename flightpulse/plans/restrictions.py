@@ -304,3 +304,23 @@ SELECT destination_iso3,
        count(*) FILTER (WHERE restrictions IS NOT NULL AND border = 'Open') AS open
 FROM ({BORDER_MATRIX_CHANGES_SQL}) GROUP BY destination_iso3
 """
+
+BULLETIN_MAP_DECODE_SQL = """
+WITH p AS (SELECT payload_id, json_extract(CAST(payload AS JSON), '$.values') AS v FROM landed_payloads WHERE source = 'bulletin_map'),
+k AS (SELECT payload_id, v, unnest(json_keys(v)) AS country_code FROM p),
+e AS (
+    SELECT payload_id, country_code,
+           json_extract_string(v, '$."' || country_code || '".gdp') AS html,
+           TRY_CAST(json_extract_string(v, '$."' || country_code || '".gdpAdjusted') AS INTEGER) AS level
+    FROM k
+),
+t AS (
+    SELECT *, replace(replace(replace(replace(replace(replace(
+               regexp_replace(regexp_replace(html, '(?i)<br\\s*/?>', chr(10), 'g'), '<[^>]*>', '', 'g'),
+               '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&#32;', ' '), '&amp;', '&') AS raw_text
+    FROM e
+)
+SELECT payload_id, country_code, html, regexp_replace(raw_text, '^\\s+|\\s+$', '', 'g') AS text, level,
+       CASE level WHEN 1 THEN 'Partially Restrictive' WHEN 2 THEN 'Totally Restrictive' WHEN 3 THEN 'Not Restrictive' END AS label
+FROM t
+"""

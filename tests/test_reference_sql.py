@@ -58,6 +58,7 @@ CASES = {
     "market_keys": M.MARKET_KEYS_SQL,
     "country_panel": N.COUNTRY_PANEL_SQL,
     "anchor_date": N.ANCHOR_DATE_SQL,
+    "bulletin_map_decode": R.BULLETIN_MAP_DECODE_SQL,
     "sdmx_decode": Y.SDMX_DECODE_SQL,
     "indicator_lags": E.INDICATOR_LAGS_SQL,
     "economic_indicators": E.ECONOMIC_INDICATORS_SQL,
