@@ -1,7 +1,7 @@
 """Lookups from feed names, location codes and codebooks to countries and labels.
 
 Dimensions here (countries, alias lists, locations, codebooks) are fixed-size
-reference tables, so they are broadcast to the fact side.  :func:`small`
+lookup tables, so they are broadcast to the fact side.  :func:`small`
 checks the optimizer's size estimate before hinting, and leaves the join to a
 shuffle when a dimension is unexpectedly large.
 """
@@ -153,7 +153,7 @@ def codebook_entries(lookups: DataFrame, list_name: str) -> list:
     """Entries of one codebook list in entry order, as Rows of
     ``(entry_no, key_text, key_value, code, label)``.
 
-    Codebooks are fixed reference lists (tens of entries); the size is
+    Codebooks are fixed lookup lists (tens of entries); the size is
     checked before anything reaches the driver.
     """
     rows = lookups.where(F.col("list_name") == list_name).dropDuplicates()

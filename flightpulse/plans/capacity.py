@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightpulse.functions.columns import TRAVEL_TYPES, month_start, one_year_later, travel_type, try_ratio
-from flightpulse.operators.geography import attach_country, small, with_travel_type
+from flightpulse.functions.columns import TRAVEL_TYPES, month_start, one_year_later, try_ratio
+from flightpulse.operators.geography import attach_country, with_travel_type
 
 ROUTE_KEY = ["date", "orig_code", "dest_code"]
 

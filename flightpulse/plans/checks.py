@@ -1,4 +1,4 @@
-"""Validation jobs over the reference lists.
+"""Validation jobs over the lookup lists.
 
 Alias lists map the names each feed writes to two-letter country codes.  A
 name with several codes, or a code that is not a known country, makes

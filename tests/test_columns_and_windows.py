@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from flightpulse.functions import columns as C
 from flightpulse.operators.timeseries import forward_fill, increments, level_transitions
