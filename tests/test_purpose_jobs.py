@@ -47,3 +47,61 @@ def test_monthly_schedules_fill_missing_route_months_with_zero(spark):
     assert by[("AA", dt.date(2020, 2, 14))] == (0, 0)
     assert by[("BB", dt.date(2020, 2, 29))] == (3, 0)
     assert by[("AA", dt.date(2020, 3, 1))] == (7, 700)
+
+
+def test_market_scorecard_agrees_with_the_demand_scorecard(spark, smoke_dir):
+    from flightpulse import jobs
+
+    full = jobs.market_scorecard(spark, smoke_dir)
+    demand = jobs.market_demand_scorecard(spark, smoke_dir)
+    cols = ["market", "indexed_on", "pax", "pax_prev", "requests_prev", "trips_delta", "flights_pct"]
+    assert full.count() > 0
+    left = full.select(*cols)
+    mismatched = left.exceptAll(demand.select(*cols).join(left.select("market", "indexed_on"), ["market", "indexed_on"]))
+    assert mismatched.count() == 0
+
+
+def test_policy_key_check_fails_on_a_repeated_national_key(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from flightpulse.plans.policy import policy_key_check
+
+    schema = (
+        "country_name string, country_code string, region_name string, date_code int, "
+        "c7_internal_movement double, c8_international_travel double, containment_health_index double"
+    )
+    # Made-up tracker rows for the test: one national key twice.
+    policy = spark.createDataFrame(
+        [("Aland", "AAA", None, 20200101, 1.0, 1.0, 10.0), ("Aland", "AAA", None, 20200101, 2.0, 1.0, 10.0),
+         ("Aland", "AAA", "North", 20200101, 1.0, 1.0, 10.0)],
+        schema,
+    )
+    countries = spark.createDataFrame([("AA", "AAA", "Aland", "EU", "Europe", "North", 1)], COUNTRIES)
+    report = policy_key_check(policy, countries, fail_on_national_duplicates=False).collect()
+    assert [(r["rows"], r["national_rows"], r["duplicate_keys"], r["mapped"]) for r in report] == [(3, 2, 1, True)]
+    with pytest.raises(PySparkException):
+        policy_key_check(policy, countries).collect()
+
+
+def test_alias_conflicts_can_fail_for_lists_in_use(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from flightpulse.plans.checks import alias_conflicts
+
+    schema = "list_name string, entry_no int, key_text string, key_value double, code string, label string"
+    # Made-up alias entries for the test: one name with two codes, one with an unknown code.
+    lookups = spark.createDataFrame(
+        [("booking_alias", 1, "Aland", None, "AA", None), ("booking_alias", 2, "Aland", None, "BB", None),
+         ("case_alias", 3, "Zland", None, "ZZ", None), ("case_alias", 4, "Bland", None, "BB", None)],
+        schema,
+    )
+    countries = spark.createDataFrame(
+        [("AA", "AAA", "Aland", "EU", "Europe", "North", 1), ("BB", "BBB", "Bland", "EU", "Europe", "North", 1)],
+        COUNTRIES,
+    )
+    rows = sorted((r["list_name"], r["key_text"], tuple(r["codes"]), r["unknown"]) for r in alias_conflicts(lookups, countries).collect())
+    assert rows == [("booking_alias", "Aland", ("AA", "BB"), False), ("case_alias", "Zland", ("ZZ",), True)]
+    with pytest.raises(PySparkException):
+        alias_conflicts(lookups, countries, fail_for=("case_alias",)).collect()
