@@ -57,3 +57,73 @@ def read_deltas(
     )
     named = rows.toDF(*[header_name(c) for c in rows.columns])
     return named.withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+
+
+def file_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+    """``file_path, header`` of every file in ``folder``: the first line of each file.
+
+    Found by a distributed scan: the split that starts at byte 0 of a file
+    reads its first line first, so the smallest row id of that split is the
+    header.  Only one short row per file comes back.
+    """
+    lines = (
+        spark.read.option("pathGlobFilter", glob)
+        .text(folder)
+        .select(
+            F.col("value"),
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("row_id"),
+        )
+        .where(F.col("block_start") == 0)
+    )
+    first = lines.groupBy("file_path").agg(F.min_by("value", "row_id").alias("header"))
+    return first
+
+
+def read_folder(
+    spark: SparkSession,
+    folder: str,
+    exclude=(),
+    aliases: dict[str, str] | None = None,
+    glob: str = "*.csv",
+    max_layouts: int = 1_000,
+) -> DataFrame:
+    """Read every CSV file of ``folder`` by its own header and stack them by column name.
+
+    Files are grouped by header layout; each layout is one CSV scan, and the
+    scans are unioned by name (columns a layout lacks are NULL).  ``aliases``
+    renames header columns (``{"number_of_request": "number_of_requests"}``);
+    files whose name is in ``exclude`` are skipped.  Headers are plain
+    comma-separated names (no quoted commas).  Values are read as text;
+    cast them once stacked.  A folder with more than ``max_layouts`` distinct
+    headers is refused.
+    """
+    aliases = aliases or {}
+    heads = file_headers(spark, folder, glob).withColumn(
+        "file_name", F.element_at(F.split("file_path", "/"), -1)
+    )
+    if exclude:
+        heads = heads.where(~F.col("file_name").isin(*exclude))
+    layouts = heads.groupBy("header").agg(F.collect_list("file_path").alias("files")).limit(max_layouts + 1).collect()
+    if len(layouts) > max_layouts:
+        raise ValueError(f"more than {max_layouts} header layouts in {folder}")
+    frames = []
+    for layout in layouts:
+        names = [aliases.get(header_name(c), header_name(c)) for c in layout["header"].split(",")]
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        frame = (
+            spark.read.schema(schema)
+            .option("header", True)
+            .option("enforceSchema", True)
+            .option("nullValue", "")
+            .csv(layout["files"])
+            .withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+        )
+        frames.append(frame)
+    if not frames:
+        raise ValueError(f"no files to read in {folder}")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

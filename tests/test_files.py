@@ -35,3 +35,23 @@ def test_delta_files_carry_their_names_and_skip_other_files(spark):
     schema = T.StructType([T.StructField("country of sale", T.StringType()), T.StructField("pax", T.LongType())])
     rows = sorted(tuple(r) for r in read_deltas(spark, folder, schema).collect())
     assert rows == [("DE", 3, "Tickets_purchased_20200105.tsv"), ("NA", 5, "Tickets_purchased_20200112.tsv")]
+
+
+def test_folder_files_are_read_by_their_own_headers(spark):
+    from flightpulse.sources.files import read_folder
+
+    folder = tempfile.mkdtemp(prefix="folder-")
+    # Made-up search files for the test: two header layouts, an alias and a skipped backfill.
+    with open(os.path.join(folder, "searches_202001_01.csv"), "w") as f:
+        f.write("pos,request_origin,number_of_requests\nNA,LHR,3\nDE,,4\n")
+    with open(os.path.join(folder, "searches_202001_02.csv"), "w") as f:
+        f.write("number_of_request,pos,request_origin\n7,FR,CDG\n")
+    with open(os.path.join(folder, "historical_backfill.csv"), "w") as f:
+        f.write("pos,request_origin,number_of_requests\nXX,XXX,99\n")
+    out = read_folder(spark, folder, exclude=("historical_backfill.csv",), aliases={"number_of_request": "number_of_requests"})
+    rows = sorted((r["source_file"], r["pos"], r["request_origin"], r["number_of_requests"]) for r in out.collect())
+    assert rows == [
+        ("searches_202001_01.csv", "DE", None, "4"),
+        ("searches_202001_01.csv", "NA", "LHR", "3"),
+        ("searches_202001_02.csv", "FR", "CDG", "7"),
+    ]
