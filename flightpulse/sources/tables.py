@@ -56,35 +56,33 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that persist state (ingest logs, stream checkpoints, stored tables)
-    write below it, so every executor sees the same files.
+    write below it, so every executor sees the same files and a later session
+    finds what an earlier one stored.  Without the setting, a checkpoint folder
+    set on the running context is used; a single-machine session without
+    either gets a private temporary folder, a cluster session fails.
     """
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return jdir.get().rstrip("/")
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
-        spark.sparkContext.setCheckpointDir(value)
         return value.rstrip("/")
-    if not value:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
-        # A single-machine session (tests, laptops) has no cluster to share with.
-        value = tempfile.mkdtemp(prefix="flightpulse-work-")
-        spark.sparkContext.setCheckpointDir(value)
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        value = jdir.get() if jdir.isDefined() else value
-    return value.rstrip("/")
+    known = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if known.isDefined():
+        return known.get().rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flightpulse-work-"))
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` as Parquet to the shared folder and continue from the written copy.
 
     Used for results that several later steps read (panels, anchors): the
-    lineage is cut, and a lost executor costs a re-read, not a recompute of
-    every upstream join.
+    lineage is cut, a lost executor costs a re-read instead of a recompute,
+    and later filters and column choices reach the scan of the copy.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
