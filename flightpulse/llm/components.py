@@ -8,6 +8,7 @@ of the longest chain.  Each round's tables are written to the shared folder.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,18 +41,16 @@ def components(links: DataFrame) -> DataFrame:
     return roots
 
 
-def spanning(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Fewest links that keep the given nodes as connected as ``pairs`` do, each from a node to its smallest one."""
-    parent: dict[int, int] = {}
-
-    def top(x: int) -> int:
-        parent.setdefault(x, x)
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for a, b in pairs:
-        a, b = top(a), top(b)
-        parent[max(a, b)] = min(a, b)
-    return [(x, top(x)) for x in list(parent) if top(x) != x]
+def spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest links that connect the same nodes as the links ``a - b`` of one task: from each node to its smallest one."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = np.split(at.ravel(), 2)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        while (root[root] != root).any():
+            root = root[root]
+    moved = root != np.arange(len(nodes))
+    return nodes[moved], nodes[root[moved]]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightpulse.llm import bpe, fingerprints, hosts, minhash, mixture, shards, toxicity
+from flightpulse.llm import bpe, fingerprints, hosts, minhash, mixture, shards, toxicity, vectors
 from flightpulse.llm.tables import read
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -39,6 +39,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates each embedding belongs to, among those of its label."""
+    return vectors.near_duplicates(read(spark, root, "embeddings"))
+
+
 def vocabulary_path(name: str = VOCABULARY) -> str:
     """A vocabulary file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
