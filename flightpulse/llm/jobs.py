@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightpulse.llm import bpe, fingerprints, hosts, minhash, mixture, shards, toxicity, vectors
+from flightpulse.llm import bpe, fingerprints, hosts, minhash, mixture, repeats, shards, toxicity, vectors
 from flightpulse.llm.tables import read
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -44,6 +44,12 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     return vectors.near_duplicates(read(spark, root, "embeddings"))
 
 
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur elsewhere."""
+    found = repeats.without_repeats(read(spark, root, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def vocabulary_path(name: str = VOCABULARY) -> str:
     """A vocabulary file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

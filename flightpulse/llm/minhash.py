@@ -26,7 +26,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightpulse.llm.components import components
@@ -36,6 +36,11 @@ BANDS, VALUES = 32, 5
 FACTORS = np.random.default_rng(11).integers(1, 2**63, BANDS * VALUES // 2, dtype=np.uint64) | np.uint64(1)
 
 
+def row_key() -> Column:
+    """Identifies a document; rows with equal id and text are copies of each other anyway."""
+    return F.xxhash64("doc_id", "text")
+
+
 def shingles(text: str | None, words: int) -> np.ndarray:
     """Distinct 64-bit hashes of the shingles of a text, in ascending order.
 
@@ -122,20 +127,19 @@ def links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, component_id, kept`` of every row of ``docs``.
+    """``row, doc_id, n_shingles, root, component_id, kept`` of every row of ``docs``.
 
     Documents are linked if their shingle sets have at least ``percent`` of
     their union in common.  A component is named by its smallest ``doc_id``,
-    and the document of that id is kept.
+    and the document of that id is kept.  ``row`` is :func:`row_key`, and ``root`` is common to a component.
     """
-    # A row is known by a hash of its id and text; equal rows are copies of each other anyway.
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    rows = docs.select("doc_id", "text", row_key().alias("row"))
     signed = materialize(
         rows.select("row", "text").mapInPandas(
             partial(_signed, words=words), "row long, n_shingles long, digest string, bands array<long>"
         )
     )
-    ids = rows.select("row", "doc_id", F.xxhash64("text").alias("text_hash"))
+    ids = rows.select("row", "doc_id")
     # One row stands for all rows with the same shingle set.
     classes = signed.where("digest is not null").groupBy("digest").agg(F.min("row").alias("node"))
     standing = materialize(signed.join(classes, (signed.row == classes.node) & (signed.digest == classes.digest), "left_semi").dropDuplicates(["row"]))
@@ -147,5 +151,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     whole = materialize(ids.join(rooted, "row"))
     names = whole.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return whole.join(names, "root").select(
-        "doc_id", "text_hash", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+        "row", "doc_id", "n_shingles", "root", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
+
+
+def deduplicated(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each component: that of the smallest ``doc_id``."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    staying = near_duplicates(docs, words, percent).groupBy("root").agg(first.alias("_row")).select("_row")
+    return docs.withColumn("_row", row_key()).join(staying, "_row").dropDuplicates(["_row"]).drop("_row")

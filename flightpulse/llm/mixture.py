@@ -28,6 +28,11 @@ from flightpulse.sources.tables import materialize
 NO_WORD = r"[\x20\x09-\x0D]+"
 
 
+def row_key() -> Column:
+    """Identifies a document.  Rows that agree in it may swap their copies."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
 def words_in(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space."""
     # With runs of white space as one space, words are one more than the spaces between them.
@@ -116,14 +121,14 @@ def whole_copies(cells: pd.DataFrame, most: int) -> pd.DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: float = 1.5, most: int = 2) -> DataFrame:
-    """``doc_id, source, text_hash, size, source_size, target, copies`` of every row of ``docs``."""
+    """``row, doc_id, source, size, source_size, target, copies`` of every row of ``docs``; see :func:`row_key`."""
     sized = materialize(
         docs.select(
             "doc_id",
             F.coalesce("source", F.lit("")).alias("source"),
             F.col("source").isNull().alias("unnamed"),
             words_in(F.col("text")).alias("size"),
-            F.xxhash64("text").alias("text_hash"),
+            row_key().alias("row"),
         )
     )
     cells = materialize(sized.groupBy("source", "unnamed", "size").agg(F.count(F.lit(1)).alias("n")))
@@ -137,7 +142,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: fl
         lambda cell: whole_copies(cell, most), "source string, unnamed boolean, size long, copies long, n long"
     )
     # Documents of one size share its copies evenly; the first ones in hash order take the remainder.
-    ranked = numbered(sized, ["source", "unnamed", "size"], ["text_hash", "doc_id"], "place", parts=16)
+    ranked = numbered(sized, ["source", "unnamed", "size"], ["row"], "place", parts=16)
     extra = (F.col("place") < F.col("copies") % F.col("n")).cast("long")
     return (
         ranked.join(rounded, ["source", "unnamed", "size"])
@@ -145,7 +150,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: fl
         .select(
             "doc_id",
             F.when(~F.col("unnamed"), F.col("source")).alias("source"),
-            "text_hash", "size", "source_size", "target",
+            "row", "size", "source_size", "target",
             (F.floor(F.col("copies") / F.col("n")) + extra).alias("copies"),
         )
     )
