@@ -1,7 +1,7 @@
 """Connected components of a graph given as links, by repeated contraction.
 
-In every round each node joins its smallest neighbour if that is smaller, and
-the links are rewritten between the joined nodes.  At least half of the nodes
+In every round each node joins its smallest neighbour if that is smaller, chains
+of joins are followed to their ends, and the links are rewritten between those.  At least half of the nodes
 that still have links vanish in a round, so the rounds grow with the logarithm
 of the longest chain.  Each round's tables are written to the shared folder.
 """
@@ -26,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
     )
     roots = None
     while not open_links.isEmpty():
-        joins = materialize(open_links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
+        joins = _resolved(materialize(open_links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))))
         moved = joins.select(F.col("node").alias("old"), F.col("root").alias("new"))
         if roots is None:
             roots = joins
@@ -41,6 +41,18 @@ def components(links: DataFrame) -> DataFrame:
     return roots
 
 
+def _resolved(joins: DataFrame) -> DataFrame:
+    """``joins`` (``node, root``) with every chain of joins followed to its end."""
+    while True:
+        onward = joins.select(F.col("node").alias("old"), F.col("root").alias("new"))
+        further = materialize(
+            joins.join(onward, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root"), F.col("new").isNotNull().alias("moved"))
+        )
+        joins = further.select("node", "root")
+        if further.where("moved").isEmpty():
+            return joins
+
+
 def spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fewest links that connect the same nodes as the links ``a - b`` of one task: from each node to its smallest one."""
     nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)

@@ -9,9 +9,10 @@ pair of similarity 0.8 shares no band about three times in a million.
 Documents with equal shingle sets are one class and are represented by one of
 them, so copies are never compared with each other.  Among the classes that
 agree on a band, one is compared with all others, which connects most of them.
-Then only classes that agree on a band and are still unconnected are compared
-in pairs, so no link that would join two components is missed, and the members
-of a large group are not compared with each other.
+Where classes that agree on a band are still unconnected, they are compared with
+four more centres.  Small groups are thus compared in nearly all pairs
+that could join components.  In larger groups the centres of up to 32 bands stand in
+for all pairs, whose number would grow with the square of the group.
 
 Defined cases: null and blank texts have no shingles and are linked with
 nothing, not even with each other; a text with fewer words than a shingle is one shingle;
@@ -33,6 +34,8 @@ from flightpulse.llm.components import components
 from flightpulse.sources.tables import materialize
 
 BANDS, VALUES = 32, 5
+# Classes of each band that unconnected ones are compared with, after the first centre.
+CENTRES = 4
 FACTORS = np.random.default_rng(11).integers(1, 2**63, BANDS * VALUES // 2, dtype=np.uint64) | np.uint64(1)
 
 
@@ -116,12 +119,11 @@ def links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     roots = components(found)
     placed = members.join(shared.where("n > 2").select("band"), "band").join(roots, "node", "left")
     placed = placed.select("band", "node", F.coalesce("root", "node").alias("root"))
-    sizes = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
-    split = sizes.groupBy("band").agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count(F.lit(1)).alias("roots")).where("roots > 1")
-    apart = materialize(placed.join(split.select("band", "largest"), "band"))
-    outside = apart.where("root <> largest").select("band", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    inside = apart.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    left_over = outside.join(inside, "band").where("root_a <> root_b").select("a", "b").select(*ordered).distinct()
+    picks = [F.min(F.struct(F.xxhash64("node", "band", F.lit(k)), "node", "root")) for k in range(CENTRES)]
+    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.array_distinct(F.array(*picks)).alias("centres"))
+    centres = materialize(split.where("low <> high").select("band", F.explode("centres").alias("centre")))
+    apart = placed.join(centres, "band").where("root <> centre.root")
+    left_over = apart.select(F.col("node").alias("a"), F.col("centre.node").alias("b")).select(*ordered).distinct()
     more = materialize(left_over.join(tried, ["a", "b"], "left_anti"))
     return found.unionByName(similar(more, texts, words, percent))
 
