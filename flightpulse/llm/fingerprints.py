@@ -81,14 +81,14 @@ def parse(symbols: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarra
     place = np.arange(len(at)) - np.repeat(begin, np.diff(begin, append=len(at)))
     # A run of equal symbols is one symbol with its length.
     runs = names.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + length
-    return scramble(np.add.reduceat(scramble(runs) * PLACES[place % len(PLACES)], begin)), owner[begin]
+    return scramble(np.add.reduceat(runs * PLACES[place & (len(PLACES) - 1)], begin)), owner[begin]
 
 
 def fingerprints(texts: list[str]) -> list[str]:
     """The fingerprint of each text."""
     joined = "".join(texts).encode("utf-32-le", "surrogatepass")
     symbols = np.frombuffer(joined, dtype=np.uint32)
-    owner = np.repeat(np.arange(len(texts), dtype=np.int64), [len(t) for t in texts])
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
     names: list[np.ndarray] = []
     owners: list[np.ndarray] = []
     level = 0
