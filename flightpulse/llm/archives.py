@@ -70,10 +70,11 @@ def read_arc(archives: DataFrame) -> DataFrame:
                 for fields, block in arc_records(content):
                     is_http = block.startswith(b"HTTP/")
                     head, end, payload = block.partition(END) if is_http else (b"", b"", block)
-                    own = uuid.uuid5(uuid.NAMESPACE_URL, sha256(repr(fields).encode() + block).hexdigest())
+                    digest = sha256(payload).hexdigest()
+                    own = uuid.uuid5(uuid.NAMESPACE_URL, f"{fields} {head!r} {digest}")
                     kind = "response" if is_http else "resource"
                     date = warc_date(fields["Archive-date"])
-                    rows.append((str(own), fields["URL"], fields["IP-address"], date, kind, head + end, payload, sha256(payload).hexdigest()))
+                    rows.append((str(own), fields["URL"], fields["IP-address"], date, kind, head + end, payload, digest))
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")])
 
     return archives.select("content").mapInPandas(parsed, RECORD)
@@ -166,9 +167,12 @@ def convert(archives: DataFrame, folder: str, order: Column) -> DataFrame:
     """
     write_warc(with_revisits(read_arc(archives), order), folder)
     written = read_warc(archives.sparkSession, folder)
-    kept = written.where("type <> 'revisit'").select(F.col("id").alias("refers_to"), F.col("payload_bytes").alias("full"), F.col("head").alias("refers_to_head"))
+    # Every record looks up the one that has its payload: itself, unless it is a revisit.
+    owners = written.where("type <> 'revisit'").select(F.col("id").alias("owner"), F.col("payload_bytes").alias("full"), F.col("head").alias("owner_head"))
     return (
-        written.join(kept.dropDuplicates(["refers_to"]), "refers_to", "left")
-        .withColumn("payload_bytes", F.coalesce("payload_bytes", "full"))
-        .drop("full")
+        written.withColumn("owner", F.coalesce("refers_to", "id"))
+        .join(owners.dropDuplicates(["owner"]), "owner")
+        .withColumn("payload_bytes", F.col("full"))
+        .withColumn("refers_to_head", F.when(F.col("refers_to").isNotNull(), F.col("owner_head")))
+        .drop("owner", "full", "owner_head")
     )
