@@ -222,7 +222,9 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     places = "anchor long, stretch long, row long, at long, start long, end long"
     found = keyed.select("row", "text").mapInPandas(partial(_occurrences, length=length), places)
-    repeated = found.groupBy("anchor").agg(F.min("stretch").alias("low"), F.max("stretch").alias("high"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    sums = [F.min("stretch").alias("low"), F.max("stretch").alias("high"), F.count(F.lit(1)).alias("n")]
+    # Stored, so that the join below can split the rows of a frequent anchor.
+    repeated = materialize(found.groupBy("anchor").agg(*sums).where("n > 1"))
     places = materialize(found.join(repeated.select("anchor", (F.col("low") == F.col("high")).alias("whole")), "anchor"))
     first = F.min(F.struct("row", "at", "start", "end"))
     mixed = materialize(places.where("not whole").groupBy("anchor", "stretch").agg(first.alias("place"), F.count(F.lit(1)).alias("copies")))
