@@ -145,11 +145,11 @@ def clean_resolved(df: DataFrame, lookups: DataFrame, countries: DataFrame) -> D
 
 
 def purchase_history(history: DataFrame) -> DataFrame:
-    """History rows on the purchase basis with a purchase day and a ``Mon yyyy`` travel month."""
+    """History rows on the purchase basis with a known travel month; the purchase day may be missing."""
     return (
         history.where(F.col("basis") == "purchase")
         .withColumn("travel_month", parse_month_label("travel_month"))
-        .where(F.col("travel_month").isNotNull() & F.col("purchase_date").isNotNull())
+        .where(F.col("travel_month").isNotNull())
     )
 
 
@@ -172,7 +172,7 @@ def bookings_by_purchase_date(
     lands on 28 February) and counts up to the latest current purchase day.
     """
     cols = ["purchase_date", "country_of_sale", "orig_country", "dest_country", "travel_month", "pax"]
-    hist = purchase_history(history).select(*cols).withColumn("_hist", F.lit(True))
+    hist = purchase_history(history).where(F.col("purchase_date").isNotNull()).select(*cols).withColumn("_hist", F.lit(True))
     cur = curated_ticket_fact(deltas).select(*cols).withColumn("_hist", F.lit(False))
     rows = clean_resolved(cur.unionByName(hist), lookups, countries)
 
@@ -520,7 +520,7 @@ base_rows AS (
     SELECT h.purchase_date, h.country_of_sale, o.code AS orig_code, t.code AS dest_code, h.pax,
            {MONTH_LABEL_SQL.replace('travel_month', 'h.travel_month')} AS month, o.region AS ro, t.region AS rd
     FROM ticket_history h JOIN r o ON h.orig_country = o.key_text JOIN r t ON h.dest_country = t.key_text
-    WHERE h.basis = 'purchase' AND h.purchase_date IS NOT NULL
+    WHERE h.basis = 'purchase'
       AND h.country_of_sale IS NOT NULL AND h.country_of_sale NOT IN ('', '0')
       AND h.orig_country <> '0' AND h.dest_country <> '0' AND o.code IS NOT NULL AND t.code IS NOT NULL
 ),
@@ -577,7 +577,7 @@ SELECT CAST(unnest(generate_series(month, CAST(last_day(month) AS TIMESTAMP), IN
 FROM (
     SELECT {MONTH_LABEL_SQL} AS month, country_of_sale, orig_country, dest_country, AVG(pax) AS baseline
     FROM ticket_history
-    WHERE basis = 'purchase' AND purchase_date IS NOT NULL
+    WHERE basis = 'purchase'
       AND country_of_sale IS NOT NULL AND orig_country IS NOT NULL AND dest_country IS NOT NULL
     GROUP BY ALL
 )

@@ -1,17 +1,16 @@
 """Readers for raw landed feed files (headered CSV and tab-separated delta files).
 
 The jobs take Parquet tables; these readers turn raw feed drops into such
-DataFrames.  Columns are matched by header name, never by position: with
-``enforceSchema`` off, Spark checks every file's header against the schema
-and fails on a file whose columns are reordered, instead of silently
-swapping values.
+DataFrames.  Columns are matched by header name, never by position: folders are
+read by each file's own header, and :func:`read_table` fails on a file whose
+columns are reordered instead of silently swapping values.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,20 +42,19 @@ def read_deltas(
     """Read the delta files named ``<prefix>*`` in ``folder`` with their file name as ``source_file``.
 
     ``schema`` names the columns as the files' headers write them after
-    :func:`header_name` (spaces and ``_`` are equivalent).
+    :func:`header_name` (spaces and ``_`` are equivalent).  Each file is read by
+    its own header; a column that a file lacks is NULL, one outside ``schema`` is left out.
     """
-    on_disk = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
-    rows = (
-        spark.read.schema(on_disk)
-        .option("header", True)
-        .option("sep", sep)
-        .option("enforceSchema", True)
-        .option("nullValue", "")
-        .option("pathGlobFilter", f"{prefix}*")
-        .csv(folder)
+    rows = read_folder(spark, folder, glob=f"{prefix}*", sep=sep)
+    wanted = [(header_name(f.name), f.dataType) for f in schema.fields]
+    return rows.select(
+        *[(F.col(n).try_cast(kind) if n in rows.columns else F.lit(None).cast(kind)).alias(n) for n, kind in wanted], "source_file"
     )
-    named = rows.toDF(*[header_name(c) for c in rows.columns])
-    return named.withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+
+
+def plain_path(c) -> Column:
+    """A file path as written on disk, from the URL-encoded form Spark reports."""
+    return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
 
 
 def file_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
@@ -71,7 +69,7 @@ def file_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataF
         .text(folder)
         .select(
             F.col("value"),
-            F.col("_metadata.file_path").alias("file_path"),
+            plain_path(F.col("_metadata.file_path")).alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"),
         )
@@ -87,7 +85,7 @@ def read_folder(
     exclude=(),
     aliases: dict[str, str] | None = None,
     glob: str = "*.csv",
-    max_layouts: int = 1_000,
+    sep: str = ",",
 ) -> DataFrame:
     """Read every CSV file of ``folder`` by its own header and stack them by column name.
 
@@ -95,9 +93,8 @@ def read_folder(
     scans are unioned by name (columns a layout lacks are NULL).  ``aliases``
     renames header columns (``{"number_of_request": "number_of_requests"}``);
     files whose name is in ``exclude`` are skipped.  Headers are plain
-    comma-separated names (no quoted commas).  Values are read as text;
-    cast them once stacked.  A folder with more than ``max_layouts`` distinct
-    headers is refused.
+    names separated by ``sep`` (none within quotes).  Values are read as text;
+    cast them once stacked.
     """
     aliases = aliases or {}
     heads = file_headers(spark, folder, glob).withColumn(
@@ -105,20 +102,19 @@ def read_folder(
     )
     if exclude:
         heads = heads.where(~F.col("file_name").isin(*exclude))
-    layouts = heads.groupBy("header").agg(F.collect_list("file_path").alias("files")).limit(max_layouts + 1).collect()
-    if len(layouts) > max_layouts:
-        raise ValueError(f"more than {max_layouts} header layouts in {folder}")
+    layouts = heads.groupBy("header").agg(F.collect_list("file_path").alias("files"))
     frames = []
-    for layout in layouts:
-        names = [aliases.get(header_name(c), header_name(c)) for c in layout["header"].split(",")]
+    for layout in layouts.toLocalIterator():
+        names = [aliases.get(header_name(c), header_name(c)) for c in layout["header"].split(sep)]
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
         frame = (
             spark.read.schema(schema)
             .option("header", True)
+            .option("sep", sep)
             .option("enforceSchema", True)
             .option("nullValue", "")
             .csv(layout["files"])
-            .withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+            .withColumn("source_file", F.element_at(F.split(plain_path(F.input_file_name()), "/"), -1))
         )
         frames.append(frame)
     if not frames:

@@ -24,10 +24,11 @@ from flightpulse.sources.tables import Files
 
 def ledger(spark: SparkSession, target: str) -> DataFrame | None:
     """``source_file, batch`` of every committed file, or None before the first run."""
-    path = f"{target}/ledger"
-    if not Files(spark).exists(path):
-        return None
-    return spark.read.parquet(path)
+    files = Files(spark)
+    folder = f"{target}/ledger"
+    # One folder per batch: it counts once Spark's commit marker is there, so a stopped write records nothing.
+    done = [f"{folder}/{name}" for name in files.children(folder) if files.exists(f"{folder}/{name}/_SUCCESS")]
+    return spark.read.parquet(*done) if done else None
 
 
 def ingest_files(
@@ -56,7 +57,7 @@ def ingest_files(
         .parquet(f"{target}/fact/batch={batch}")
     )
     reject(new_rows).write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch}")
-    files.withColumn("batch", F.lit(batch)).write.mode("append").parquet(f"{target}/ledger")
+    files.withColumn("batch", F.lit(batch)).write.parquet(f"{target}/ledger/{batch}")
     return batch
 
 

@@ -55,3 +55,19 @@ def test_folder_files_are_read_by_their_own_headers(spark):
         ("searches_202001_01.csv", "NA", "LHR", "3"),
         ("searches_202001_02.csv", "FR", "CDG", "7"),
     ]
+
+
+def test_deltas_with_reordered_headers_and_spaces_in_names(spark, tmp_path):
+    """Made-up delta files: each is read by its own header, whatever its name holds."""
+    from pyspark.sql import types as T
+
+    from flightpulse.sources.files import read_deltas
+
+    (tmp_path / "Tickets_purchased_20200101.tsv").write_text("Orig Country\tDest Country\tPax\nFrance\tSpain\t1\n")
+    (tmp_path / "Tickets_purchased 2020+02.tsv").write_text("Pax\tDest_Country\tOrig_Country\n2\tItaly\tMalta\n")
+    schema = T.StructType().add("Orig_Country", "string").add("Dest_Country", "string").add("Pax", "long")
+    got = sorted(tuple(r) for r in read_deltas(spark, str(tmp_path), schema).collect())
+    assert got == [
+        ("France", "Spain", 1, "Tickets_purchased_20200101.tsv"),
+        ("Malta", "Italy", 2, "Tickets_purchased 2020+02.tsv"),
+    ]

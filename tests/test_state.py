@@ -53,3 +53,26 @@ def test_merge_by_key_updates_inserts_and_deletes(spark):
     )
     assert sorted(tuple(r) for r in scoped.collect()) == [(1, day, 11), (4, day, 41)]
     assert sorted(tuple(r) for r in read_current(spark, table).collect()) == [(1, day, 11), (4, day, 41)]
+
+
+def test_a_stopped_ledger_write_records_nothing(spark, smoke_dir):
+    deltas = spark.read.parquet(f"{smoke_dir}/ticket_deltas.parquet")
+    target = tempfile.mkdtemp(prefix="ingest-")
+    deltas.select("source_file").distinct().withColumn("batch", F.lit("stopped")).write.parquet(f"{target}/ledger/stopped")
+    os.remove(f"{target}/ledger/stopped/_SUCCESS")
+    got, expected = _ingest(spark, deltas, target), B.curated_ticket_fact(deltas)
+    assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
+
+
+def test_merge_replaces_rows_with_null_keys(spark):
+    table = tempfile.mkdtemp(prefix="store-")
+    merge_by_key(spark, spark.createDataFrame([(None, 1), (2, 2)], "k long, v long"), table, ["k"], scope=F.lit(False))
+    out = merge_by_key(spark, spark.createDataFrame([(None, 3)], "k long, v long"), table, ["k"], scope=F.lit(False))
+    assert sorted((r["k"] or 0, r["v"]) for r in out.collect()) == [(0, 3), (2, 2)]
+
+
+def test_baseline_keeps_history_without_a_purchase_day(spark):
+    rows = [("purchase", None, None, "Mar 2019", "ES", "Spain", "Italy", 10), ("purchase", "2019-01-02", None, "Mar 2019", "ES", "Spain", "Italy", 20)]
+    history = spark.createDataFrame(rows, "basis string, purchase_date string, travel_date string, travel_month string, country_of_sale string, orig_country string, dest_country string, pax long")
+    got = B.monthly_baseline_expansion(history.withColumn("purchase_date", F.to_date("purchase_date"))).collect()
+    assert len(got) == 31 and {r["baseline"] for r in got} == {15.0}
