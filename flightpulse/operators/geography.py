@@ -15,8 +15,6 @@ from flightpulse.functions.columns import travel_type
 
 # Largest estimated size (bytes) of a side we hint to broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-# Largest codebook (entries) inlined into a plan as a literal map.
-CODEBOOK_LIMIT = 10_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -149,25 +147,7 @@ def resolve_locations(df: DataFrame, locations: DataFrame, ends: dict[str, str])
     return out
 
 
-def codebook_entries(lookups: DataFrame, list_name: str) -> list:
-    """Entries of one codebook list in entry order, as Rows of
-    ``(entry_no, key_text, key_value, code, label)``.
-
-    Codebooks are fixed lookup lists (tens of entries); the size is
-    checked before anything reaches the driver.
-    """
-    rows = lookups.where(F.col("list_name") == list_name).dropDuplicates()
-    head = rows.limit(CODEBOOK_LIMIT + 1).collect()
-    if len(head) > CODEBOOK_LIMIT:
-        raise ValueError(f"codebook {list_name} has more than {CODEBOOK_LIMIT} entries")
-    return sorted(head, key=lambda r: r["entry_no"])
-
-
-def literal_map(pairs) -> Column:
-    """A map column from ``(key, value)`` pairs; a later pair wins for a repeated key."""
-    last = {}
-    for k, v in pairs:
-        last[k] = v
-    if not last:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*[x for k, v in last.items() for x in (F.lit(k), F.lit(v))])
+def latest_map(rows: DataFrame, key: str, value: str, order: str) -> Column:
+    """``key -> value`` of a lookup list as one map, read by a one-row subquery; the latest entry wins for a repeated key."""
+    last = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max_by(value, order).alias("value"))
+    return last.agg(F.map_from_entries(F.collect_list(F.struct("key", "value")))).scalar()

@@ -205,17 +205,15 @@ def capacity_densify(capacity: DataFrame) -> DataFrame:
 
     The output is the product of observed days and observed routes by
     definition.  Days are bounded by the calendar (a few hundred per year),
-    so the day list is checked and inlined into each route row, and the
-    observed sums join back on the full key.
+    so a subquery hands each route the whole day list, and the observed sums
+    join back on the full key.
     """
     rows = capacity.where(
         (F.col("feed") == "schedule") & F.col("dep_country_code").isNotNull() & F.col("arr_country_code").isNotNull()
     )
-    days = [r[0] for r in rows.select("service_date").distinct().limit(100_001).collect()]
-    if len(days) > 100_000:
-        raise ValueError("too many distinct service days to densify")
+    days = rows.agg(F.collect_set("service_date")).scalar()
     routes = rows.select("dep_country_code", "arr_country_code").distinct()
-    grid = routes.select(F.explode(F.array(*[F.lit(d) for d in sorted(days)]).cast("array<date>")).alias("date"), "*")
+    grid = routes.select(F.explode(days).alias("date"), "*")
     zero = F.lit(0).cast("long")
     sums = rows.groupBy(F.col("service_date").alias("date"), "dep_country_code", "arr_country_code").agg(
         F.sum("frequency").alias("frequency"), F.sum("seats_total").alias("seats")
@@ -236,21 +234,18 @@ def monthly_schedule_daily_routes(capacity: DataFrame) -> DataFrame:
     Schedule rows sum per route and month; every observed route gets every
     observed month (0 where it had no schedule rows), and each month's
     values are given to every day of that month.  Months are bounded by the
-    calendar, so the month list is checked and inlined like the day list of
-    :func:`capacity_densify`.
+    calendar, so they reach the routes like the days of :func:`capacity_densify`.
     """
     rows = capacity.where(
         (F.col("feed") == "schedule") & F.col("dep_country_code").isNotNull() & F.col("arr_country_code").isNotNull()
     ).withColumn("month", month_start("service_date"))
-    months = [r[0] for r in rows.select("month").distinct().limit(10_001).collect()]
-    if len(months) > 10_000:
-        raise ValueError("too many distinct months to densify")
+    months = rows.agg(F.collect_set("month")).scalar()
     routes = rows.select("dep_country_code", "arr_country_code").distinct()
     zero = F.lit(0).cast("long")
     sums = rows.groupBy("month", "dep_country_code", "arr_country_code").agg(
         F.coalesce(F.sum("frequency"), zero).alias("flights"), F.coalesce(F.sum("seats_total"), zero).alias("seats")
     )
-    grid = routes.select(F.explode(F.array(*[F.lit(m) for m in sorted(months)]).cast("array<date>")).alias("month"), "*")
+    grid = routes.select(F.explode(months).alias("month"), "*")
     monthly = grid.join(sums, ["month", "dep_country_code", "arr_country_code"], "left")
     return monthly.select(
         F.explode(F.sequence("month", F.last_day("month"))).alias("date"),

@@ -70,15 +70,12 @@ def export_interest_by_grain(interest: DataFrame, target_dir: str) -> DataFrame:
     """Write each topic's series as a headered CSV folder ``<target_dir>/<output name>``.
 
     Returns one row per topic with its output name and the number of rows
-    written.  Topics are a short fixed list, so the writes loop over the plan
-    rows; each write is its own distributed job over that topic's rows.
+    written.  The writes loop over the plan's rows, fetched a partition at a
+    time; each write is its own distributed job over that topic's rows.
     """
     plan = interest_export_plan(interest)
-    entries = plan.limit(10_001).collect()
-    if len(entries) > 10_000:
-        raise ValueError("too many topics to export one folder each")
     rows = topic_series(interest)
-    for e in entries:
+    for e in plan.toLocalIterator():
         (
             rows.where(F.col("topic") == e["topic"])
             .select(F.col("interest_date").alias("date"), "geo_code", "interest")

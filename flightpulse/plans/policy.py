@@ -3,18 +3,18 @@
 The policy tracker holds ordinal levels (internal movement, international
 travel) and an index per country, region and day.  National rows (NULL
 region) make the country series.  Level labels come from the ``policy_label``
-codebook, inlined as a literal map because it is a short fixed list.
+codebook, joined on the level.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import yyyymmdd_to_date
-from flightpulse.operators.geography import codebook_entries, literal_map, small
+from flightpulse.operators.geography import small
 from flightpulse.operators.timeseries import forward_fill, level_transitions
 
 LEVELS = ("c7_internal_movement", "c8_international_travel")
@@ -26,30 +26,22 @@ def national(policy: DataFrame) -> DataFrame:
     return policy.where(F.col("region_name").isNull())
 
 
-def level_label(lookups: DataFrame, column: str) -> Column:
-    """Label of ``column``'s level from the policy codebook; the latest entry wins for a repeat."""
-    entries = [e for e in codebook_entries(lookups, "policy_label") if e["key_text"] == column]
-    m = literal_map((float(e["key_value"]), e["label"]) for e in entries if e["key_value"] is not None)
-    return F.try_element_at(m, F.col(column).cast("double"))
-
-
-def label_columns(lookups: DataFrame, columns) -> dict[str, Column]:
-    """``<column>_label`` for every codebook column among ``columns``."""
-    entries = codebook_entries(lookups, "policy_label")
-    named = [c for c in dict.fromkeys(e["key_text"] for e in entries) if c in columns]
-    out = {}
-    for c in named:
-        m = literal_map(
-            (float(e["key_value"]), e["label"]) for e in entries if e["key_text"] == c and e["key_value"] is not None
-        )
-        out[f"{c}_label"] = F.try_element_at(m, F.col(c).cast("double"))
-    return out
+def with_level_label(df: DataFrame, lookups: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``name``, the policy codebook's label of ``column``'s level; the latest entry wins for a repeat."""
+    entries = lookups.where((F.col("list_name") == "policy_label") & (F.col("key_text") == column))
+    labels = entries.where(F.col("key_value").isNotNull()).groupBy(F.col("key_value").alias("_level"))
+    latest = labels.agg(F.max_by("label", "entry_no").alias(name))
+    return df.join(small(latest), F.col(column).cast("double") == F.col("_level"), "left").drop("_level")
 
 
 def policy_codebook_labels(policy: DataFrame, lookups: DataFrame) -> DataFrame:
     """Every tracker row with a label column for each policy level column the codebook names."""
-    labels = label_columns(lookups, policy.columns)
-    return policy.select("country_code", "region_name", "date_code", *LEVELS, *[v.alias(k) for k, v in labels.items()])
+    entries = lookups.where((F.col("list_name") == "policy_label") & F.col("key_text").isin(policy.columns))
+    named = [r["key_text"] for r in entries.groupBy("key_text").agg(F.min("entry_no").alias("first")).orderBy("first").collect()]
+    out = policy
+    for column in named:
+        out = with_level_label(out, lookups, column, f"{column}_label")
+    return out.select("country_code", "region_name", "date_code", *LEVELS, *[f"{c}_label" for c in named])
 
 
 def policy_series(policy: DataFrame, countries: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -61,14 +53,15 @@ def policy_series(policy: DataFrame, countries: DataFrame, lookups: DataFrame) -
     codes = countries.select(F.col("code_3").alias("_c3"), F.col("code_2").alias("country_code_2"))
     rows = national(policy)
     joined = rows.join(small(codes), rows.country_code == codes._c3, "left")
+    for column, name in LABEL_COLUMNS.items():
+        joined = with_level_label(joined, lookups, column, name)
     return joined.select(
         "country_name",
         F.col("_c3").alias("country_code3"),
         "country_code_2",
         yyyymmdd_to_date("date_code").alias("date"),
         *POLICY_VALUES,
-        level_label(lookups, "c7_internal_movement").alias("c7_label"),
-        level_label(lookups, "c8_international_travel").alias("c8_label"),
+        *LABEL_COLUMNS.values(),
     )
 
 

@@ -14,20 +14,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import clean_bulletin_html, html_text, restriction_level_code, restriction_level_label
-from flightpulse.operators.geography import alias_map, codebook_entries, small, with_travel_type
+from flightpulse.operators.geography import alias_map, latest_map, small, with_travel_type
 from flightpulse.sources import payloads as P
 
 DEFAULT_AS_OF = P.DEFAULT_AS_OF
 
 
-def rule_labels(lookups: DataFrame) -> list:
-    """Border rule codebook entries ``(number, label)`` in entry order."""
-    return [(e["key_text"], e["label"]) for e in codebook_entries(lookups, "border_rule")]
+def border_rules(lookups: DataFrame) -> DataFrame:
+    """Border rule codebook: ``key_text`` (the rule's number) and ``label``."""
+    return lookups.where(F.col("list_name") == "border_rule")
 
 
 def border_matrix_decode(payloads: DataFrame, lookups: DataFrame) -> DataFrame:
     """Every border matrix payload as one row per snapshot, origin and destination."""
-    decoded = P.border_matrix_decode(payloads, dict(rule_labels(lookups)))
+    decoded = P.border_matrix_decode(payloads, latest_map(border_rules(lookups), "key_text", "label", "entry_no"))
     return decoded.select(
         "payload_id", "snapshot_date", "origin_iso3", "destination_iso3", "border", "restrictions", "rule_count"
     )
@@ -35,7 +35,7 @@ def border_matrix_decode(payloads: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def _decoded_pairs(payloads: DataFrame, lookups: DataFrame) -> DataFrame:
     """Decoded matrix cells, one per snapshot day and pair: the higher payload wins a shared day."""
-    decoded = P.border_matrix_decode(payloads, dict(rule_labels(lookups)))
+    decoded = P.border_matrix_decode(payloads, latest_map(border_rules(lookups), "key_text", "label", "entry_no"))
     w = Window.partitionBy("snapshot_date", "origin_iso3", "destination_iso3").orderBy(F.col("payload_id").desc())
     return decoded.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
@@ -73,13 +73,13 @@ def border_matrix_changes(
     joined = current.join(
         previous, (current.origin_iso3 == previous._o) & (current.destination_iso3 == previous._d), "left"
     )
-    order = [label for _, label in rule_labels(lookups)]
-    ordered = F.array(*[F.lit(x) for x in dict.fromkeys(order)]).cast("array<string>")
-    flags = F.filter(ordered, lambda label: F.array_contains(F.col("rule_labels"), label))
+    first = border_rules(lookups).where(F.col("label").isNotNull()).groupBy("label").agg(F.min("entry_no").alias("entry_no"))
+    ordered = first.agg(F.array_sort(F.collect_list(F.struct("entry_no", "label")))["label"]).scalar()
+    flags = F.filter("ordered", lambda label: F.array_contains(F.col("rule_labels"), label))
     codes = countries.select(F.col("code_3").alias("_c3"), F.col("code_2").alias("_c2"))
     with_o = joined.join(small(codes), joined.origin_iso3 == codes._c3, "left").withColumnRenamed("_c2", "origin_code").drop("_c3")
     with_d = with_o.join(small(codes), with_o.destination_iso3 == codes._c3, "left").withColumnRenamed("_c2", "destination_code").drop("_c3")
-    typed = with_travel_type(with_d.withColumn("rule_flags", flags), countries, "origin_code", "destination_code")
+    typed = with_travel_type(with_d.withColumn("ordered", ordered).withColumn("rule_flags", flags), countries, "origin_code", "destination_code")
     return typed.select(
         "snapshot_date",
         "origin_iso3",

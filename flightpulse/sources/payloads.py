@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightpulse.functions.shipping import ship_by_value
+from flightpulse.operators.geography import latest_map
 
 # Days a snapshot stays current: the newest snapshot within this many days up to the as-of day.
 LOOKBACK_DAYS = 60
@@ -36,14 +37,17 @@ def snapshot_as_of(payloads: DataFrame, as_of: dt.date = DEFAULT_AS_OF, lookback
     """
     lo = as_of - dt.timedelta(days=lookback - 1)
     window = payloads.where(F.col("snapshot_date").between(F.lit(lo), F.lit(as_of)))
-    newest = window.groupBy("source").agg(F.max("snapshot_date").alias("_newest"))
-    return window.join(newest, "source").where(F.col("snapshot_date") == F.col("_newest")).drop("_newest")
+    return newest_snapshot(window)
 
 
 def newest_snapshot(payloads: DataFrame) -> DataFrame:
-    """Per source, the rows of its newest snapshot day."""
-    newest = payloads.groupBy("source").agg(F.max("snapshot_date").alias("_newest"))
-    return payloads.join(newest, "source").where(F.col("snapshot_date") == F.col("_newest")).drop("_newest")
+    """Per source, the rows of its newest snapshot day.
+
+    A subquery reads the newest day of every source from two narrow columns,
+    so payload texts are filtered where they are read and never shuffled.
+    """
+    days = latest_map(payloads, "source", "snapshot_date", "snapshot_date")
+    return payloads.where(F.col("snapshot_date") == F.try_element_at(days, F.col("source")))
 
 
 # ---------------------------------------------------------------- SDMX-JSON
@@ -117,37 +121,34 @@ def sdmx_decode(payloads: DataFrame, prefix: str = "sdmx_") -> DataFrame:
     parsed = payloads.where(F.col("source").startswith(prefix)).select(
         "payload_id", "source", "snapshot_date", F.from_json("payload", SDMX_SCHEMA).alias("doc")
     )
-    series = parsed.select(
-        "payload_id",
-        "source",
-        "snapshot_date",
-        F.col("doc.structure.dimensions.series").alias("dims"),
-        F.get(F.col("doc.structure.dimensions.observation"), 0)["values"].alias("times"),
-        F.explode(F.get(F.col("doc.dataSets"), 0)["series"]).alias("key", "s"),
-    )
-    labelled = series.select(
-        "payload_id",
-        "source",
-        "snapshot_date",
-        "times",
-        _value_names(F.col("dims"), F.col("key")).alias("names"),
-        F.col("s.observations").alias("obs"),
+    dims = F.col("doc.structure.dimensions.series")
+    times = F.get(F.col("doc.structure.dimensions.observation"), 0)["values"]
+    # Names and times are looked up inside the document, so no row carries a copy of its lists.
+    named = F.transform(
+        F.map_entries(F.get(F.col("doc.dataSets"), 0)["series"]),
+        lambda entry: F.struct(
+            _value_names(dims, entry["key"]).alias("names"),
+            F.transform(
+                F.map_entries(entry["value"]["observations"]),
+                lambda o: F.struct(F.get(times, o["key"].cast("int"))["name"].alias("time"), F.get(o["value"], 0).alias("value")),
+            ).alias("observations"),
+        ),
     )
-    observations = labelled.select(
+    series = parsed.select("payload_id", "source", "snapshot_date", F.explode(named).alias("s"))
+    observations = series.select(
         "payload_id",
         "source",
         "snapshot_date",
-        "times",
-        *[F.try_element_at("names", F.lit(v)).alias(k) for k, v in SDMX_SERIES_FIELDS.items()],
-        F.explode("obs").alias("t", "v"),
+        *[F.try_element_at("s.names", F.lit(v)).alias(k) for k, v in SDMX_SERIES_FIELDS.items()],
+        F.explode("s.observations").alias("o"),
     )
     return observations.select(
         "payload_id",
         "source",
         "snapshot_date",
         *SDMX_SERIES_FIELDS,
-        F.try_to_date(F.get("times", F.col("t").cast("int"))["name"], "MMM-yyyy").alias("month"),
-        F.get("v", 0).alias("value"),
+        F.try_to_date("o.time", "MMM-yyyy").alias("month"),
+        F.col("o.value").alias("value"),
     )
 
 
@@ -158,13 +159,14 @@ BORDER_STATUS = {"0": "Open", "1": "Restricted", "2": "Closed", "3": "Open"}
 MATRIX_PREFIX = "var RestrictionMatrix ="
 
 
-def border_matrix_decode(payloads: DataFrame, rule_labels: dict[str, str]) -> DataFrame:
+def border_matrix_decode(payloads: DataFrame, labels: Column) -> DataFrame:
     """One row per snapshot, origin and destination of every border matrix payload.
 
     ``ARRIVAL_ISO3`` lists the origins; every other key is a destination whose
     array aligns with it by position (a shorter array covers its first
     origins).  A cell ``b-r1,r2`` gives the border status and the rule
     numbers (``0`` means none), whose labels join with a blank line.
+    ``labels`` maps a rule's number to its label.
     """
     body = F.replace(F.replace(F.col("payload"), F.lit(MATRIX_PREFIX), F.lit("")), F.lit(";"), F.lit(""))
     parsed = of_source(payloads, "border_matrix").select(
@@ -176,26 +178,22 @@ def border_matrix_decode(payloads: DataFrame, rule_labels: dict[str, str]) -> Da
         F.col("m")["ARRIVAL_ISO3"].alias("origins"),
         F.explode(F.map_filter("m", lambda k, v: k != F.lit("ARRIVAL_ISO3"))).alias("destination_iso3", "cells"),
     )
-    cells = dests.select(
-        "payload_id",
-        "snapshot_date",
-        "destination_iso3",
-        F.posexplode("cells").alias("i", "cell"),
-        "origins",
-    ).where(F.col("i") < F.size("origins"))
-    status = F.create_map(*[x for k, v in BORDER_STATUS.items() for x in (F.lit(k), F.lit(v))])
-    labels = F.create_map(*[x for k, v in rule_labels.items() for x in (F.lit(k), F.lit(v))]) if rule_labels else (
-        F.create_map().cast("map<string,string>")
+    # Each cell meets its origin inside the arrays, so no row carries a copy of the origins.
+    placed = F.transform(
+        F.slice("cells", 1, F.size("origins")),
+        lambda cell, i: F.struct(F.get("origins", i).alias("origin_iso3"), cell.alias("cell")),
     )
+    cells = dests.select("payload_id", "snapshot_date", "destination_iso3", F.inline(placed)).withColumn("labels", labels)
+    status = F.create_map(*[x for k, v in BORDER_STATUS.items() for x in (F.lit(k), F.lit(v))])
     split_at = F.instr("cell", "-")
     border_code = F.when(split_at > 0, F.substring("cell", 1, split_at - 1)).otherwise(F.col("cell"))
     rules_text = F.when(split_at > 0, F.expr("substring(cell, instr(cell, '-') + 1)"))
     numbers = F.filter(F.split(rules_text, ","), lambda r: (F.trim(r) != F.lit("0")) & (F.trim(r) != F.lit("")))
-    rule_names = F.filter(F.transform(numbers, lambda r: F.try_element_at(labels, F.trim(r))), lambda x: x.isNotNull())
+    rule_names = F.filter(F.transform(numbers, lambda r: F.try_element_at("labels", F.trim(r))), lambda x: x.isNotNull())
     out = cells.select(
         "payload_id",
         "snapshot_date",
-        F.get("origins", F.col("i")).alias("origin_iso3"),
+        "origin_iso3",
         "destination_iso3",
         F.try_element_at(status, F.trim(border_code)).alias("border"),
         rule_names.alias("rule_labels"),

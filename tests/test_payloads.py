@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from flightpulse.sources import payloads as P
 
 SCHEMA = "payload_id long, source string, snapshot_date date, payload string"
@@ -57,7 +59,7 @@ def test_border_matrix_cells(spark):
         "BBB": ["3-0", "1-3,1"],
     }
     payload = "var RestrictionMatrix = " + json.dumps(body) + ";"
-    labels = {"1": "Quarantine", "2": "Test", "3": "Visa"}
+    labels = F.create_map(*[F.lit(x) for x in ("1", "Quarantine", "2", "Test", "3", "Visa")])
     out = P.border_matrix_decode(_frame(spark, [(9, "border_matrix", DAY, payload)]), labels).collect()
     got = sorted((r["origin_iso3"], r["destination_iso3"], r["border"], r["restrictions"], r["rule_count"]) for r in out)
     assert got == [
