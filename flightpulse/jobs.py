@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightpulse.plans import bookings as B
@@ -370,11 +370,9 @@ def restriction_pages(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- country panel
 
 
-def country_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Seven-way daily country panel."""
-    t = Landing(spark, root)
-    return N.country_panel(
-        bookings_by_purchase_date(spark, root),
+def _country_panel(spark: SparkSession, root: str, purchases: DataFrame) -> DataFrame:
+    return N.country_measures(
+        purchases,
         bookings_by_travel_date(spark, root),
         search_demand(spark, root),
         case_rates(spark, root),
@@ -384,22 +382,47 @@ def country_panel(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _compared_countries(spark: SparkSession, root: str, measures: list[str]) -> DataFrame:
+    # Purchases are read several times (anchor day, last purchase day, panel): write them once.
+    purchases = materialize(bookings_by_purchase_date(spark, root))
+    return N.country_scorecard(
+        _country_panel(spark, root, purchases),
+        Landing(spark, root).countries,
+        border_closures_by_destination(spark, root),
+        N.anchor(purchases, search_interest_panel(spark, root)),
+        measures,
+    )
+
+
+def country_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-way daily country panel."""
+    return _country_panel(spark, root, bookings_by_purchase_date(spark, root)).select(*N.PANEL_COLUMNS)
+
+
+def country_panel_by_travel_type(spark: SparkSession, root: str) -> DataFrame:
+    """The daily country panel with every interest topic, and all flows split by travel type."""
+    return _country_panel(spark, root, bookings_by_purchase_date(spark, root))
+
+
 def anchor_date(spark: SparkSession, root: str) -> DataFrame:
-    """The latest panel day with coronavirus interest and purchases present."""
-    return N.anchor_date(country_panel(spark, root))
+    """The latest day on which a country has coronavirus interest and purchases."""
+    return N.anchor_date(bookings_by_purchase_date(spark, root), search_interest_panel(spark, root))
 
 
 def weekly_new_cases(spark: SparkSession, root: str) -> DataFrame:
     """Mean new cases in the last week to the anchor day, indexed on the week before."""
-    return N.weekly_new_cases(case_rates(spark, root), N.anchor(country_panel(spark, root)))
+    anchor_day = N.anchor(bookings_by_purchase_date(spark, root), search_interest_panel(spark, root))
+    return N.weekly_new_cases(case_rates(spark, root), anchor_day)
 
 
 def country_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per country, last-week indices against the pre-crisis and previous weeks."""
-    panel = materialize(country_panel(spark, root))
-    return N.country_scorecard(
-        panel, Landing(spark, root).countries, border_closures_by_destination(spark, root), N.anchor(panel)
-    )
+    return _compared_countries(spark, root, N.SCORECARD_MEASURES)
+
+
+def country_scorecard_by_travel_type(spark: SparkSession, root: str) -> DataFrame:
+    """The country scorecard with an index for every measure of the panel but case counts."""
+    return _compared_countries(spark, root, N.INDEXED_MEASURES)
 
 
 def change_points(spark: SparkSession, root: str) -> DataFrame:
@@ -421,9 +444,8 @@ def market_keys(spark: SparkSession, root: str) -> DataFrame:
     return M.market_keys(t.flight_capacity, t.countries)
 
 
-def market_series(spark: SparkSession, root: str) -> DataFrame:
-    """Demand, trips and capacity rolled up to markets per day."""
-    return M.market_series(
+def _market_totals(spark: SparkSession, root: str) -> DataFrame:
+    return M.market_totals(
         route_demand(spark, root),
         bookings_by_travel_date(spark, root),
         route_capacity(spark, root),
@@ -431,33 +453,47 @@ def market_series(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def market_panel_full(spark: SparkSession, root: str) -> DataFrame:
-    """The market panel with every country attribute at both ends (feeds the scorecards)."""
-    attributes = M.country_day_attributes(
+def _market_attributes(spark: SparkSession, root: str) -> DataFrame:
+    return M.country_day_attributes(
         case_rates(spark, root), search_interest_panel(spark, root), M.filled_policy(policy_series(spark, root))
     )
-    # The series is read twice (its demand span, then its rows): write it once.
-    return M.market_panel_full(materialize(market_series(spark, root)), attributes)
+
+
+def _compared_market_days(spark: SparkSession, root: str) -> tuple[DataFrame, Column]:
+    """The market days the scorecards compare, and their anchor day."""
+    # The totals are read several times (demand span, anchor day, then the compared rows): write them once.
+    days = M.panel_days(materialize(_market_totals(spark, root)))
+    anchor_day = M.market_anchor(days, search_interest_panel(spark, root))
+    return M.compared_days(days, anchor_day), anchor_day
+
+
+def market_series(spark: SparkSession, root: str) -> DataFrame:
+    """Demand, trips and capacity rolled up to markets per day."""
+    return M.market_series(_market_totals(spark, root))
 
 
 def market_panel(spark: SparkSession, root: str) -> DataFrame:
     """Daily market panel with cases, interest and policy at both ends."""
-    return M.market_panel(market_panel_full(spark, root))
+    # The series is read twice (its demand span, then its rows): write it once.
+    days = M.panel_days(materialize(market_series(spark, root)))
+    return M.market_panel(M.with_both_ends(days, _market_attributes(spark, root)))
 
 
 def market_demand_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per market, last week's demand and capacity against two baselines."""
-    return M.market_demand_scorecard(materialize(market_panel(spark, root)))
+    return M.market_demand_scorecard(*_compared_market_days(spark, root))
 
 
 def market_policy_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per market, policy on the anchor day against two baseline days."""
-    return M.market_policy_scorecard(materialize(market_panel(spark, root)))
+    days, anchor_day = _compared_market_days(spark, root)
+    return M.market_policy_scorecard(M.with_both_ends(days, _market_attributes(spark, root)), anchor_day)
 
 
 def market_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per market, 25 measures and the policy fields against two baselines."""
-    return M.market_scorecard(materialize(market_panel_full(spark, root)))
+    days, anchor_day = _compared_market_days(spark, root)
+    return M.market_scorecard(materialize(M.with_both_ends(days, _market_attributes(spark, root))), anchor_day)
 
 
 def market_border_status(spark: SparkSession, root: str) -> DataFrame:

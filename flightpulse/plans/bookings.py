@@ -166,14 +166,14 @@ def bookings_by_purchase_date(
 ) -> DataFrame:
     """Passengers and prior-year passengers per purchase day, POS, route and travel month.
 
-    Current rows are the curated delta fact plus purchase-basis history.  The
+    Current rows are the curated delta rows plus purchase-basis history.  The
     prior year comes from the history of ``baseline_year`` followed by current
     rows after it; each prior row moves one calendar year forward (29 February
     lands on 28 February) and counts up to the latest current purchase day.
     """
     cols = ["purchase_date", "country_of_sale", "orig_country", "dest_country", "travel_month", "pax"]
     hist = purchase_history(history).where(F.col("purchase_date").isNotNull()).select(*cols).withColumn("_hist", F.lit(True))
-    cur = curated_ticket_fact(deltas).select(*cols).withColumn("_hist", F.lit(False))
+    cur = curated_ticket_rows(deltas).select(*cols).withColumn("_hist", F.lit(False))
     rows = clean_resolved(cur.unionByName(hist), lookups, countries)
 
     is_baseline = F.col("_hist") & (F.year("purchase_date") == baseline_year)

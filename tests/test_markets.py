@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from flightpulse.plans import markets as M
 
 COUNTRIES = "code_2 string, code_3 string, country string, continent_code string, continent string, region string, population_2020 long"
@@ -24,3 +26,30 @@ def test_market_key_and_name_follow_code_order(spark):
     )
     out = {(r["dep_country_code"], r["market"], r["market_name"]) for r in M.market_keys(capacity, countries).collect()}
     assert out == {("DE", "CH-DE", "Switzerland-Germany"), ("CH", "CH-DE", "Switzerland-Germany")}
+
+
+def test_scorecard_compares_25_measures_with_their_prior_years(spark):
+    # Made-up flights between two countries on the anchor day and on one pre-crisis day.
+    day, before = dt.date(2021, 1, 20), dt.date(2020, 1, 15)
+    countries = spark.createDataFrame([("AA", "AAA", "Aland", "EU", "Europe", "North", 1), ("BB", "BBB", "Beland", "EU", "Europe", "North", 1)], COUNTRIES)
+    demand = spark.createDataFrame([("AA", "BB", day, 30, 60, 90)], "orig_code string, dest_code string, date date, pax long, pax_prev_year long, requests long")
+    trips = spark.createDataFrame([("BB", "AA", day, 7, 3.5)], "orig_code string, dest_code string, travel_date date, pax long, pax_prev_year double")
+    routes = spark.createDataFrame(
+        [("AA", "BB", day, 8, 1, 10, 0), ("BB", "AA", day, 2, 1, 6, 1), ("AA", "BB", before, 5, 0, 4, 0), (None, "BB", day, 99, 99, 99, 99)],
+        "orig_code string, dest_code string, date date, flights long, cancellations long, flights_prev_year long, cancellations_prev_year long",
+    )
+    none = "cast(null as double)"
+    attributes = spark.createDataFrame([("AA", day, 2.5)], "country_code string, date date, new_cases_per_100k double").selectExpr(
+        "*", *[f"{none} as {c}" for c in M.COUNTRY_ATTRIBUTES if c != "new_cases_per_100k"]
+    )
+    days = M.market_totals(demand, trips, routes, countries)
+    anchor_day = F.lit(day)
+    out = M.market_scorecard(M.with_both_ends(M.compared_days(days, anchor_day), attributes), anchor_day)
+    row = out.where(F.col("indexed_on") == M.PRE_CRISIS_LABEL).first()
+
+    assert len(M.SCORECARD_MEASURES) == len(set(M.SCORECARD_MEASURES)) == 25
+    assert [row[f"flights{s}"] for s in ("", "_prev", "_delta", "_pct")] == [10, 5, 5, 100]
+    assert [row[f"flights_prev_year{s}"] for s in ("", "_prev", "_delta", "_pct")] == [16, 4, 12, 300]
+    assert [row[f"cancellations{s}"] for s in ("", "_prev", "_delta", "_pct")] == [2, 0, 2, None]
+    assert (row["pax"], row["pax_prev_year"], row["requests"], row["trips"], row["trips_prev_year"]) == (30, 60, 90, 7, 3.5)
+    assert (row["new_cases_per_100k_1"], row["new_cases_per_100k_2"]) == (2.5, 0)
