@@ -9,10 +9,11 @@ pair of similarity 0.8 shares no band about three times in a million.
 Documents with equal shingle sets are one class and are represented by one of
 them, so copies are never compared with each other.  Among the classes that
 agree on a band, one is compared with all others, which connects most of them.
-Where classes that agree on a band are still unconnected, they are compared with
-four more centres.  Small groups are thus compared in nearly all pairs
-that could join components.  In larger groups the centres of up to 32 bands stand in
-for all pairs, whose number would grow with the square of the group.
+Where classes that agree on a band are still unconnected, a prefix filter finds
+every pair of them that can be similar: two sets with that much in common share
+one of their rarest shingles.  So pages on one template, each a little too
+different to be linked, are not all compared with each other, and similar
+ones among them are found.
 
 Defined cases: null and blank texts have no shingles and are linked with
 nothing, not even with each other; a text with fewer words than a shingle is one shingle;
@@ -27,15 +28,13 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightpulse.llm.components import components
 from flightpulse.sources.tables import materialize
 
 BANDS, VALUES = 32, 5
-# Classes of each band that unconnected ones are compared with, after the first centre.
-CENTRES = 4
 FACTORS = np.random.default_rng(11).integers(1, 2**63, BANDS * VALUES // 2, dtype=np.uint64) | np.uint64(1)
 
 
@@ -106,6 +105,39 @@ def similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     return both.sortWithinPartitions("b").mapInPandas(partial(_compared, words=words, percent=percent), "a long, b long")
 
 
+def _listed(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        found = [shingles(text, words).view(np.int64) for text in rows["text"]]
+        yield rows[["node", "root"]].assign(size=[len(hashes) for hashes in found], shingles=found)
+
+
+def candidates(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """All pairs (``a, b``) of ``nodes`` (``node, root``) with different roots that can be similar, some of them repeatedly.
+
+    Shingles are ranked from the rarest to the most frequent.  Of two similar
+    sets, the first common shingle must leave room for all the others they
+    need to have in common, so only pairs that meet early enough in both are returned.
+    """
+    known = texts.join(nodes, F.col("row") == F.col("node")).select("node", "root", "text").dropDuplicates(["node"])
+    listed = materialize(known.mapInPandas(partial(_listed, words=words), "node long, root long, size long, shingles array<long>"))
+    each = listed.select("node", "root", "size", F.explode("shingles").alias("shingle"))
+    common = materialize(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    # Shingles of a single node come first in it and meet nothing, so places are counted from the end.
+    of_node = Window.partitionBy("node")
+    place = F.count(F.lit(1)).over(of_node) - F.row_number().over(of_node.orderBy("n", "shingle")) + 1
+    ranked = each.join(common, "shingle").withColumn("rest", place).where(100 * F.col("rest") >= percent * F.col("size"))
+    early = materialize(ranked.select("shingle", "node", "root", "size", "rest"))
+    short = early.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("size")).alias("short")
+    needed = percent * (F.col("short.size") + F.col("long.size"))
+    meet = (
+        (F.col("short.shingle") == F.col("long.shingle"))
+        & (F.col("short.root") != F.col("long.root"))
+        & (F.struct("short.size", "short.node") < F.struct("long.size", "long.node"))
+        & ((100 + percent) * F.least("short.rest", "long.rest") >= needed)
+    )
+    return short.join(early.alias("long"), meet).select(F.col("short.node").alias("a"), F.col("long.node").alias("b"))
+
+
 def links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (``a, b``) that connect all similar nodes agreeing on a band; ``members`` has ``node, band``."""
     ordered = (F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -119,12 +151,10 @@ def links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     roots = components(found)
     placed = members.join(shared.where("n > 2").select("band"), "band").join(roots, "node", "left")
     placed = placed.select("band", "node", F.coalesce("root", "node").alias("root"))
-    picks = [F.min(F.struct(F.xxhash64("node", "band", F.lit(k)), "node", "root")) for k in range(CENTRES)]
-    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.array_distinct(F.array(*picks)).alias("centres"))
-    centres = materialize(split.where("low <> high").select("band", F.explode("centres").alias("centre")))
-    apart = placed.join(centres, "band").where("root <> centre.root")
-    left_over = apart.select(F.col("node").alias("a"), F.col("centre.node").alias("b")).select(*ordered).distinct()
-    more = materialize(left_over.join(tried, ["a", "b"], "left_anti"))
+    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    apart = placed.join(split.select("band"), "band").select("node", "root").distinct()
+    left_over = candidates(apart, texts, words, percent).select(*ordered).distinct()
+    more = left_over.join(tried, ["a", "b"], "left_anti")
     return found.unionByName(similar(more, texts, words, percent))
 
 

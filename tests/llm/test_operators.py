@@ -46,6 +46,17 @@ def test_near_duplicates(docs):
     assert minhash.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_near_duplicates_within_a_template(spark):
+    """Pages on one template are 78% alike, too little to link them; every tenth one shares 81% with the next."""
+    top, end = prose(20, 200), prose(21, 243)
+    bodies = [prose(100 + i, 57).split() for i in range(600)]
+    for i in range(0, 600, 10):
+        bodies[i + 1][:10] = bodies[i][:10]
+    rows = [(i, f"{top} {' '.join(body)} {end}", "a", None) for i, body in enumerate(bodies)]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - (i % 10 == 1) for i in range(600)}
+
+
 def covered(texts, length):
     counts = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     for t in texts:
