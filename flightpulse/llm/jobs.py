@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightpulse.llm import bpe, fingerprints, hosts, minhash, mixture, repeats, shards, toxicity, vectors
+from flightpulse.llm import bpe, centroids, contamination, fingerprints, hosts, minhash, mixture, repeats, shards, toxicity, vectors
 from flightpulse.llm.tables import read
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -78,3 +79,21 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each embedding of 64 components, its distance, and how tight the clusters are."""
+    assigned, final = centroids.cluster(read(spark, root, "embeddings"))
+    digests = [sha256(",".join(map(str, centroid.tolist())).encode()).hexdigest() for centroid in final]
+    digest = F.element_at(F.lit(digests), F.col("cluster") + 1) if digests else F.lit(None).cast("string")
+    return centroids.with_inertia(assigned).select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items, and in which items."""
+    found = contamination.contaminated(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.sha2(names.cast("binary"), 256).alias("items_sha256"), (hit > 0).alias("contaminated")
+    )
