@@ -67,10 +67,10 @@ def strength() -> Column:
     """
     seen, bad = F.sum("seen"), F.sum("bad")
     members = F.sum((F.col("seen") > 0).cast("double")) - 1
-    share = bad / seen
+    share = F.try_divide(bad, seen)
     # Sum of seen * (bad / seen - share)^2, written with sums only.
     spread = F.sum(F.when(F.col("seen") > 0, F.col("bad") * F.col("bad") / F.col("seen"))) - bad * share
-    room = seen - F.sum(F.col("seen") * F.col("seen")) / seen - members
+    room = seen - F.try_divide(F.sum(F.col("seen") * F.col("seen")), seen) - members
     noise = share * (1 - share)
     rho = F.when((noise > 0) & (room > 0), (spread - noise * members) / (noise * room))
     held = F.least(F.greatest(F.coalesce(rho, F.lit(0.1)), F.lit(0.001)), F.lit(0.999))
@@ -87,7 +87,7 @@ def reputation(outcomes: DataFrame, deviations: float = 1.645) -> DataFrame:
     hosts = outcomes.groupBy("host").agg(*sums).withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))})
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
-    overall = suffixes.agg(F.coalesce(F.sum("bad") / F.sum("seen"), F.lit(0.0)).alias("risk")).first()["risk"]
+    overall = suffixes.agg(F.coalesce(F.try_divide(F.sum("bad"), F.sum("seen")), F.lit(0.0)).alias("risk")).first()["risk"]
     by_host, by_domain, by_suffix = (level.agg(strength()).first()["strength"] or 1.0 for level in (hosts, domains, suffixes))
 
     def posterior(prior: Column, weight: float) -> Column:

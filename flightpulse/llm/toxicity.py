@@ -12,8 +12,9 @@ plain dictionary of word weights and a bias, so scoring is one set
 intersection per text.
 
 Defined cases: a null or empty text has no words and gets the bias alone.
-Without one confirmed toxic text every score is 0.  Repeated rows get equal
-scores; other columns pass through untouched.
+Without a confirmed toxic text, or where no word tells toxic texts apart, every score is 0.
+Repeated rows get equal scores; documents without an id are scored but not learnt from; other
+columns pass through untouched.
 """
 
 from __future__ import annotations
@@ -48,71 +49,119 @@ def words(text: str | None) -> set[str]:
     return found | {w[:STEM] + "-" for w in found}
 
 
-def labelled_words(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """``toxic, words`` (the distinct words) of at most ``rows`` labelled documents, chosen by a hash of their id.
+def drawn(doc_id: Column, rows: int, of: int) -> Column:
+    """True for about ``rows`` of ``of`` ids, by a hash of the id."""
+    return F.shiftrightunsigned(F.xxhash64(doc_id), 11) < int(min(1.0, rows / max(of, 1)) * 2**53)
 
-    Texts with the same words count once, so copies of a toxic text do not make its other words suspect.
+
+def sample_words(docs: DataFrame, toxic_ids: DataFrame, rows: int) -> DataFrame:
+    """``toxic, mixed, words``: distinct word sets of about ``rows`` confirmed toxic documents and ``rows`` of all.
+
+    ``mixed`` marks the unlabelled mixture, drawn from all documents whatever is known about them.  Only the
+    drawn ids travel to the texts.  Texts with the same words count once, so copies
+    of a toxic text do not make its other words suspect.
     """
-    marks = labels.select(F.col("doc_id").alias("id"), (F.col("toxic") == 1).alias("toxic")).where("toxic is not null")
-    picked = marks.orderBy(F.xxhash64("id"), "id", "toxic").limit(rows)
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    known = docs.where("doc_id is not null")
+    confirmed = toxic_ids.where("doc_id is not null").distinct()
+    picked = materialize(confirmed.where(drawn(F.col("doc_id"), rows, confirmed.count())).select(F.col("doc_id").alias("toxic_id")))
+    marked = known.select("doc_id", "text", drawn(F.col("doc_id"), rows, known.select("doc_id").count()).alias("mixed")).join(
+        F.broadcast(picked), F.col("doc_id") == F.col("toxic_id"), "left"
+    )
 
     @F.pandas_udf("array<string>")
     def distinct_words(column: pd.Series) -> pd.Series:
         return column.map(lambda t: sorted(words(t)))
 
-    return picked.join(texts, "id").select("toxic", distinct_words("text").alias("words")).dropDuplicates()
+    taken = marked.where("mixed or toxic_id is not null").select("mixed", F.col("toxic_id").isNotNull().alias("toxic"), distinct_words("text").alias("words"))
+    return taken.groupBy("words").agg(F.max("toxic").alias("toxic"), F.max("mixed").alias("mixed"))
+
+
+def telling_words(sample: DataFrame, strength: float = 5.0) -> list[str]:
+    """Words in at least 5 texts whose shares among toxic texts and in the mixture differ by ``strength`` standard errors."""
+    toxic, mixed = sample.agg(F.count_if("toxic"), F.count_if("mixed")).first()
+    if not toxic or not mixed:
+        return []
+    counts = sample.select("toxic", "mixed", F.explode("words").alias("word")).groupBy("word").agg(F.count_if("toxic").alias("t"), F.count_if("mixed").alias("m"))
+    share = (F.col("t") + F.col("m")) / (toxic + mixed)
+    error = F.sqrt(share * (1 - share) * (1 / toxic + 1 / mixed))
+    found = counts.where((F.col("t") + F.col("m") >= 5) & (F.abs(F.col("t") / toxic - F.col("m") / mixed) > strength * error))
+    return sorted(r["word"] for r in found.select("word").collect())
+
+
+class Texts:
+    """Which telling words occur in which texts, as one list of word numbers."""
+
+    def __init__(self, texts: list[list[str]], vocabulary: list[str]):
+        at = {w: i for i, w in enumerate(vocabulary)}
+        self.width = len(vocabulary)
+        self.word = np.array([at[w] for ws in texts for w in ws], dtype=np.int64)
+        self.text = np.repeat(np.arange(len(texts)), [len(ws) for ws in texts])
+        self.count = len(texts)
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """Per text, the summed weights of its words."""
+        return np.bincount(self.text, weights=weights[self.word], minlength=self.count)
 
+    def spread(self, amounts: np.ndarray) -> np.ndarray:
+        """Per word, the summed amounts of its texts."""
+        return np.bincount(self.word, weights=amounts[self.text], minlength=self.width)
 
-def telling_words(sample: DataFrame, least: float = 0.0005, strength: float = 5.0, most: int = 500) -> list[str]:
-    """Words whose share among toxic texts differs from their share in the mixture by ``strength`` standard errors.
 
-    A word must occur in 5 texts and in a share ``least`` of all; the ``most`` telling ones are used.
+def toxic_share(suspicion: np.ndarray, in_toxic: np.ndarray, in_mixed: np.ndarray, toxic: int, mixed: int) -> float:
+    """The toxic share of the mixture, estimated without one text known to be clean.
+
+    Whatever toxic texts do above some suspicion, the toxic part of the mixture does too.  So the
+    mixture's share above it, divided by theirs, is never less than the toxic share, and
+    meets it where no clean text is that suspicious.  The least such ratio counts, with
+    one standard error added to the one share and taken from the other.
     """
-    size = sample.agg(F.count(F.lit(1)).alias("n"), F.count_if("toxic").alias("toxic")).first()
-    if not size["toxic"]:
-        return []
-    counts = sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.count_if("toxic").alias("among"))
-    share = F.col("n") / size["n"]
-    off = F.abs(F.col("among") / size["toxic"] - share) / F.sqrt(share * (1 - share) / size["toxic"])
-    telling = counts.where((F.col("n") >= max(5, least * size["n"])) & (F.col("n") < size["n"])).withColumn("off", off)
-    found = telling.where(F.col("off") > strength).orderBy(F.desc("off"), "word").limit(most).select("word").collect()
-    return sorted(r["word"] for r in found)
+    order = np.argsort(-suspicion, kind="stable")
+    last = np.append(np.diff(suspicion[order]) != 0, True)
+    above, among = np.cumsum(in_mixed[order])[last], np.cumsum(in_toxic[order])[last]
+    high = above + np.sqrt(above * np.maximum(1 - above, 0) / mixed) + 1 / mixed
+    low = among - np.sqrt(among * np.maximum(1 - among, 0) / toxic) - 1 / toxic
+    return float(min(1.0, (high[low > 0] / low[low > 0]).min(initial=1.0)))
+
+
+def slope(said: np.ndarray, in_toxic: np.ndarray, in_mixed: np.ndarray) -> np.ndarray:
+    """How each text's score should fall, by the non-negative risk estimator.
+
+    ``in_toxic`` and ``in_mixed`` weigh the texts; the first sums to the toxic share, the second to 1.
+    A text's loss is how far its score is off, which no single text can drive up without bound.
+    The risk of calling clean texts toxic is the mixture's less its toxic part.  Where that
+    is negative, the model has begun to memorise toxic examples and steps back.
+    """
+    steepness = said * (1 - said)
+    alarms = (in_mixed - in_toxic) * steepness
+    alarm_risk = (in_mixed - in_toxic) @ said
+    return alarms - in_toxic * steepness if alarm_risk >= 0 else -alarms
 
 
 def fit(
-    texts: list[list[str]], toxic: np.ndarray, vocabulary: list[str], prior: float | None = None, steps: int = 1000, rate: float = 0.1, l2: float = 1e-5
+    texts: list[list[str]], toxic: np.ndarray, mixed: np.ndarray, vocabulary: list[str], prior: float | None = None, steps: int = 500, rate: float = 0.1, l2: float = 1e-5
 ) -> Model:
-    """Train on confirmed toxic texts against the whole sample taken as unlabelled, given each text's telling words.
+    """Train on confirmed toxic texts against the mixture, given each text's telling words.
 
-    ``prior`` is the toxic share of the unlabelled text; by default the share
-    of toxic marks in the sample.
+    ``prior`` is the toxic share of the mixture, by default :func:`toxic_share`.
     """
-    if not toxic.any():
+    if not vocabulary:
         return Model({}, float("-inf"))
-    prior = float(toxic.mean()) if prior is None else prior
-    at = {w: i for i, w in enumerate(vocabulary)}
+    # Texts with the same telling words count as one with two weights.
     seen: dict[tuple[str, ...], int] = {}
     of = np.array([seen.setdefault(tuple(ws), len(seen)) for ws in texts])
-    rows = np.zeros((len(seen), len(vocabulary) + 1))
-    rows[:, -1] = 1
-    for ws, i in seen.items():
-        rows[i, [at[w] for w in ws]] = 1
-    # Texts with the same telling words count as one row with two weights.
-    in_mixed = np.bincount(of, minlength=len(rows)) / len(texts)
-    in_toxic = prior * np.bincount(of[toxic], minlength=len(rows)) / toxic.sum()
-
-    theta = np.zeros(rows.shape[1])
+    rows = Texts([list(ws) for ws in seen], vocabulary)
+    in_toxic, in_mixed = (np.bincount(of[among], minlength=len(seen)) / among.sum() for among in (toxic, mixed))
+    if prior is None:
+        shares = [(rows.spread(part * among.sum()) + 0.5) / (among.sum() + 1) for part, among in ((in_toxic, toxic), (in_mixed, mixed))]
+        prior = toxic_share(rows.sums(np.log(shares[0] / shares[1])), in_toxic, in_mixed, toxic.sum(), mixed.sum())
+    in_toxic = prior * in_toxic
+
+    theta = np.zeros(len(vocabulary) + 1)
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        said = sigmoid(rows @ theta)
-        # Logistic risk of calling toxic texts clean, and of calling clean texts toxic: the mixture's less the toxic part of it.
-        missed = rows.T @ (in_toxic * (said - 1))
-        alarms = rows.T @ ((in_mixed - in_toxic) * said)
-        alarm_risk = (in_mixed - in_toxic) @ -np.log1p(-said)
-        slope = missed + alarms if alarm_risk >= 0 else -alarms
-        slope[:-1] += l2 * theta[:-1]
-        first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
+        fall = slope(sigmoid(rows.sums(theta[:-1]) + theta[-1]), in_toxic, in_mixed)
+        down = np.append(rows.spread(fall) + l2 * theta[:-1], fall.sum())
+        first, second = 0.9 * first + 0.1 * down, 0.999 * second + 0.001 * down**2
         theta -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return Model(dict(zip(vocabulary, theta[:-1].tolist(), strict=True)), float(theta[-1]))
 
@@ -140,10 +189,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def learn(docs: DataFrame, labels: DataFrame, rows: int = 50_000) -> Model:
-    """A model from at most ``rows`` labelled documents outside the held-out fifth."""
-    sample = materialize(labelled_words(docs, labels.where(~held_out(F.col("doc_id"))), rows))
+def learn(docs: DataFrame, labels: DataFrame, rows: int = 50_000, prior: float | None = None) -> Model:
+    """A model from about ``rows`` confirmed toxic documents and ``rows`` of all documents, without the held-out fifth.
+
+    Of ``labels`` (``doc_id, toxic``) only toxic marks are used.  ``prior`` is the toxic share of all documents, if known.
+    """
+    open_to_learn = ~held_out(F.col("doc_id"))
+    sample = materialize(sample_words(docs.where(open_to_learn), labels.where(open_to_learn & (F.col("toxic") == 1)).select("doc_id"), rows))
     vocabulary = telling_words(sample)
     known = F.array_intersect("words", F.lit(vocabulary) if vocabulary else F.array().cast("array<string>"))
-    found = sample.select("toxic", known.alias("words")).collect()
-    return fit([r["words"] for r in found], np.array([r["toxic"] for r in found], dtype=bool), vocabulary)
+    found = sample.select("toxic", "mixed", known.alias("words")).collect()
+    toxic, mixed = (np.array([r[c] for r in found], dtype=bool) for c in ("toxic", "mixed"))
+    return fit([r["words"] for r in found], toxic, mixed, vocabulary, prior)

@@ -137,6 +137,9 @@ def test_hosts(spark):
     assert got[1] == ("a.example.com", "/de/2", "com/de/", "block")
     assert got[3][:3] == got[4][:3] == ("", "", None)
     assert got[5][2] == "org/" and got[6][:3] == ("b.org", "", None)
+    unruled = hosts.judge(pages, {"net/": "block"}).collect()
+    assert len(unruled) == 7 and all(r["rule"] is None and r["verdict"] == "allow" for r in unruled)
+    assert {r["verdict"] for r in hosts.judge(pages, {}).collect()} == {"allow"} and hosts.judge(pages.where("false"), {}).count() == 0
     one_bad_host = spark.createDataFrame([("bad.example", 1, 1)] * 50 + [("good.other", 0, 1)] * 50 + [("new.other", 0, 0)], "host string, bad int, seen int")
     risk = {r["host"]: r["lowest_risk"] for r in hosts.reputation(one_bad_host).collect()}
     assert risk["bad.example"] > 0.5 > risk["new.other"]
