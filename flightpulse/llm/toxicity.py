@@ -76,15 +76,20 @@ def sample_words(docs: DataFrame, toxic_ids: DataFrame, rows: int) -> DataFrame:
     return taken.groupBy("words").agg(F.max("toxic").alias("toxic"), F.max("mixed").alias("mixed"))
 
 
-def telling_words(sample: DataFrame, strength: float = 5.0) -> list[str]:
-    """Words in at least 5 texts whose shares among toxic texts and in the mixture differ by ``strength`` standard errors."""
+def telling_words(sample: DataFrame, strength: float = 5.0, ratio: float = 2.0) -> list[str]:
+    """Words in at least 5 texts that are ``ratio`` times as common, or as rare, among toxic texts as in the mixture.
+
+    The two shares must also differ by ``strength`` standard errors.
+    """
     toxic, mixed = sample.agg(F.count_if("toxic"), F.count_if("mixed")).first()
     if not toxic or not mixed:
         return []
     counts = sample.select("toxic", "mixed", F.explode("words").alias("word")).groupBy("word").agg(F.count_if("toxic").alias("t"), F.count_if("mixed").alias("m"))
     share = (F.col("t") + F.col("m")) / (toxic + mixed)
     error = F.sqrt(share * (1 - share) * (1 / toxic + 1 / mixed))
-    found = counts.where((F.col("t") + F.col("m") >= 5) & (F.abs(F.col("t") / toxic - F.col("m") / mixed) > strength * error))
+    among, all_over = F.col("t") / toxic, F.col("m") / mixed
+    apart = F.greatest(among, all_over) >= ratio * F.least(among, all_over)
+    found = counts.where((F.col("t") + F.col("m") >= 5) & apart & (F.abs(among - all_over) > strength * error))
     return sorted(r["word"] for r in found.select("word").collect())
 
 
@@ -140,17 +145,15 @@ def slope(said: np.ndarray, in_toxic: np.ndarray, in_mixed: np.ndarray) -> np.nd
 def fit(
     texts: list[list[str]], toxic: np.ndarray, mixed: np.ndarray, vocabulary: list[str], prior: float | None = None, steps: int = 500, rate: float = 0.1, l2: float = 1e-5
 ) -> Model:
-    """Train on confirmed toxic texts against the mixture, given each text's telling words.
+    """Train on confirmed toxic texts against the mixture.
 
-    ``prior`` is the toxic share of the mixture, by default :func:`toxic_share`.
+    ``texts`` are the distinct sets of telling words; ``toxic`` and ``mixed`` say how many texts of each
+    kind have them.  ``prior`` is the toxic share of the mixture, by default :func:`toxic_share`.
     """
     if not vocabulary:
         return Model({}, float("-inf"))
-    # Texts with the same telling words count as one with two weights.
-    seen: dict[tuple[str, ...], int] = {}
-    of = np.array([seen.setdefault(tuple(ws), len(seen)) for ws in texts])
-    rows = Texts([list(ws) for ws in seen], vocabulary)
-    in_toxic, in_mixed = (np.bincount(of[among], minlength=len(seen)) / among.sum() for among in (toxic, mixed))
+    rows = Texts(texts, vocabulary)
+    in_toxic, in_mixed = toxic / toxic.sum(), mixed / mixed.sum()
     if prior is None:
         shares = [(rows.spread(part * among.sum()) + 0.5) / (among.sum() + 1) for part, among in ((in_toxic, toxic), (in_mixed, mixed))]
         prior = toxic_share(rows.sums(np.log(shares[0] / shares[1])), in_toxic, in_mixed, toxic.sum(), mixed.sum())
@@ -198,6 +201,7 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = 50_000, prior: float |
     sample = materialize(sample_words(docs.where(open_to_learn), labels.where(open_to_learn & (F.col("toxic") == 1)).select("doc_id"), rows))
     vocabulary = telling_words(sample)
     known = F.array_intersect("words", F.lit(vocabulary) if vocabulary else F.array().cast("array<string>"))
-    found = sample.select("toxic", "mixed", known.alias("words")).collect()
-    toxic, mixed = (np.array([r[c] for r in found], dtype=bool) for c in ("toxic", "mixed"))
+    found = sample.groupBy(known.alias("words")).agg(F.count_if("toxic").alias("toxic"), F.count_if("mixed").alias("mixed")).collect()
+    found.sort(key=lambda r: r["words"])
+    toxic, mixed = (np.array([r[c] for r in found], dtype=float) for c in ("toxic", "mixed"))
     return fit([r["words"] for r in found], toxic, mixed, vocabulary, prior)
