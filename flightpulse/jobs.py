@@ -27,6 +27,7 @@ from flightpulse.plans import markets as M
 from flightpulse.plans import policy as P
 from flightpulse.plans import restrictions as R
 from flightpulse.plans import searches as S
+from flightpulse.sources import drops as X
 from flightpulse.sources import ingest as G
 from flightpulse.sources import payloads as Y
 from flightpulse.sources.store import merge_by_key
@@ -105,6 +106,12 @@ def unmapped_names_report(spark: SparkSession, root: str) -> DataFrame:
     return B.unmapped_names_report(t.ticket_deltas, t.ticket_history, t.lookups)
 
 
+def booking_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative share of a travel month's passengers by weeks before departure."""
+    t = Landing(spark, root)
+    return B.booking_curve(t.ticket_deltas, t.lookups, t.countries)
+
+
 def domestic_share_by_country_month(spark: SparkSession, root: str) -> DataFrame:
     """Share of domestic passengers per origin country and purchase month."""
     return B.domestic_share_by_country_month(bookings_by_purchase_date(spark, root))
@@ -172,6 +179,24 @@ def route_demand_upsert(spark: SparkSession, root: str) -> DataFrame:
     return merge_by_key(spark, rows, target, D.DEMAND_KEY)
 
 
+def raw_file_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land new raw ticket and search files into one curated demand fact (with quarantine) and return the fact."""
+    files = X.feed_files(Landing(spark, root).feed_files)
+    target = state_dir(spark, "raw_file_ingest", root)
+    G.ingest_files(
+        spark,
+        files,
+        target,
+        keep=lambda rows: X.demand(rows).withColumn("month", F.trunc("day", "month")),
+        reject=X.rejected,
+        month_col="month",
+    )
+    fact = G.committed(spark, target, "fact")
+    if fact is None:
+        return X.demand(files.limit(0))
+    return fact.groupBy(*X.DEMAND_KEY).agg(F.sum("amount").cast("long").alias("amount"))
+
+
 def alias_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Alias-list names that map to several codes or to unknown codes (a report; it does not fail)."""
     t = Landing(spark, root)
@@ -293,6 +318,13 @@ def policy_changes(spark: SparkSession, root: str) -> DataFrame:
     return P.policy_changes(t.policy_tracker, t.countries, t.lookups)
 
 
+def policy_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings against the prior year in the four weeks before and after each policy change."""
+    # Purchases are read for their span and their daily sums: write them once.
+    purchases = materialize(bookings_by_purchase_date(spark, root).select("orig_code", "purchase_date", "pax", "pax_prev_year"))
+    return P.policy_change_impact(policy_changes(spark, root), policy_series(spark, root), purchases)
+
+
 # ----------------------------------------------------------------- payloads
 
 
@@ -399,9 +431,9 @@ def country_panel(spark: SparkSession, root: str) -> DataFrame:
     return _country_panel(spark, root, bookings_by_purchase_date(spark, root)).select(*N.PANEL_COLUMNS)
 
 
-def country_panel_by_travel_type(spark: SparkSession, root: str) -> DataFrame:
-    """The daily country panel with every interest topic, and all flows split by travel type."""
-    return _country_panel(spark, root, bookings_by_purchase_date(spark, root))
+def full_country_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The daily country panel with every measure, flows split by travel type, and policy labels."""
+    return _country_panel(spark, root, bookings_by_purchase_date(spark, root)).select(*N.FULL_PANEL_COLUMNS)
 
 
 def anchor_date(spark: SparkSession, root: str) -> DataFrame:
@@ -420,9 +452,9 @@ def country_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return _compared_countries(spark, root, N.SCORECARD_MEASURES)
 
 
-def country_scorecard_by_travel_type(spark: SparkSession, root: str) -> DataFrame:
-    """The country scorecard with an index for every measure of the panel but case counts."""
-    return _compared_countries(spark, root, N.INDEXED_MEASURES)
+def full_country_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """The country scorecard with an index for every measure of the full panel but case counts."""
+    return N.with_geography(_compared_countries(spark, root, N.INDEXED_MEASURES), Landing(spark, root).countries)
 
 
 def change_points(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,9 @@ the key) instead of a full outer join of two aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import (
@@ -35,6 +37,8 @@ from flightpulse.operators.geography import alias_map, attach_country, resolve_n
 DELTA_PREFIX = "Tickets_purchased"
 # Calendar year of the pre-crisis booking baseline.
 BASELINE_YEAR = 2019
+# Stands for the last day of a history without rows.
+BEFORE_ALL_DAYS = dt.date(1000, 1, 1)
 
 PURCHASE_KEY = ["purchase_date", "country_of_sale", "orig_code", "dest_code", "travel_month"]
 TRAVEL_KEY = ["travel_date", "country_of_sale", "orig_code", "dest_code"]
@@ -177,7 +181,7 @@ def bookings_by_purchase_date(
     rows = clean_resolved(cur.unionByName(hist), lookups, countries)
 
     is_baseline = F.col("_hist") & (F.year("purchase_date") == baseline_year)
-    last_baseline = rows.where(is_baseline).agg(F.max("purchase_date")).scalar()
+    last_baseline = F.coalesce(rows.where(is_baseline).agg(F.max("purchase_date")).scalar(), F.lit(BEFORE_ALL_DAYS))
     in_prior = is_baseline | (F.col("purchase_date") > last_baseline)
     pax = F.coalesce(F.col("pax"), F.lit(0)).cast("long")
     parts = F.array(
@@ -307,7 +311,7 @@ def history_delta_splice(deltas: DataFrame, history: DataFrame) -> DataFrame:
     the latest history purchase day, tagged by source; rows are not summed."""
     cols = ["purchase_date", "country_of_sale", "orig_country", "dest_country", "pax"]
     hist = history.where(F.col("basis") == "purchase").select(*cols)
-    cut = hist.agg(F.max("purchase_date")).scalar()
+    cut = F.coalesce(hist.agg(F.max("purchase_date")).scalar(), F.lit(BEFORE_ALL_DAYS))
     cur = in_horizon(delta_rows(deltas)).select(*cols).where(F.col("purchase_date") > cut)
     return hist.withColumn("source", F.lit("history")).unionByName(cur.withColumn("source", F.lit("current")))
 
@@ -352,6 +356,25 @@ def unmapped_names_report(deltas: DataFrame, history: DataFrame, lookups: DataFr
     )
 
 
+def booking_curve(deltas: DataFrame, lookups: DataFrame, countries: DataFrame) -> DataFrame:
+    """How early passengers book: their cumulative share by whole weeks before departure.
+
+    Per origin country, travel type and travel month, each number of weeks with
+    tickets has its passengers and those booked at least that early.  The share is NULL
+    where a month's passengers add up to 0.
+    """
+    rows = _typed(clean_resolved(in_horizon(delta_rows(deltas)).where(F.col("travel_date").isNotNull()), lookups, countries))
+    group = ["orig_code", "travel_type", "travel_month"]
+    weeks = (F.datediff("travel_date", "purchase_date") / 7).cast("int")
+    weekly = rows.groupBy("orig_code", "travel_type", month_start("travel_date").alias("travel_month"), weeks.alias("weeks_before")).agg(
+        sum_or_zero("pax").cast("long").alias("pax")
+    )
+    earlier = Window.partitionBy(*group).orderBy(F.desc("weeks_before"))
+    to_date = F.sum("pax").over(earlier)
+    total = F.sum("pax").over(Window.partitionBy(*group))
+    return weekly.select(*group, "weeks_before", "pax", to_date.alias("pax_to_date"), nonzero_ratio(to_date, total).alias("share"))
+
+
 def domestic_share_by_country_month(purchases: DataFrame) -> DataFrame:
     """Share of booked passengers travelling domestically per origin and purchase month."""
     return (
@@ -637,3 +660,23 @@ FROM (
     GROUP BY ALL
 )
 """
+
+BOOKING_CURVE_SQL = f"""
+WITH r AS ({RESOLVED_BOOKING_NAMES_SQL}),
+t AS (
+    SELECT o.code AS orig_code,
+           CASE WHEN o.code = d.code THEN 'Domestic' WHEN o.region = d.region THEN 'Continental' ELSE 'Intercontinental' END AS travel_type,
+           CAST(date_trunc('month', travel_date) AS DATE) AS travel_month,
+           CAST((travel_date - purchase_date) // 7 AS INTEGER) AS weeks_before, COALESCE(pax, 0) AS pax
+    FROM ticket_deltas x JOIN r o ON x.orig_country = o.key_text JOIN r d ON x.dest_country = d.key_text
+    WHERE starts_with(source_file, 'Tickets_purchased') AND country_of_sale NOT IN ('', '0')
+      AND orig_country <> '0' AND dest_country <> '0' AND o.code IS NOT NULL AND d.code IS NOT NULL
+      AND travel_date >= purchase_date AND travel_date < DATE '2100-01-01' AND travel_date <= CAST(purchase_date + INTERVAL 1 YEAR AS DATE)
+),
+k AS (SELECT DISTINCT orig_code, travel_type, travel_month, weeks_before FROM t)
+SELECT k.*, CAST(SUM(pax) FILTER (WHERE t.weeks_before = k.weeks_before) AS BIGINT) AS pax,
+       CAST(SUM(pax) FILTER (WHERE t.weeks_before >= k.weeks_before) AS BIGINT) AS pax_to_date,
+       SUM(pax) FILTER (WHERE t.weeks_before >= k.weeks_before) / nullif(SUM(pax), 0) AS share
+FROM k JOIN t USING (orig_code, travel_type, travel_month)
+GROUP BY k.orig_code, k.travel_type, k.travel_month, k.weeks_before
+"""

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightpulse.functions.columns import yyyymmdd_to_date
+from flightpulse.functions.columns import nonzero_ratio, yyyymmdd_to_date
 from flightpulse.operators.geography import small
 from flightpulse.operators.timeseries import forward_fill, level_transitions
 
@@ -71,11 +71,6 @@ def policy_forward_fill(policy: DataFrame) -> DataFrame:
     return forward_fill(rows, ["country_name"], "date", POLICY_VALUES)
 
 
-def filled_policy_series(policy: DataFrame, countries: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The policy series with values carried forward per country."""
-    return forward_fill(policy_series(policy, countries, lookups), ["country_name"], "date", POLICY_VALUES)
-
-
 def policy_key_check(policy: DataFrame, countries: DataFrame, fail_on_national_duplicates: bool = True) -> DataFrame:
     """Per tracker code: rows, national rows, duplicated (region, day) keys and whether it maps.
 
@@ -118,6 +113,44 @@ def policy_changes(
     )
 
 
+def policy_change_impact(changes: DataFrame, series: DataFrame, purchases: DataFrame, days: int = 28) -> DataFrame:
+    """Bookings against the prior year in the ``days`` before and from each policy change.
+
+    ``changes`` are those of ``series``, whose two-letter codes name the countries; ``purchases``
+    are summed over all that leave a country.  Running sums per country give
+    each window as the difference of two days, so overlapping windows cost
+    nothing extra.  A recovery is NULL where its window reaches outside the
+    purchase days or had no passengers in the prior year.
+    """
+    values = ["pax", "pax_prev_year"]
+    first_day, last_day = (purchases.agg(edge("purchase_date")).scalar() for edge in (F.min, F.max))
+    daily = purchases.groupBy(F.col("orig_code").alias("country_code"), F.col("purchase_date").alias("day")).agg(*[F.sum(v).alias(v) for v in values])
+    every_day = daily.select("country_code").distinct().select("country_code", F.explode(F.sequence(first_day, last_day)).alias("day"))
+    so_far = Window.partitionBy("country_code").orderBy("day")
+    sums = every_day.join(daily, ["country_code", "day"], "left").select("country_code", "day", *[F.coalesce(F.sum(v).over(so_far), F.lit(0)).alias(v) for v in values])
+
+    codes = series.groupBy("country_name").agg(F.max("country_code_2").alias("country_code")).where("country_code is not null")
+    events = changes.join(small(codes), "country_name").select("country_code", "date", "indicator", "change", "difference")
+    key = ["country_code", "date", "indicator"]
+    # The last day before the first window, between both, and of the second one.
+    edges = {"start": -days - 1, "middle": -1, "end": days - 1}
+    points = events.select("*", F.explode(F.array(*[F.struct(F.lit(e).alias("edge"), F.date_add("date", n).alias("day")) for e, n in edges.items()])).alias("x"))
+    at_edges = points.select(*events.columns, "x.*").join(sums, ["country_code", "day"], "left")
+    picked = [F.coalesce(F.max(F.when(F.col("edge") == e, F.col(v))), F.lit(0)).alias(f"{v}_{e}") for e in edges for v in values]
+    joined = at_edges.groupBy(*key, "change", "difference").agg(*picked)
+
+    def recovery(start: str, end: str, first: int, last: int):
+        inside = (F.date_add("date", first) >= first_day) & (F.date_add("date", last) <= last_day)
+        return F.when(inside, nonzero_ratio(*[F.col(f"{v}_{end}") - F.col(f"{v}_{start}") for v in values]))
+
+    both = joined.select(
+        "country_code", "date", "indicator", "change", "difference",
+        recovery("start", "middle", -days, -1).alias("recovery_before"),
+        recovery("middle", "end", 0, days - 1).alias("recovery_after"),
+    )
+    return both.withColumn("shift", F.col("recovery_after") - F.col("recovery_before"))
+
+
 # Reference SQL (DuckDB dialect) over the landed tables, used to test the jobs above.
 
 # Policy level labels; the highest entry wins for a repeated (column, level).
@@ -189,3 +222,31 @@ SELECT country_name, date, indicator, previous_label, label,
        level - prev_level AS difference
 FROM p WHERE prev_level IS NOT NULL AND level <> prev_level
 """
+
+
+def _policy_change_impact_sql() -> str:
+    from flightpulse.plans.bookings import BOOKINGS_BY_PURCHASE_DATE_SQL
+
+    return f"""
+WITH b AS ({BOOKINGS_BY_PURCHASE_DATE_SQL}),
+span AS (SELECT min(purchase_date) AS lo, max(purchase_date) AS hi FROM b),
+e AS (
+    SELECT s.country_code_2 AS country_code, c.date, c.indicator, c.change, c.difference FROM ({POLICY_CHANGES_SQL}) c
+    JOIN (SELECT DISTINCT country_name, country_code_2 FROM ({POLICY_SERIES_SQL}) WHERE country_code_2 IS NOT NULL) s USING (country_name)
+),
+w AS (
+    SELECT e.*, lo, hi,
+           SUM(pax) FILTER (WHERE purchase_date < date) / nullif(SUM(pax_prev_year) FILTER (WHERE purchase_date < date), 0) AS rb,
+           SUM(pax) FILTER (WHERE purchase_date >= date) / nullif(SUM(pax_prev_year) FILTER (WHERE purchase_date >= date), 0) AS ra
+    FROM e CROSS JOIN span LEFT JOIN b ON b.orig_code = e.country_code AND purchase_date BETWEEN date - 28 AND date + 27
+    GROUP BY ALL
+)
+SELECT country_code, date, indicator, change, difference,
+       CASE WHEN date - 28 >= lo AND date - 1 <= hi THEN rb END AS recovery_before,
+       CASE WHEN date >= lo AND date + 27 <= hi THEN ra END AS recovery_after,
+       CASE WHEN date - 28 >= lo AND date + 27 <= hi THEN ra - rb END AS shift
+FROM w
+"""
+
+
+POLICY_CHANGE_IMPACT_SQL = _policy_change_impact_sql()

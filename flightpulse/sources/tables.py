@@ -27,6 +27,7 @@ TABLE_NAMES = (
     "interest_series",
     "policy_tracker",
     "landed_payloads",
+    "feed_files",
 )
 
 

@@ -21,6 +21,7 @@ TABLES = (
     "interest_series",
     "policy_tracker",
     "landed_payloads",
+    "feed_files",
 )
 
 

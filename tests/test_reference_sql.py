@@ -17,6 +17,7 @@ from flightpulse.plans import markets as M
 from flightpulse.plans import policy as P
 from flightpulse.plans import restrictions as R
 from flightpulse.plans import searches as S
+from flightpulse.sources import drops as X
 from flightpulse.sources import payloads as Y
 from flightpulse.streaming import totals as T
 
@@ -81,6 +82,11 @@ CASES = {
     "search_to_booking_ratio": M.SEARCH_TO_BOOKING_RATIO_SQL,
     "market_panel": M.MARKET_PANEL_SQL,
     "market_demand_scorecard": M.MARKET_DEMAND_SCORECARD_SQL,
+    "raw_file_ingest": X.RAW_FILE_INGEST_SQL,
+    "booking_curve": B.BOOKING_CURVE_SQL,
+    "policy_change_impact": P.POLICY_CHANGE_IMPACT_SQL,
+    "full_country_panel": N.FULL_COUNTRY_PANEL_SQL,
+    "full_country_scorecard": N.FULL_COUNTRY_SCORECARD_SQL,
 }
 
 
