@@ -24,6 +24,7 @@ from flightpulse.plans import demand as D
 from flightpulse.plans import indicators as E
 from flightpulse.plans import interest as I
 from flightpulse.plans import markets as M
+from flightpulse.plans import outlook as O
 from flightpulse.plans import policy as P
 from flightpulse.plans import restrictions as R
 from flightpulse.plans import searches as S
@@ -203,6 +204,20 @@ def alias_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return H.alias_conflicts(t.lookups, t.countries)
 
 
+def alias_proposals(spark: SparkSession, root: str) -> DataFrame:
+    """Country codes that feed names without an alias probably mean."""
+    booked = unmapped_names_report(spark, root).groupBy("name").agg(F.sum("rows").alias("rows"))
+    counted = unmapped_case_names(spark, root).select(F.lit("case_alias").alias("list_name"), F.col("country_region").alias("name"), "rows")
+    names = booked.select(F.lit("booking_alias").alias("list_name"), "name", "rows").unionByName(counted)
+    return H.alias_proposals(names, Landing(spark, root).lookups)
+
+
+def overlapping_files(spark: SparkSession, root: str) -> DataFrame:
+    """Ticket and search files that repeat each other's rows."""
+    t = Landing(spark, root)
+    return H.overlapping_files({"tickets": t.ticket_deltas, "searches": t.flight_searches})
+
+
 # ----------------------------------------------------------------- capacity
 
 
@@ -536,3 +551,20 @@ def market_border_status(spark: SparkSession, root: str) -> DataFrame:
 def search_to_booking_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Searches per booked passenger by market and month."""
     return M.search_to_booking_ratio(market_series(spark, root))
+
+
+def market_border_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every market day with its bookings and the border status valid on that day both ways."""
+    t = Landing(spark, root)
+    matrices = Y.of_source(t.landed_payloads, "border_matrix")
+    return M.market_border_history(market_panel(spark, root), matrices, R.border_cells(matrices, t.lookups), t.countries)
+
+
+def leading_indicator_strength(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly weekly signals foreshadow each market's bookings, by weeks of lead."""
+    return O.leading_indicator_strength(market_panel(spark, root))
+
+
+def market_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each market's passengers in the last four weeks, forecast from the weeks before."""
+    return O.market_demand_forecast(materialize(market_panel(spark, root)))

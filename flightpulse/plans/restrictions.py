@@ -33,7 +33,7 @@ def border_matrix_decode(payloads: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
-def _decoded_pairs(payloads: DataFrame, lookups: DataFrame) -> DataFrame:
+def border_cells(payloads: DataFrame, lookups: DataFrame) -> DataFrame:
     """Decoded matrix cells, one per snapshot day and pair: the higher payload wins a shared day."""
     decoded = P.border_matrix_decode(payloads, latest_map(border_rules(lookups), "key_text", "label", "entry_no"))
     w = Window.partitionBy("snapshot_date", "origin_iso3", "destination_iso3").orderBy(F.col("payload_id").desc())
@@ -46,7 +46,7 @@ def border_status_timeline(payloads: DataFrame, lookups: DataFrame) -> DataFrame
     The pair's first snapshot emits a row with a NULL previous status; a pair
     missing from a snapshot is skipped rather than treated as a change.
     """
-    pairs = _decoded_pairs(payloads, lookups)
+    pairs = border_cells(payloads, lookups)
     w = Window.partitionBy("origin_iso3", "destination_iso3").orderBy("snapshot_date")
     marked = pairs.withColumns({"previous_border": F.lag("border").over(w), "_n": F.row_number().over(w)})
     changed = marked.where((F.col("_n") == 1) | ~F.col("border").eqNullSafe(F.col("previous_border")))
@@ -65,7 +65,7 @@ def border_matrix_changes(
     matrices = P.of_source(payloads, "border_matrix")
     current_day = P.snapshot_as_of(matrices, as_of).agg(F.max("snapshot_date")).scalar()
     previous_day = matrices.where(F.col("snapshot_date") < current_day).agg(F.max("snapshot_date")).scalar()
-    pairs = _decoded_pairs(matrices, lookups)
+    pairs = border_cells(matrices, lookups)
     current = pairs.where(F.col("snapshot_date") == current_day)
     previous = pairs.where(F.col("snapshot_date") == previous_day).select(
         F.col("origin_iso3").alias("_o"), F.col("destination_iso3").alias("_d"), F.col("border").alias("border_previous")
