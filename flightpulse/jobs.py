@@ -24,6 +24,7 @@ from flightpulse.plans import demand as D
 from flightpulse.plans import indicators as E
 from flightpulse.plans import interest as I
 from flightpulse.plans import markets as M
+from flightpulse.plans import network as W
 from flightpulse.plans import outlook as O
 from flightpulse.plans import policy as P
 from flightpulse.plans import restrictions as R
@@ -31,7 +32,7 @@ from flightpulse.plans import searches as S
 from flightpulse.sources import drops as X
 from flightpulse.sources import ingest as G
 from flightpulse.sources import payloads as Y
-from flightpulse.sources.store import merge_by_key
+from flightpulse.sources.store import Product, merge_by_key, publish
 from flightpulse.sources.tables import Landing, materialize, run_dir, work_dir
 
 
@@ -258,6 +259,16 @@ def monthly_schedule_daily_routes(spark: SparkSession, root: str) -> DataFrame:
     return C.monthly_schedule_daily_routes(Landing(spark, root).flight_capacity)
 
 
+def connection_opportunities(spark: SparkSession, root: str) -> DataFrame:
+    """Searched country routes without direct flights, per month and country that could link them."""
+    return W.connection_opportunities(search_demand(spark, root), Landing(spark, root).flight_capacity)
+
+
+def country_reachability(spark: SparkSession, root: str) -> DataFrame:
+    """Countries that each country reaches per month, by number of flights."""
+    return W.country_reachability(Landing(spark, root).flight_capacity)
+
+
 # ----------------------------------------------------------------- cases
 
 
@@ -283,6 +294,11 @@ def unmapped_case_names(spark: SparkSession, root: str) -> DataFrame:
     return K.unmapped_case_names(t.case_reports, t.lookups)
 
 
+def imported_case_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Expected infected passengers per route and week."""
+    return K.imported_case_risk(bookings_by_travel_date(spark, root), case_rates(spark, root))
+
+
 # ----------------------------------------------------------------- interest
 
 
@@ -403,6 +419,11 @@ def entry_bulletin_latest(spark: SparkSession, root: str) -> DataFrame:
     return R.entry_bulletin_latest(Landing(spark, root).entry_bulletins)
 
 
+def entry_rule_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that each new entry bulletin added to or removed from a country's rules."""
+    return R.entry_rule_changes(Landing(spark, root).entry_bulletins)
+
+
 def bulletin_map_decode(spark: SparkSession, root: str) -> DataFrame:
     """The bulletin map as per-country entry text and restriction level."""
     return R.bulletin_map_decode(Landing(spark, root).landed_payloads)
@@ -568,3 +589,41 @@ def leading_indicator_strength(spark: SparkSession, root: str) -> DataFrame:
 def market_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Each market's passengers in the last four weeks, forecast from the weeks before."""
     return O.market_demand_forecast(materialize(market_panel(spark, root)))
+
+
+# ----------------------------------------------------------------- releases
+
+
+def products(spark: SparkSession, root: str) -> dict[str, Product]:
+    """The country and market panels and both full scorecards, from one reading of the feeds."""
+    t = Landing(spark, root)
+    purchases = materialize(B.bookings_by_purchase_date(t.ticket_deltas, t.ticket_history, t.lookups, t.countries))
+    trips = materialize(B.bookings_by_travel_date(t.ticket_deltas, t.ticket_history, t.lookups, t.countries))
+    searches = materialize(S.search_demand(t.flight_searches, t.locations, t.countries))
+    routes = materialize(C.route_capacity(t.flight_capacity, t.countries))
+    rates = materialize(K.case_rates(t.case_reports, t.lookups, t.countries))
+    interest = materialize(I.search_interest_panel(t.interest_series))
+    policy = materialize(P.policy_series(t.policy_tracker, t.countries, t.lookups))
+    closures = R.border_closures_by_destination(R.border_matrix_changes(t.landed_payloads, t.lookups, t.countries))
+
+    measures = N.country_measures(purchases, trips, searches, rates, interest, policy, C.country_capacity(routes))
+    countries = materialize(measures.select(*N.FULL_PANEL_COLUMNS))
+    scores = N.country_scorecard(countries, t.countries, closures, N.anchor(purchases, interest), N.INDEXED_MEASURES)
+
+    totals = materialize(M.market_totals(D.route_demand(purchases, searches, t.countries), trips, routes, t.countries))
+    attributes = M.country_day_attributes(rates, interest, M.filled_policy(policy))
+    days = M.panel_days(totals)
+    anchor_day = M.market_anchor(days, interest)
+    markets = materialize(M.with_both_ends(days, attributes))
+    return {
+        "country_panel": Product(N.annotated_country_panel(countries, t.countries), ("country_code", "date"), "date"),
+        "country_scorecard": Product(N.with_geography(scores, t.countries), ("country_code", "indexed_on")),
+        "market_panel": Product(M.market_panel(markets), ("market", "date"), "date"),
+        "market_scorecard": Product(M.market_scorecard(M.compared_days(markets, anchor_day), anchor_day), ("market", "indexed_on")),
+    }
+
+
+def product_release(spark: SparkSession, root: str) -> DataFrame:
+    """Build both panels and both scorecards and publish them together; one row per product."""
+    released = publish(spark, products(spark, root), state_dir(spark, "product_release", root))
+    return released.select("product", "rows", "entities", "first_date", "last_date")

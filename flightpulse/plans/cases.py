@@ -8,10 +8,10 @@ window partitioned by country.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightpulse.functions.columns import per_capita
+from flightpulse.functions.columns import nonzero_ratio, per_capita, week_start
 from flightpulse.operators.geography import alias_map, small
 from flightpulse.operators.timeseries import increments
 
@@ -101,6 +101,32 @@ def unmapped_case_names(cases: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
+def imported_case_risk(trips: DataFrame, rates: DataFrame, days: int = 14) -> DataFrame:
+    """Expected infected passengers per route and week, from the origin's new cases of the ``days`` before each trip.
+
+    Every day's rate is given to the days it counts for, so trips meet their rate in a join by day.
+    ``rated_passengers`` are those whose origin has a known rate; ``share`` is the
+    route's part of all expected cases of its destination and week.
+    """
+    known = rates.where(F.col("new_cases_per_100k").isNotNull())
+    ahead = F.explode(F.sequence(F.date_add("date", 1), F.date_add("date", days)))
+    recent = known.select(F.col("country_code").alias("orig_code"), ahead.alias("travel_date"), "new_cases_per_100k")
+    summed = recent.groupBy("orig_code", "travel_date").agg(F.sum("new_cases_per_100k").alias("rate"))
+    abroad = trips.where((F.col("orig_code") != F.col("dest_code")) & (F.col("pax") != 0))
+    weekly = (
+        abroad.groupBy("orig_code", "dest_code", "travel_date").agg(F.sum("pax").alias("pax"))
+        .join(small(summed), ["orig_code", "travel_date"], "left")
+        .groupBy("orig_code", "dest_code", week_start("travel_date").alias("week"))
+        .agg(
+            F.sum("pax").alias("passengers"),
+            F.coalesce(F.sum(F.when(F.col("rate").isNotNull(), F.col("pax"))), F.lit(0)).alias("rated_passengers"),
+            F.sum(F.col("pax") * F.col("rate") / 100_000).alias("expected_cases"),
+        )
+    )
+    arriving = F.sum("expected_cases").over(Window.partitionBy("dest_code", "week"))
+    return weekly.withColumn("share", nonzero_ratio("expected_cases", arriving))
+
+
 # Reference SQL (DuckDB dialect) over the landed tables, used to test the jobs above.
 
 CASE_SERIES_SQL = """
@@ -168,3 +194,25 @@ SELECT l.country_region, l.rows, l.last_date,
                         AND u.measure = 'confirmed'), 0) AS BIGINT) AS confirmed
 FROM l
 """
+
+
+def _imported_case_risk_sql() -> str:
+    from flightpulse.plans.bookings import BOOKINGS_BY_TRAVEL_DATE_SQL
+
+    return f"""
+WITH c AS ({CASE_RATES_SQL}),
+t AS (SELECT * FROM ({BOOKINGS_BY_TRAVEL_DATE_SQL}) WHERE orig_code <> dest_code AND pax <> 0),
+r AS (
+    SELECT k.orig_code, k.travel_date, SUM(new_cases_per_100k) AS rate FROM (SELECT DISTINCT orig_code, travel_date FROM t) k
+    JOIN c ON c.country_code = k.orig_code AND c.date BETWEEN k.travel_date - 14 AND k.travel_date - 1 GROUP BY ALL
+),
+w AS (
+    SELECT t.orig_code, dest_code, CAST(date_trunc('week', t.travel_date) AS DATE) AS week, CAST(SUM(pax) AS BIGINT) AS passengers,
+           CAST(COALESCE(SUM(pax) FILTER (WHERE rate IS NOT NULL), 0) AS BIGINT) AS rated_passengers, SUM(pax * rate / 100000) AS expected_cases
+    FROM t LEFT JOIN r ON r.orig_code = t.orig_code AND r.travel_date = t.travel_date GROUP BY ALL
+)
+SELECT *, expected_cases / nullif(SUM(expected_cases) OVER (PARTITION BY dest_code, week), 0) AS share FROM w
+"""
+
+
+IMPORTED_CASE_RISK_SQL = _imported_case_risk_sql()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import clean_bulletin_html, html_text, restriction_level_code, restriction_level_label
@@ -164,6 +164,26 @@ def restriction_pages(payloads: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
+def entry_rule_changes(bulletins: DataFrame) -> DataFrame:
+    """What each new entry bulletin added to or removed from a country's entry rules, line by line.
+
+    All rows of a country with the same time form one version, the set of their lines in
+    plain text.  The first version emits nothing.
+    """
+    def plain(line: Column) -> Column:
+        text = F.regexp_replace(F.replace(line, F.lit("&#32;"), F.lit(" ")), "<[^>]*>", "")
+        return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+    lines = F.transform(F.split("latest_regulations", "<br/>"), plain)
+    texts = bulletins.where(F.col("latest_regulations").isNotNull()).select("country_code", "updated", F.filter(lines, lambda line: line != "").alias("lines"))
+    versions = texts.groupBy("country_code", "updated").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
+    by_time = Window.partitionBy("country_code").orderBy("updated")
+    steps = versions.withColumns({"previous_updated": F.lag("updated").over(by_time), "before": F.lag("lines").over(by_time)}).where("previous_updated is not null")
+    both = F.create_map(F.lit("added"), F.array_except("lines", "before"), F.lit("removed"), F.array_except("before", "lines"))
+    changed = steps.select("country_code", "updated", "previous_updated", F.explode(both).alias("change", "lines"))
+    return changed.withColumn("line", F.explode("lines")).drop("lines")
+
+
 # Reference SQL (DuckDB dialect) over the landed tables, used to test the jobs above.
 
 SNAPSHOT_AS_OF_SQL = """
@@ -324,3 +344,20 @@ SELECT payload_id, country_code, html, regexp_replace(raw_text, '^\\s+|\\s+$', '
        CASE level WHEN 1 THEN 'Partially Restrictive' WHEN 2 THEN 'Totally Restrictive' WHEN 3 THEN 'Not Restrictive' END AS label
 FROM t
 """
+
+ENTRY_RULE_CHANGES_SQL = r"""
+WITH l AS (
+    SELECT country_code, updated, trim(regexp_replace(regexp_replace(replace(line, '&#32;', ' '), '<[^>]*>', '', 'g'), '\s+', ' ', 'g')) AS line
+    FROM (SELECT country_code, updated, unnest(string_split(latest_regulations, '<br/>')) AS line FROM entry_bulletins WHERE latest_regulations IS NOT NULL)
+),
+v AS (
+    SELECT country_code, updated, lag(updated) OVER (PARTITION BY country_code ORDER BY updated) AS previous_updated
+    FROM (SELECT DISTINCT country_code, updated FROM entry_bulletins WHERE latest_regulations IS NOT NULL)
+)
+SELECT DISTINCT v.*, 'added' AS change, line FROM v JOIN l USING (country_code, updated)
+WHERE previous_updated IS NOT NULL AND line <> ''
+  AND NOT EXISTS (FROM l b WHERE b.country_code = v.country_code AND b.updated = v.previous_updated AND b.line = l.line)
+UNION ALL
+SELECT DISTINCT v.*, 'removed', line FROM v JOIN l ON l.country_code = v.country_code AND l.updated = v.previous_updated
+WHERE line <> '' AND NOT EXISTS (FROM l b WHERE b.country_code = v.country_code AND b.updated = v.updated AND b.line = l.line)
+"""

@@ -14,6 +14,7 @@ from flightpulse.plans import demand as D
 from flightpulse.plans import indicators as E
 from flightpulse.plans import interest as I
 from flightpulse.plans import markets as M
+from flightpulse.plans import network as W
 from flightpulse.plans import outlook as O
 from flightpulse.plans import policy as P
 from flightpulse.plans import restrictions as R
@@ -84,6 +85,10 @@ CASES = {
     "market_panel": M.MARKET_PANEL_SQL,
     "market_demand_scorecard": M.MARKET_DEMAND_SCORECARD_SQL,
     "raw_file_ingest": X.RAW_FILE_INGEST_SQL,
+    "connection_opportunities": W.CONNECTION_OPPORTUNITIES_SQL,
+    "country_reachability": W.COUNTRY_REACHABILITY_SQL,
+    "imported_case_risk": K.IMPORTED_CASE_RISK_SQL,
+    "entry_rule_changes": R.ENTRY_RULE_CHANGES_SQL,
     "leading_indicator_strength": O.LEADING_INDICATOR_STRENGTH_SQL,
     "market_border_history": M.MARKET_BORDER_HISTORY_SQL,
     "alias_proposals": H.ALIAS_PROPOSALS_SQL,
