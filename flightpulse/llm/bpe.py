@@ -179,6 +179,6 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-def with_tokens(docs: DataFrame, content: str) -> DataFrame:
-    """``docs`` with ``ids`` (array of int), the tokens of the whole text."""
-    return docs.withColumn("ids", encode(F.col("text"), content))
+def with_tokens(docs: DataFrame, content: str, name: str = "ids") -> DataFrame:
+    """``docs`` with ``name`` (array of int), the tokens of the whole text."""
+    return docs.withColumn(name, encode(F.col("text"), content))

@@ -190,5 +190,5 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def deduplicated(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each component: that of the smallest ``doc_id``."""
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
-    staying = near_duplicates(docs, words, percent).groupBy("root").agg(first.alias("_row")).select("_row")
-    return docs.withColumn("_row", row_key()).join(staying, "_row").dropDuplicates(["_row"]).drop("_row")
+    staying = near_duplicates(docs, words, percent).groupBy("root").agg(first.alias("row")).select("row")
+    return docs.select(F.struct("*").alias("doc"), row_key().alias("row")).join(staying, "row").dropDuplicates(["row"]).select("doc.*")
