@@ -2,7 +2,11 @@
 
 Each stage is a function of ``(spark, docs, root)``; ``root`` is the folder of
 the corpus tables.  A stage sees only what the one before it kept.  All stages
-but the last return the columns of ``docs``.
+but the last return the columns of ``docs``, whatever else these are called.
+
+Defined cases: null and empty texts are not toxic, are nobody's near-duplicate, have nothing
+to cut and no tokens, and each stays once.  Of repeated documents one stays.  An empty
+table stays empty.
 """
 
 from __future__ import annotations
@@ -40,14 +44,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the source weights want them: not at all, once or twice."""
     copies = mixture.mix(docs).select("row", "copies").dropDuplicates(["row"])
-    taken = docs.withColumn("row", mixture.row_key()).join(copies, "row")
-    return taken.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    taken = docs.select(F.struct("*").alias("doc"), mixture.row_key().alias("row")).join(copies, "row")
+    return taken.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with the token ids of their texts."""
+    """Documents with the tokens of their texts as ``ids``, or as ``token_ids`` where they have ``ids`` already."""
     small_batches(spark)
-    return bpe.with_tokens(docs, bpe.read_vocabulary(vocabulary_path()))
+    return bpe.with_tokens(docs, bpe.read_vocabulary(vocabulary_path()), "token_ids" if "ids" in docs.columns else "ids")
 
 
 STAGES = [
