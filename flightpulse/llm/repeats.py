@@ -38,6 +38,7 @@ BLOCK = 1 << 21
 INDEXED = 1 << 18
 STRETCHES = 1000
 BASE = 0x9E3779B97F4A7C15
+FOUND = ("kept", "n_bytes", "n_removed", "n_spans")
 
 
 @lru_cache(maxsize=1)
@@ -216,9 +217,8 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     Columns of these names in ``docs`` are replaced.
     """
     known = [c for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
-    new = ["kept", "n_bytes", "n_removed", "n_spans"]
     # The other columns travel as one, so that none of them clashes with a name used here.
-    others = F.struct(*[c for c in docs.columns if c not in ("text", *new)]).alias("others")
+    others = F.struct(*[c for c in docs.columns if c not in ("text", *FOUND)]).alias("others")
     keyed = docs.select(F.xxhash64(*known).alias("row"), "text", others)
     # All steps that need texts read them in this one distribution.
     texts = keyed.select("row", F.coalesce("text", F.lit("")).alias("text")).repartition("row")
@@ -252,4 +252,4 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     listed = parts.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("parts"))
     rest = texts.join(listed, "row", "left").mapInPandas(_removed, "row long, kept binary, n_bytes long, n_removed long, n_spans long")
     # Rows that are equal in all columns have one entry here and as many in `rest` as they are.
-    return keyed.drop("text").dropDuplicates(["row"]).join(rest, "row").select("others.*", *new)
+    return keyed.drop("text").dropDuplicates(["row"]).join(rest, "row").select("others.*", *FOUND)

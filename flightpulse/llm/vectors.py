@@ -3,10 +3,9 @@
 Vectors are compared within their label.  A label's distinct vectors are dealt
 to shards of bounded size, each shard gets one graph, and every vector of the label
 queries every shard.  A query whose whole beam is close enough searches again
-with a wider one.  Each search is then audited: for some of its queries all
-vectors of the shard are compared, and if too many neighbours were missed, all
-queries search again with twice the beam.  Found pairs are confirmed by their cosine in
-double precision.
+with a wider one.  Each search is audited first: for some of its queries all
+vectors of the shard are compared, and as long as too many neighbours are missed, the
+beam is doubled.  Found pairs are confirmed by their cosine in double precision.
 
 Equal vectors count as one node with copies.  Tasks return, per vector, the number of
 links and only as many links as connect its group.
@@ -30,6 +29,8 @@ from flightpulse.llm.components import components, spanning
 from flightpulse.sources.tables import materialize
 
 SHARD = 16_384
+# Queries answered at once: each may link with a whole shard.
+BLOCK = 1024
 GROUP = ["label", "length"]
 GRAPH = "label long, length int, shard long, shards long, node long, copies long, embedding array<float>, links array<array<int>>"
 
@@ -52,52 +53,71 @@ def _graph(rows: pd.DataFrame) -> graphs.Graph:
     return graphs.Graph(_unit(rows["embedding"]).astype(np.float32), levels, 0)
 
 
-def close_pairs(graph: graphs.Graph, queries: np.ndarray, least: float, beam: int, audited: int, recall: float) -> tuple[np.ndarray, np.ndarray]:
-    """Queries and nodes whose similarity is about ``least`` or more, found with beams that pass the audit."""
+def search(graph: graphs.Graph, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Queries and nodes whose similarity is ``least`` or more; where a whole beam is, its query searches with a wider one."""
     n = len(graph.vectors)
-    sample = np.random.default_rng(n).permutation(len(queries))[:audited]
-    true = queries[sample] @ graph.vectors.T
-    # The nearest node counts too, so that an audit means something where there are few close pairs.
-    wanted = (true >= least) | (true >= true.max(axis=1, keepdims=True))
-    while True:
-        open_, width, pairs = np.arange(len(queries)), min(beam, n), []
-        found = np.zeros(wanted.shape, dtype=bool)
-        place = np.full(len(queries), -1)
-        place[sample] = np.arange(len(sample))
-        while len(open_):
-            nodes, near = graph.search(queries[open_], width)
-            full = (near[:, -1] >= least) & (width < n)
-            settled = np.flatnonzero(~full)
-            q, k = np.nonzero(nodes[settled] != graphs.NOBODY)
-            query, node, close = open_[settled[q]], nodes[settled[q], k], near[settled[q], k] >= least
-            pairs.append((query[close], node[close]))
-            checked = place[query] >= 0
-            found[place[query[checked]], node[checked]] = True
-            open_, width = open_[full], min(2 * width, n)
-        if beam >= n or (found & wanted).sum() >= recall * wanted.sum():
-            return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
+    open_, width, pairs = np.arange(len(queries)), min(beam, n), []
+    while len(open_):
+        nodes, near = graph.search(queries[open_], width)
+        full = (near[:, -1] >= least) & (width < n)
+        q, k = np.nonzero((nodes != graphs.NOBODY) & (near >= least) & ~full[:, None])
+        pairs.append((open_[q], nodes[q, k]))
+        open_, width = open_[full], min(2 * width, n)
+    return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
+
+
+def passing_beam(graph: graphs.Graph, queries: np.ndarray, own: np.ndarray, least: float, beam: int, recall: float) -> int:
+    """The first of ``beam`` and its doubles with which the queries find their nearest node and their close ones.
+
+    ``own`` is each query's place in the graph, or -1; a query does not count as its own neighbour.
+    Both shares must reach ``recall``, so neither hides what the other misses.
+    """
+    n = len(graph.vectors)
+    true = queries @ graph.vectors.T
+    inside = np.flatnonzero(own >= 0)
+    true[inside, own[inside]] = -np.inf
+    nearest = true.argmax(axis=1)
+    close = true >= least
+    while beam < n:
+        nodes, _ = graph.search(queries, beam)
+        found_nearest = (nodes == nearest[:, None]).any(axis=1)
+        found = np.zeros_like(close)
+        found[search(graph, queries, least, beam)] = True
+        if found_nearest.mean() >= recall and (found & close).sum() >= recall * close.sum():
+            break
         beam *= 2
+    return beam
 
 
 def _queried(shard: pd.DataFrame, asking: pd.DataFrame, least: float, beam: int, audited: int, recall: float) -> pd.DataFrame:
-    """Per asking node with links in this shard: their number, copies counted, and a link that connects its group."""
+    """Per asking node with links in this shard: their number, copies counted, and a link that connects its group.
+
+    Queries are answered in blocks, and only the links that connect groups outlast a block.
+    """
     out = pd.DataFrame({"node": [], "n_links": [], "root": []}, dtype="int64")
     if shard.empty or asking.empty:
         return out
     shard = shard.sort_values("node", ignore_index=True)
-    exact, own = _unit(asking["embedding"]), _unit(shard["embedding"])
-    query, node = close_pairs(_graph(shard), exact.astype(np.float32), least - 1e-5, beam, audited, recall)
-    asks, has = asking["node"].to_numpy(), shard["node"].to_numpy()
-    keep = asks[query] != has[node]
-    query, node = query[keep], node[keep]
-    sure = np.concatenate(
-        [np.empty(0, dtype=bool)]
-        + [np.einsum("nd,nd->n", exact[query[i : i + 65536]], own[node[i : i + 65536]]) >= least for i in range(0, len(query), 65536)]
-    )
-    query, node = query[sure], node[sure]
-    counts = np.bincount(query, weights=shard["copies"].to_numpy()[node], minlength=len(asks)).astype(np.int64)
+    exact, unit = _unit(asking["embedding"]), _unit(shard["embedding"])
+    asks, has, copies = asking["node"].to_numpy(), shard["node"].to_numpy(), shard["copies"].to_numpy()
+    at = np.minimum(np.searchsorted(has, asks), len(has) - 1)
+    own = np.where(has[at] == asks, at, -1)
+    graph, queries = _graph(shard), exact.astype(np.float32)
+    sample = np.random.default_rng(len(shard)).permutation(len(queries))[:audited]
+    beam = passing_beam(graph, queries[sample], own[sample], least - 1e-5, beam, recall)
+    counts = np.zeros(len(asks), dtype=np.int64)
+    a, b = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    for start in range(0, len(asks), BLOCK):
+        query, node = search(graph, queries[start : start + BLOCK], least - 1e-5, beam)
+        query = query + start
+        keep = own[query] != node
+        query, node = query[keep], node[keep]
+        sure = [np.einsum("nd,nd->n", exact[query[i : i + 65536]], unit[node[i : i + 65536]]) >= least for i in range(0, len(query), 65536)]
+        sure = np.concatenate([np.empty(0, dtype=bool), *sure])
+        query, node = query[sure], node[sure]
+        counts += np.bincount(query, weights=copies[node], minlength=len(asks)).astype(np.int64)
+        a, b = spanning(np.concatenate([a, asks[query]]), np.concatenate([b, has[node]]))
     linked = np.flatnonzero(counts)
-    a, b = spanning(asks[query], has[node])
     return pd.concat(
         [out, pd.DataFrame({"node": asks[linked], "n_links": counts[linked], "root": asks[linked]}), pd.DataFrame({"node": a, "n_links": 0, "root": b})]
     )
@@ -129,8 +149,8 @@ def near_duplicates(
     key = [*GROUP, "shard", "block"]
     searched = indexed.withColumn("block", others).groupBy(*key)
     asking = ordered.withColumnRenamed("shard", "block").withColumn("shard", others).select(*key, "node", "embedding").groupBy(*key)
-    search = partial(_queried, least=least, beam=beam, audited=audited, recall=recall)
-    found = materialize(searched.cogroup(asking).applyInPandas(lambda a, b: search(a, b), "node long, n_links long, root long"))
+    ask = partial(_queried, least=least, beam=beam, audited=audited, recall=recall)
+    found = materialize(searched.cogroup(asking).applyInPandas(lambda a, b: ask(a, b), "node long, n_links long, root long"))
 
     roots = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
