@@ -36,9 +36,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without strings of 200 bytes that occur more than once; characters cut in half become U+FFFD."""
     small_batches(spark)
+    # Columns that are called like the findings stand aside meanwhile.
+    aside = {c: f"{c} of the document" for c in repeats.FOUND if c in docs.columns}
     text = F.make_valid_utf8(F.col("kept").cast("string"))
-    rest = repeats.without_repeats(docs).withColumn("text", text)
-    return rest.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    rest = repeats.without_repeats(docs.withColumnsRenamed(aside)).withColumn("text", text).drop(*repeats.FOUND)
+    back = rest.withColumnsRenamed({new: old for old, new in aside.items()})
+    return back.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
