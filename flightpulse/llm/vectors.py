@@ -29,8 +29,11 @@ from flightpulse.llm.components import components, spanning
 from flightpulse.sources.tables import materialize
 
 SHARD = 16_384
-# Queries answered at once: each may link with a whole shard.
+# Queries answered first, and links that the queries answered together may have after that.
 BLOCK = 1024
+PAIRS = 1 << 24
+# Share of nearest nodes that an audit must find; they are harder to find than close ones and cost nothing if missed.
+NEAREST = 0.9
 GROUP = ["label", "length"]
 GRAPH = "label long, length int, shard long, shards long, node long, copies long, embedding array<float>, links array<array<int>>"
 
@@ -70,7 +73,8 @@ def passing_beam(graph: graphs.Graph, queries: np.ndarray, own: np.ndarray, leas
     """The first of ``beam`` and its doubles with which the queries find their nearest node and their close ones.
 
     ``own`` is each query's place in the graph, or -1; a query does not count as its own neighbour.
-    Both shares must reach ``recall``, so neither hides what the other misses.
+    ``recall`` is the share of close nodes to find.  Where there are few, the nearest ones
+    (:data:`NEAREST`) still show whether the search gets around.
     """
     n = len(graph.vectors)
     true = queries @ graph.vectors.T
@@ -83,7 +87,7 @@ def passing_beam(graph: graphs.Graph, queries: np.ndarray, own: np.ndarray, leas
         found_nearest = (nodes == nearest[:, None]).any(axis=1)
         found = np.zeros_like(close)
         found[search(graph, queries, least, beam)] = True
-        if found_nearest.mean() >= recall and (found & close).sum() >= recall * close.sum():
+        if found_nearest.mean() >= NEAREST and (found & close).sum() >= recall * close.sum():
             break
         beam *= 2
     return beam
@@ -92,12 +96,13 @@ def passing_beam(graph: graphs.Graph, queries: np.ndarray, own: np.ndarray, leas
 def _queried(shard: pd.DataFrame, asking: pd.DataFrame, least: float, beam: int, audited: int, recall: float) -> pd.DataFrame:
     """Per asking node with links in this shard: their number, copies counted, and a link that connects its group.
 
-    Queries are answered in blocks, and only the links that connect groups outlast a block.
+    Queries are answered in blocks, and only the links that connect groups outlast a block.  Nodes come in
+    the order of their hashes, so the links of one block tell how many queries the next can take.
     """
     out = pd.DataFrame({"node": [], "n_links": [], "root": []}, dtype="int64")
     if shard.empty or asking.empty:
         return out
-    shard = shard.sort_values("node", ignore_index=True)
+    shard, asking = (rows.sort_values("node", ignore_index=True) for rows in (shard, asking))
     exact, unit = _unit(asking["embedding"]), _unit(shard["embedding"])
     asks, has, copies = asking["node"].to_numpy(), shard["node"].to_numpy(), shard["copies"].to_numpy()
     at = np.minimum(np.searchsorted(has, asks), len(has) - 1)
@@ -107,9 +112,11 @@ def _queried(shard: pd.DataFrame, asking: pd.DataFrame, least: float, beam: int,
     beam = passing_beam(graph, queries[sample], own[sample], least - 1e-5, beam, recall)
     counts = np.zeros(len(asks), dtype=np.int64)
     a, b = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    for start in range(0, len(asks), BLOCK):
-        query, node = search(graph, queries[start : start + BLOCK], least - 1e-5, beam)
-        query = query + start
+    start, size = 0, BLOCK
+    while start < len(asks):
+        query, node = search(graph, queries[start : start + size], least - 1e-5, beam)
+        query, start = query + start, start + size
+        size = min(max(PAIRS * size // max(len(query), 1), 1), len(asks))
         keep = own[query] != node
         query, node = query[keep], node[keep]
         sure = [np.einsum("nd,nd->n", exact[query[i : i + 65536]], unit[node[i : i + 65536]]) >= least for i in range(0, len(query), 65536)]
