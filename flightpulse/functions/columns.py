@@ -42,17 +42,6 @@ def market_key(a, b) -> Column:
     return F.when(a <= b, F.concat(a, F.lit("-"), b)).otherwise(F.concat(b, F.lit("-"), a))
 
 
-def ordered_pair(a, b, first_value, second_value) -> tuple[Column, Column]:
-    """Return (value of the smaller code, value of the larger code).
-
-    Names and other attributes follow the code order, not their own order.
-    """
-    a, b = col(a), col(b)
-    swap = a > b
-    fv, sv = col(first_value), col(second_value)
-    return F.when(swap, sv).otherwise(fv), F.when(swap, fv).otherwise(sv)
-
-
 def month_start(d) -> Column:
     return F.trunc(col(d), "month")
 
@@ -115,12 +104,6 @@ def parse_month_label(c) -> Column:
     return F.when(ok, F.try_to_date(F.initcap(F.lower(s)), "MMM yyyy"))
 
 
-def parse_month_dash(c) -> Column:
-    """Parse ``Mon-yyyy`` (as SDMX time labels write it) to the first day of the month."""
-    s = F.trim(col(c))
-    return F.try_to_date(F.initcap(F.lower(s)), "MMM-yyyy")
-
-
 def one_year_later(d) -> Column:
     """The same calendar day a year later; 29 February maps to 28 February."""
     return F.add_months(col(d), 12)
@@ -249,30 +232,6 @@ def sum_or_zero(c) -> Column:
     return F.coalesce(F.sum(col(c)), F.lit(0))
 
 
-def sum_when(cond: Column, c) -> Column:
-    """Sum of ``c`` over rows meeting ``cond``; NULL when no row meets it."""
-    return F.sum(F.when(cond, F.coalesce(col(c), F.lit(0))))
-
-
-def yyyymmdd_text_to_date(c) -> Column:
-    """Eight digits ``yyyyMMdd`` in a string as a date; NULL when not a valid day."""
-    return F.try_to_date(col(c), "yyyyMMdd")
-
-
-def all_present(*cols) -> Column:
-    """True when every given column is non-NULL."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & col(c).isNotNull()
-    return cond
-
-
-def finite_or_null(c) -> Column:
-    """NaN and either infinity become NULL."""
-    x = col(c)
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
-
-
 def try_ratio(num, den) -> Column:
     """num / den as a double; NULL when either is NULL or the divisor is 0."""
     return nonzero_ratio(num, den)

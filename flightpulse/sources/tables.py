@@ -119,12 +119,6 @@ class Files:
         if fs.exists(p):
             fs.delete(p, True)
 
-    def write_text(self, path: str, text: str) -> None:
-        p, fs = self._fs(path)
-        out = fs.create(p, True)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-
     def rename(self, src: str, dst: str) -> bool:
         ps, fs = self._fs(src)
         pd, _ = self._fs(dst)
