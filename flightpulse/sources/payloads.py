@@ -278,6 +278,10 @@ PAGE_SCHEMA = T.StructType(
 )
 
 
+# HTML tags that have no end tag.
+NEVER_CLOSED = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
+
+
 class _RowCollector(HTMLParser):
     """Collects, per row block, the text of its first direct child divs."""
 
@@ -285,33 +289,38 @@ class _RowCollector(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.width = width
         self.rows: list[list[str | None]] = []
-        self.stack: list[str] = []  # 'row', 'cell' or 'div' per open div
+        # Open tags with their part on the page: 'row', 'cell' or 'inside'.
+        self.stack: list[tuple[str, str]] = []
         self.cell: list[str] | None = None
 
     def handle_starttag(self, tag, attrs):
-        if tag != "div":
+        if tag in NEVER_CLOSED:
             return
-        cls = dict(attrs).get("class")
-        if cls == PAGE_ROW_CLASS:
-            self.stack.append("row")
-            self.rows.append([])
-        elif self.stack and self.stack[-1] == "row":
-            self.stack.append("cell")
-            self.cell = []
-        else:
-            self.stack.append("div")
+        part = "inside"
+        if tag == "div":
+            # A new block ends an open paragraph.
+            while self.stack and self.stack[-1] == ("p", "inside"):
+                self.stack.pop()
+            if dict(attrs).get("class") == PAGE_ROW_CLASS:
+                part = "row"
+                self.rows.append([])
+            elif self.stack and self.stack[-1][1] == "row":
+                part = "cell"
+                self.cell = []
+        self.stack.append((tag, part))
 
     def handle_endtag(self, tag):
-        if tag != "div" or not self.stack:
-            return
-        kind = self.stack.pop()
-        if kind == "cell":
-            if len(self.rows[-1]) < self.width:
-                self.rows[-1].append("".join(self.cell or []).strip())
-            self.cell = None
+        # An end tag also ends what was left open within; without a start it means nothing.
+        ended = None
+        while ended != tag and any(open_tag == tag for open_tag, _ in self.stack):
+            ended, part = self.stack.pop()
+            if part == "cell":
+                if len(self.rows[-1]) < self.width:
+                    self.rows[-1].append("".join(self.cell or []).strip())
+                self.cell = None
 
     def handle_data(self, data):
-        if self.cell is not None and "cell" in self.stack:
+        if self.cell is not None:
             self.cell.append(data)
 
 

@@ -96,6 +96,12 @@ def test_restriction_page_rows(spark):
     ]
 
 
+def test_restriction_rows_have_direct_child_blocks_only(spark):
+    html = f'<div class="{P.PAGE_ROW_CLASS}"><span><div>wrapped</div></span><div>Aland<br><div>in it</div></div><p>between<div>Open</div></div><div>after</div>'
+    out = P.restriction_page_rows(_frame(spark, [(6, "restriction_page", DAY, html)])).collect()
+    assert [(r["country"], r["borders"], r["proposed_end_date"]) for r in out] == [("Alandin it", "Open", None)]
+
+
 def test_snapshot_as_of_keeps_all_rows_of_the_newest_day(spark):
     rows = [
         (1, "a", dt.date(2021, 6, 1), "x"),

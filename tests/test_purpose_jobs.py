@@ -109,16 +109,16 @@ def test_alias_conflicts_can_fail_for_lists_in_use(spark):
         alias_conflicts(lookups, countries, fail_for=("case_alias",)).collect()
 
 
-def test_wide_country_jobs_extend_the_narrow_ones(spark, smoke_dir):
+def test_full_country_jobs_extend_the_narrow_ones(spark, smoke_dir):
     from flightpulse import jobs
 
-    wide = jobs.country_panel_by_travel_type(spark, smoke_dir)
-    parts = [F.coalesce(F.col(f"dds_trips_{t.lower()}"), F.lit(0)) for t in N.TRAVEL_TYPES]
-    assert wide.where(F.col("dds_trips") > 0).count() > 0
-    # Trips whose countries have no region have no travel type.
-    assert wide.where(sum(parts) > F.col("dds_trips")).count() == 0
+    full = jobs.full_country_panel(spark, smoke_dir).persist()
+    for flow in (*N.FLOWS, "flights", "cancellations"):
+        parts = [F.coalesce(F.col(f"{flow}_{t.lower()}"), F.lit(0)) for t in N.TRAVEL_TYPES]
+        assert full.where(F.col(flow) > 0).count() > 0
+        assert full.where(sum(parts) != F.col(flow)).count() == 0
 
-    card = jobs.country_scorecard_by_travel_type(spark, smoke_dir)
+    card = jobs.full_country_scorecard(spark, smoke_dir)
     assert {f"{m}_index" for m in N.INDEXED_MEASURES} < set(card.columns)
     narrow = jobs.country_scorecard(spark, smoke_dir)
     assert narrow.exceptAll(card.select(*narrow.columns)).count() == 0
