@@ -32,7 +32,7 @@ from flightpulse.plans import searches as S
 from flightpulse.sources import drops as X
 from flightpulse.sources import ingest as G
 from flightpulse.sources import payloads as Y
-from flightpulse.sources.store import Product, merge_by_key, publish
+from flightpulse.sources.store import Product, publish, read_parts, replace_parts, stored_parts
 from flightpulse.sources.tables import Landing, materialize, run_dir, work_dir
 
 
@@ -175,10 +175,16 @@ def route_demand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_demand_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge this run's route demand into the stored demand table and return the stored table."""
-    rows = route_demand(spark, root).drop("pos_name", "travel_type")
+    """Recompute the months of stored route demand whose input changed since the last run, and return the stored table."""
+    t = Landing(spark, root)
+    feeds = (t.ticket_deltas, t.ticket_history, t.flight_searches, t.lookups, t.locations, t.countries)
     target = state_dir(spark, "route_demand", root)
-    return merge_by_key(spark, rows, target, D.DEMAND_KEY)
+    notes = D.input_notes(*feeds)
+    months = D.months_to_renew(stored_parts(spark, target).notes, notes)
+    if months:
+        rows = D.demand_of_months(months, notes, *feeds).withColumn("month", F.trunc("date", "month"))
+        replace_parts(spark, rows, target, "month", {str(m) for m in months}, notes)
+    return read_parts(spark, target, D.STORED_DEMAND)
 
 
 def raw_file_ingest(spark: SparkSession, root: str) -> DataFrame:

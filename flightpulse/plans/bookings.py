@@ -161,6 +161,19 @@ def _typed(df: DataFrame, codes=("orig_code", "dest_code"), regions=("orig_regio
     return df.withColumn("travel_type", travel_type(codes[0], codes[1], regions[0], regions[1])).drop(*regions)
 
 
+def purchase_rows(deltas: DataFrame, history: DataFrame) -> DataFrame:
+    """Curated delta rows and purchase-basis history with a purchase day, names as written; ``in_history`` tells them apart."""
+    cols = [*FACT_KEY, "pax"]
+    old = purchase_history(history).where(F.col("purchase_date").isNotNull())
+    current = curated_ticket_rows(deltas).select(*cols, F.lit(False).alias("in_history"))
+    return current.unionByName(old.select(*cols, F.lit(True).alias("in_history")))
+
+
+def in_baseline(year: int = BASELINE_YEAR) -> F.Column:
+    """Whether a row of :func:`purchase_rows` belongs to the history of the baseline year."""
+    return F.col("in_history") & (F.year("purchase_date") == year)
+
+
 def bookings_by_purchase_date(
     deltas: DataFrame,
     history: DataFrame,
@@ -175,14 +188,27 @@ def bookings_by_purchase_date(
     rows after it; each prior row moves one calendar year forward (29 February
     lands on 28 February) and counts up to the latest current purchase day.
     """
-    cols = ["purchase_date", "country_of_sale", "orig_country", "dest_country", "travel_month", "pax"]
-    hist = purchase_history(history).where(F.col("purchase_date").isNotNull()).select(*cols).withColumn("_hist", F.lit(True))
-    cur = curated_ticket_rows(deltas).select(*cols).withColumn("_hist", F.lit(False))
-    rows = clean_resolved(cur.unionByName(hist), lookups, countries)
-
-    is_baseline = F.col("_hist") & (F.year("purchase_date") == baseline_year)
-    last_baseline = F.coalesce(rows.where(is_baseline).agg(F.max("purchase_date")).scalar(), F.lit(BEFORE_ALL_DAYS))
-    in_prior = is_baseline | (F.col("purchase_date") > last_baseline)
+    rows = purchase_rows(deltas, history)
+    baseline = clean_resolved(rows.where(in_baseline(baseline_year)), lookups, countries)
+    return against_prior_year(rows, lookups, countries, baseline.agg(F.max("purchase_date")).scalar(), baseline_year=baseline_year)
+
+
+def against_prior_year(
+    rows: DataFrame,
+    lookups: DataFrame,
+    countries: DataFrame,
+    last_baseline: F.Column,
+    last_current: F.Column | None = None,
+    baseline_year: int = BASELINE_YEAR,
+) -> DataFrame:
+    """:func:`bookings_by_purchase_date` from its rows and the last purchase day of the baseline (NULL without one).
+
+    ``last_current`` is the latest current purchase day.  It must be given when ``rows`` are only a part of all.
+    """
+    # Rows of one key are summed before their names are looked up and they count towards two years.
+    summed_rows = rows.groupBy(*FACT_KEY, "in_history").agg(sum_or_zero("pax").alias("pax"))
+    rows = clean_resolved(summed_rows, lookups, countries)
+    in_prior = in_baseline(baseline_year) | (F.col("purchase_date") > F.coalesce(last_baseline, F.lit(BEFORE_ALL_DAYS)))
     pax = F.coalesce(F.col("pax"), F.lit(0)).cast("long")
     parts = F.array(
         F.struct(F.col("purchase_date").alias("d"), F.col("travel_month").alias("m"), pax.alias("c"), F.lit(None).cast("long").alias("p")),
@@ -215,7 +241,8 @@ def bookings_by_purchase_date(
     # Shifted prior rows count up to the latest current purchase day.  The
     # bound is read from the aggregate itself, so the subquery reuses its
     # shuffle instead of scanning the feeds again.
-    last_current = grouped.where("_current").agg(F.max("purchase_date")).scalar()
+    if last_current is None:
+        last_current = grouped.where("_current").agg(F.max("purchase_date")).scalar()
     summed = grouped.where(
         (F.col("purchase_date") <= last_current) & ((F.col("pax") != 0) | (F.col("pax_prev_year") != 0))
     ).drop("_current")
