@@ -137,7 +137,7 @@ def edited(text: str, following: str) -> str:
     return text[: len(text) - half] + following[:half]
 
 
-def compare_edits(docs: DataFrame, parts: int = 200) -> DataFrame:
+def compare_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
     """Fingerprints of every text and of its edited text, and how alike they and the next text's are.
 
     The next document is the one with the next lower id; see :func:`edited`.
