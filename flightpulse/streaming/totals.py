@@ -58,14 +58,19 @@ def run_totals_stream(
     checkpoint_dir: str,
     sink_dir: str,
     files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream every file landed under ``landing_dir`` into running totals upserted into ``sink_dir``.
 
+    A micro-batch may be bounded by its number of files or by their size, not by both.  The size suits
+    feeds of many small files, since every micro-batch reads and writes the whole running state.
     Returns the sink table after the stream has caught up.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     stream = totals(reader.parquet(landing_dir))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -85,17 +90,21 @@ def run_totals_stream(
     return out
 
 
-def ticket_stream_totals(spark: SparkSession, landing_dir: str, schema, checkpoint_dir: str, sink_dir: str, files_per_batch=None) -> DataFrame:
+def ticket_stream_totals(
+    spark: SparkSession, landing_dir: str, schema, checkpoint_dir: str, sink_dir: str, files_per_batch=None, bytes_per_batch=None
+) -> DataFrame:
     """Running booking totals per purchase month and POS over landed delta files."""
     return run_totals_stream(
-        spark, landing_dir, schema, ticket_totals, ["purchase_month", "country_of_sale"], checkpoint_dir, sink_dir, files_per_batch
+        spark, landing_dir, schema, ticket_totals, ["purchase_month", "country_of_sale"], checkpoint_dir, sink_dir, files_per_batch, bytes_per_batch
     )
 
 
-def search_stream_totals(spark: SparkSession, landing_dir: str, schema, checkpoint_dir: str, sink_dir: str, files_per_batch=None) -> DataFrame:
+def search_stream_totals(
+    spark: SparkSession, landing_dir: str, schema, checkpoint_dir: str, sink_dir: str, files_per_batch=None, bytes_per_batch=None
+) -> DataFrame:
     """Running search totals per request month and POS over landed search files."""
     return run_totals_stream(
-        spark, landing_dir, schema, search_totals, ["request_month", "pos"], checkpoint_dir, sink_dir, files_per_batch
+        spark, landing_dir, schema, search_totals, ["request_month", "pos"], checkpoint_dir, sink_dir, files_per_batch, bytes_per_batch
     )
 
 
