@@ -74,7 +74,10 @@ def run_totals_stream(
     stream = totals(reader.parquet(landing_dir))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        # The merge reads the changed totals twice; kept, they are computed once.
+        batch.persist()
         merge_by_key(batch.sparkSession, batch, sink_dir, keys, scope=F.lit(False), version=batch_id + 1)
+        batch.unpersist()
 
     query = (
         stream.writeStream.outputMode("update")
