@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from flightpulse import jobs
 from flightpulse.plans import bookings as B
 
 COUNTRIES = "code_2 string, code_3 string, country string, continent_code string, continent string, region string, population_2020 long"
@@ -67,3 +68,9 @@ def test_trips_meet_the_monthly_mean_and_then_the_year_before(feeds):
         ("2021-03-20", 5, 0.0),
     }
     assert len(rows) == 33
+
+
+def test_bookings_and_searches_are_each_shuffled_once_for_demand(spark, smoke_dir):
+    plan = jobs.route_demand(spark, smoke_dir)._jdf.queryExecution().executedPlan().toString()
+    # Joining both sides deals out no rows again.
+    assert "Exchange hashpartitioning(date#" not in plan
