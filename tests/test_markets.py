@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from flightpulse import jobs
 from flightpulse.plans import markets as M
 
 COUNTRIES = "code_2 string, code_3 string, country string, continent_code string, continent string, region string, population_2020 long"
@@ -53,3 +54,7 @@ def test_scorecard_compares_25_measures_with_their_prior_years(spark):
     assert [row[f"cancellations{s}"] for s in ("", "_prev", "_delta", "_pct")] == [2, 0, 2, None]
     assert (row["pax"], row["pax_prev_year"], row["requests"], row["trips"], row["trips_prev_year"]) == (30, 60, 90, 7, 3.5)
     assert (row["new_cases_per_100k_1"], row["new_cases_per_100k_2"]) == (2.5, 0)
+
+
+def test_border_status_reads_bookings_from_one_written_copy(spark, smoke_dir):
+    assert not [f for f in jobs.market_border_status(spark, smoke_dir).inputFiles() if "ticket_deltas" in f]
