@@ -1,7 +1,22 @@
 """The country panel sums purchases once, though it reads them twice."""
 
+from pyspark.sql import functions as F
+
 from flightpulse import jobs
+from flightpulse.plans import country as N
 
 
 def test_panel_reads_purchases_from_a_written_copy(spark, smoke_dir):
     assert [f for f in jobs.country_panel(spark, smoke_dir).inputFiles() if "/materialized/" in f]
+
+
+def test_scorecard_computes_the_day_once_to_choose_its_rows(spark):
+    # Made-up panel, whose day is computed from a number as that of searches is.
+    numbers = spark.createDataFrame([("AA", 3, 1.0)], "country_code string, n int, new_cases double")
+    panel = numbers.select("country_code", F.date_add(F.lit("2021-01-01").cast("date"), F.col("n")).alias("date"), "new_cases")
+    countries = spark.createDataFrame([("AA", "AAA", "Europe")], "code_2 string, code_3 string, region string")
+    closures = spark.createDataFrame([("AAA", 1)], "destination_iso3 string, border_closures long")
+    scores = N.country_scorecard(panel, countries, closures, F.lit("2021-01-06").cast("date"), [])
+    assert {r["new_cases_week"] for r in scores.collect()} == {1.0}
+    chosen = [line for line in scores._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line and "date_add" in line]
+    assert sum(line.count("date_add") for line in chosen) == 1
