@@ -1,10 +1,12 @@
 """Market keys and names follow code order, whatever the direction of the route."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from flightpulse import jobs
+from flightpulse.plans import bookings as B
 from flightpulse.plans import markets as M
 
 COUNTRIES = "code_2 string, code_3 string, country string, continent_code string, continent string, region string, population_2020 long"
@@ -58,3 +60,21 @@ def test_scorecard_compares_25_measures_with_their_prior_years(spark):
 
 def test_border_status_reads_bookings_from_one_written_copy(spark, smoke_dir):
     assert not [f for f in jobs.market_border_status(spark, smoke_dir).inputFiles() if "ticket_deltas" in f]
+
+
+def test_bookings_are_shuffled_once_for_sums_by_market(spark, smoke_dir):
+    plan = jobs.market_series(spark, smoke_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange hashpartitioning\((.*)\)", plan)
+    # Only the monthly baseline of trips is still dealt by point of sale.
+    assert all("travel_month" in keys and "_code" in keys for keys in dealt if "country_of_sale" in keys)
+    assert sum("country_of_sale" in keys for keys in dealt) == 1
+
+
+def test_refunds_leave_a_market_day_only_where_they_offset_another_booking(spark):
+    # Made-up bookings and refunds for the test.
+    countries = spark.createDataFrame([("AA", "AAA", "Aland", "EU", "Europe", "North", 1), ("BB", "BBB", "Beland", "EU", "Europe", "North", 1)], COUNTRIES)
+    one, other, month = dt.date(2021, 1, 20), dt.date(2021, 1, 21), dt.date(2021, 2, 1)
+    rows = [(one, "AA", "AA", "BB", month, 5, 0), (one, "AA", "AA", "BB", month, -5, 0), (other, "AA", "AA", "BB", month, 5, 0), (other, "AA", "BB", "AA", month, -5, 0)]
+    parts = spark.createDataFrame(rows, "purchase_date date, country_of_sale string, orig_code string, dest_code string, travel_month date, c long, p long")
+    bookings = B.booked(parts, B.PURCHASE_KEY, countries, by_market=True)
+    assert [tuple(r) for r in M.by_market(bookings, "purchase_date", ["pax"]).collect()] == [(other, "AA", "BB", 0)]
