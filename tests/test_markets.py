@@ -70,6 +70,16 @@ def test_bookings_are_shuffled_once_for_sums_by_market(spark, smoke_dir):
     assert sum("country_of_sale" in keys for keys in dealt) == 1
 
 
+def test_market_days_stay_in_place_for_country_attributes(spark, smoke_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.market_panel(spark, smoke_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_refunds_leave_a_market_day_only_where_they_offset_another_booking(spark):
     # Made-up bookings and refunds for the test.
     countries = spark.createDataFrame([("AA", "AAA", "Aland", "EU", "Europe", "North", 1), ("BB", "BBB", "Beland", "EU", "Europe", "North", 1)], COUNTRIES)
