@@ -32,22 +32,27 @@ NOTICED = 0.05
 
 
 def weekly(panel: DataFrame) -> DataFrame:
-    """Passengers, requests and mean levels per market and week with any panel row."""
+    """Passengers, requests and mean levels per market and week with any panel row.
+
+    The days of a market are brought together first, so that whatever follows per market needs no other shuffle.
+    """
     sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("pax", "requests")]
-    return panel.groupBy("market", week_start("date").alias("week")).agg(*sums, *[F.avg(c).alias(c) for c in LEVELS])
+    return panel.repartition("market").groupBy("market", week_start("date").alias("week")).agg(*sums, *[F.avg(c).alias(c) for c in LEVELS])
 
 
 def leading_indicator_strength(panel: DataFrame) -> DataFrame:
     """How each weekly signal correlates with a market's passengers some weeks later.
 
     One row per market, signal and lead of 0 to 8 weeks with at least one pair
-    of weeks.  Passengers are sent back to the weeks they are compared with,
-    so all leads and signals come from one join and one aggregation.
+    of weeks.  The passengers of later weeks are looked up within a market, whose weeks are
+    together already, so the panel is shuffled only once.
     """
-    weeks = materialize(weekly(panel))
-    leads = F.explode(F.sequence(F.lit(0), F.lit(MOST_LEAD_WEEKS)))
-    later = weeks.select("market", "week", F.col("pax").cast("double").alias("later_pax"), leads.alias("lead_weeks"))
-    pairs = weeks.drop("pax").join(later.withColumn("week", F.date_sub("week", F.col("lead_weeks") * 7)), ["market", "week"])
+    def later(lead: int) -> Column:
+        that_week = Window.partitionBy("market").orderBy(F.unix_date("week").cast("long")).rangeBetween(7 * lead, 7 * lead)
+        return F.struct(F.lit(lead).alias("lead_weeks"), F.max("pax").over(that_week).cast("double").alias("later_pax"))
+
+    weeks = weekly(panel).withColumn("later", F.array(*[later(n) for n in range(MOST_LEAD_WEEKS + 1)]))
+    pairs = weeks.select("market", *SIGNALS, F.inline("later")).where(F.col("later_pax").isNotNull())
 
     def strength(signal: str) -> Column:
         value = F.col(signal).cast("double")

@@ -58,3 +58,8 @@ def test_correlation_peaks_at_the_true_lead(panel):
         assert (market, "new_cases_2", 0) not in by
         # Means of 0.1 differ only by rounding.
         assert by[market, "containment_health_index_2", 3]["correlation"] is None
+
+
+def test_correlations_shuffle_the_panel_once(panel):
+    plan = outlook.leading_indicator_strength(panel)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
