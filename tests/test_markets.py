@@ -88,3 +88,16 @@ def test_refunds_leave_a_market_day_only_where_they_offset_another_booking(spark
     parts = spark.createDataFrame(rows, "purchase_date date, country_of_sale string, orig_code string, dest_code string, travel_month date, c long, p long")
     bookings = B.booked(parts, B.PURCHASE_KEY, countries, by_market=True)
     assert [tuple(r) for r in M.by_market(bookings, "purchase_date", ["pax"]).collect()] == [(other, "AA", "BB", 0)]
+
+
+def test_bookings_of_a_route_and_day_become_one_row_in_place(spark):
+    # Made-up bookings for the test.
+    countries = spark.createDataFrame([("AA", "AAA", "Aland", "EU", "Europe", "North", 1), ("BB", "BBB", "Beland", "EU", "Europe", "North", 1)], COUNTRIES)
+    day, months = dt.date(2021, 1, 20), [dt.date(2021, m, 1) for m in (2, 3)]
+    rows = [(day, pos, *ends, month, 2, 1) for pos in ("AA", "BB") for month in months for ends in (("AA", "BB"), ("BB", "AA"))]
+    rows += [(day, "AA", "AA", "AA", months[0], 5, 0), (day, "AA", "AA", "AA", months[0], -5, 0)]
+    parts = spark.createDataFrame(rows, "purchase_date date, country_of_sale string, orig_code string, dest_code string, travel_month date, c long, p long")
+    routes = B.by_route(B.booked(parts, B.PURCHASE_KEY, countries, by_market=True), "purchase_date", countries)
+    found = {tuple(r) for r in routes.select("orig_code", "dest_code", "pax", "pax_prev_year", "travel_type").collect()}
+    assert found == {("AA", "BB", 8, 4, "Continental"), ("BB", "AA", 8, 4, "Continental")} and routes.count() == 2
+    assert routes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(purchase_date") == 1
