overlapping_files: drop records that occur once before grouping

Symptom: overlapping_files spilled to disk, because tasks grouped every row by all its columns although hardly any record occurs twice.
Evidence: On 34 million ticket and search rows with a 3 GB heap, all four grouping steps of each feed's records spilled, 4,598 MB in total; the largest task held 688 MB.
Fix: Rows are first counted by a hash of their record. Only rows whose hash repeats are grouped by their columns, so different records of equal hash are still told apart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1835 -> 683 s, shuffle 6.66 -> 5.25 GB, spill 1.14 -> 0.00 GB, read 0.70 -> 1.27 GB, longest task 58 -> 13 s, peak JVM execution memory of a task 738 -> 503 MB; at 6 GB of input CPU 8748 -> 3032 s, shuffle 40.07 -> 32.16 GB, spill 7.29 -> 0.00 GB, read 4.21 -> 7.60 GB, longest task 52 -> 19 s, peak JVM execution memory of a task 1074 -> 537 MB; with hot keys, at 1 GB of input CPU 1817 -> 694 s, shuffle 6.54 -> 5.20 GB, spill 1.14 -> 0.00 GB, read 0.69 -> 1.25 GB, longest task 57 -> 10 s, peak JVM execution memory of a task 738 -> 503 MB.

@@ -106,6 +106,18 @@ def alias_proposals(names: DataFrame, lookups: DataFrame, most: int = 2) -> Data
     )
 
 
+def repeated_rows(rows: DataFrame, record: list[str]) -> DataFrame:
+    """The rows whose ``record`` occurs more than once, and possibly a few others.
+
+    Most records occur once.  Counting their hashes finds them with far smaller groups than
+    counting the records.  Different records of equal hash are kept, so no repeated one is lost.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*record))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    # Each hash comes once, so the hashed side stays small even if a record is very frequent.
+    return hashed.join(repeated.hint("shuffle_hash"), "_hash", "left_semi").drop("_hash")
+
+
 def overlapping_files(feeds: dict[str, DataFrame], least: float = 0.1, apart_from: tuple[str, ...] = ("source_file", "loaded_at")) -> DataFrame:
     """Pairs of files of one feed that share at least ``least`` of the smaller file's rows.
 
@@ -117,7 +129,7 @@ def overlapping_files(feeds: dict[str, DataFrame], least: float = 0.1, apart_fro
     found = []
     for feed, rows in feeds.items():
         record = [c for c in rows.columns if c not in apart_from]
-        counted = rows.groupBy(*record, "source_file").agg(F.count(F.lit(1)).alias("n"))
+        counted = repeated_rows(rows, record).groupBy(*record, "source_file").agg(F.count(F.lit(1)).alias("n"))
         places = counted.groupBy(*record).agg(F.array_sort(F.collect_list(F.struct("source_file", "n"))).alias("files")).where(F.size("files") > 1)
         patterns = places.groupBy("files").agg(F.count(F.lit(1)).alias("records"))
         pairs = patterns.select("files", "records", F.posexplode("files").alias("at", "a")).select(

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from flightpulse.plans import capacity as C
+from flightpulse.plans import checks as H
 from flightpulse.plans import country as N
 
 COUNTRIES = "code_2 string, code_3 string, country string, continent_code string, continent string, region string, population_2020 long"
@@ -122,3 +123,16 @@ def test_full_country_jobs_extend_the_narrow_ones(spark, smoke_dir):
     assert {f"{m}_index" for m in N.INDEXED_MEASURES} < set(card.columns)
     narrow = jobs.country_scorecard(spark, smoke_dir)
     assert narrow.exceptAll(card.select(*narrow.columns)).count() == 0
+
+
+def test_overlapping_files_group_only_repeated_records(spark):
+    # Made-up feed: b repeats three rows of a, one of them without any value; c repeats only its own row.
+    rows = [("a", "x", 1), ("a", "x", 1), ("a", None, 1), ("a", None, None), ("a", "y", 2), ("b", "x", 1), ("b", None, 1), ("b", None, None), ("b", "1", None), ("c", "z", 3), ("c", "z", 3)]
+    feed = spark.createDataFrame(rows, "source_file string, name string, amount long")
+    kept = {tuple(r) for r in H.repeated_rows(feed, ["name", "amount"]).collect()}
+    repeated = {r for r in rows if sum(r[1:] == other[1:] for other in rows) > 1}
+    assert kept >= repeated
+    assert not kept & {("a", "y", 2), ("b", "1", None)}
+    found = H.overlapping_files({"made_up": feed}).collect()
+    assert [tuple(r) for r in found] == [("made_up", "a", "b", 5, 4, 3, 0.75)]
+    assert H.overlapping_files({"made_up": feed.limit(0)}).collect() == []
