@@ -13,6 +13,7 @@ Every file is counted exactly once, however often the job runs.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,3 +70,23 @@ def committed(spark: SparkSession, target: str, part: str) -> DataFrame | None:
     rows = spark.read.option("basePath", f"{target}/{part}").parquet(f"{target}/{part}")
     batches = done.select("batch").distinct()
     return rows.join(small(batches), "batch", "left_semi").drop("batch")
+
+
+def committed_sums(spark: SparkSession, target: str, key: list[str], amount: str, month_col: str) -> DataFrame | None:
+    """``amount`` per ``key`` over all committed batches of a fact that holds each key once per batch.
+
+    The key must determine the month.  Months that only one batch holds are then complete as they are
+    stored; the others are summed again.
+    """
+    fact = committed(spark, target, "fact")
+    if fact is None:
+        return None
+    # Files lie in <batch folder>/<month folder>/.
+    folders = {tuple(path.split("/")[-3:-1]) for path in fact.inputFiles()}
+    batches = Counter(month for _, month in folders if month.startswith(f"{month_col}="))
+    alone = [month.removeprefix(f"{month_col}=") for month, n in batches.items() if n == 1]
+    if len(alone) == len(batches):
+        return fact.select(*key, amount)
+    complete = F.coalesce(F.col(month_col).cast("string").isin(alone), F.lit(False))
+    summed = fact.where(~complete).groupBy(*key).agg(F.sum(amount).cast("long").alias(amount))
+    return fact.where(complete).select(*key, amount).unionByName(summed)

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from flightpulse.plans import bookings as B
+from flightpulse.plans import searches as S
 from flightpulse.sources import ingest as G
 from flightpulse.sources.store import merge_by_key, read_current
 
@@ -41,6 +42,36 @@ def test_ingest_in_arrivals_equals_one_pass_and_reruns_change_nothing(spark, smo
     assert quarantine.count() == B.quarantined_tickets(deltas).count()
 
 
+def test_only_months_of_several_batches_are_summed_again(spark):
+    # Made-up searches: the second file adds to June and brings July, and repeats a row.
+    columns = "source_file string, pos string, date_request int, request_outbound_date int, request_origin string, request_destination string, number_of_requests long"
+    first = [("a", "AA", 20210607, 20210703, "X", "Y", 4), ("a", "AA", 20210501, 20210703, "X", "Y", 1), ("a", None, 20210501, 20210703, "X", "Y", 9)]
+    second = [("b", "AA", 20210607, 20210704, "X", "Y", 3), ("b", "AA", 20210607, 20210704, "X", "Y", 3), ("b", "BB", 20210701, 20210704, "X", "Y", 2)]
+    target = tempfile.mkdtemp(prefix="ingest-")
+
+    def landed(rows):
+        G.ingest_files(
+            spark,
+            spark.createDataFrame(rows, columns),
+            target,
+            keep=lambda r: S.curated_search_fact(r).withColumn("month", F.trunc("request_date", "month")),
+            reject=S.quarantined_searches,
+            month_col="month",
+        )
+        return G.committed_sums(spark, target, S.SEARCH_FACT_KEY, "requests", "month")
+
+    def rows_of(fact):
+        return sorted((r["request_date"].isoformat(), r["pos"], r["requests"]) for r in fact.collect())
+
+    assert G.committed_sums(spark, target, S.SEARCH_FACT_KEY, "requests", "month") is None
+    once = landed(first)
+    assert rows_of(once) == [("2021-05-01", "AA", 1), ("2021-06-07", "AA", 4)]
+    assert "Aggregate" not in once._jdf.queryExecution().optimizedPlan().toString().replace("Aggregate [batch", "")
+    both = landed(first + second)
+    assert rows_of(both) == [("2021-05-01", "AA", 1), ("2021-06-07", "AA", 10), ("2021-07-01", "BB", 2)]
+    assert both.schema == once.schema
+
+
 def test_merge_by_key_updates_inserts_and_deletes(spark):
     table = tempfile.mkdtemp(prefix="store-")
     schema = "k long, d date, v long"
