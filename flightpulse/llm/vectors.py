@@ -3,7 +3,7 @@
 Vectors are compared within their label.  A label's distinct vectors are dealt
 to shards of bounded size, each shard gets one graph, and every vector of the label
 queries every shard.  A query whose whole beam is close enough searches again
-with a wider one.  Each search is audited first: for some of its queries all
+with a wider one, or is compared with the whole shard once that costs less.  Each search is audited first: for some of its queries all
 vectors of the shard are compared, and as long as too many neighbours are missed, the
 beam is doubled.  Found pairs are confirmed by their cosine in double precision.
 
@@ -57,8 +57,12 @@ def _graph(rows: pd.DataFrame) -> graphs.Graph:
 
 
 def search(graph: graphs.Graph, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Queries and nodes whose similarity is ``least`` or more; where a whole beam is, its query searches with a wider one."""
-    n = len(graph.vectors)
+    """Queries and nodes whose similarity is ``least`` or more; where a whole beam is, its query searches with a wider one.
+
+    A beam looks at all neighbours of its nodes.  Once these would be as many as the graph has
+    nodes, the queries still open, which lie in large groups of close vectors, are compared with every node instead.
+    """
+    n, degree = graph.levels[0].shape
     open_, width, pairs = np.arange(len(queries)), min(beam, n), []
     while len(open_):
         nodes, near = graph.search(queries[open_], width)
@@ -66,6 +70,11 @@ def search(graph: graphs.Graph, queries: np.ndarray, least: float, beam: int) ->
         q, k = np.nonzero((nodes != graphs.NOBODY) & (near >= least) & ~full[:, None])
         pairs.append((open_[q], nodes[q, k]))
         open_, width = open_[full], min(2 * width, n)
+        if width * degree >= n:
+            break
+    for some in np.split(open_, range(256, len(open_), 256)):
+        q, k = np.nonzero(queries[some] @ graph.vectors.T >= least)
+        pairs.append((some[q], k))
     return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
 
 

@@ -34,3 +34,17 @@ def test_a_query_is_not_its_own_neighbour():
     graph = graphs.build(units)
     blind = graphs.Graph(units, [np.full_like(level, graphs.NOBODY) for level in graph.levels], 0)
     assert vectors.passing_beam(blind, units[:9], np.arange(9), 0.98, 4, 0.99) >= 64
+
+
+def test_members_of_a_large_group_are_found_without_wide_beams(monkeypatch):
+    rng = np.random.default_rng(3)
+    units = np.concatenate([rng.normal(size=(600, 12)), rng.normal(size=12) + rng.normal(scale=0.01, size=(400, 12))])
+    units = (units / np.linalg.norm(units, axis=1, keepdims=True)).astype(np.float32)
+    graph, beams = graphs.build(units), []
+    searched = graphs.Graph.search
+    monkeypatch.setattr(graphs.Graph, "search", lambda self, queries, beam: beams.append(beam) or searched(self, queries, beam))
+    query, node = vectors.search(graph, units, 0.98, 8)
+    links = {*zip(query.tolist(), node.tolist(), strict=True)}
+    assert len(links) == len(query)
+    assert links >= {(a, b) for a in range(600, 1000) for b in range(600, 1000)}
+    assert beams == [8, 16]
