@@ -139,6 +139,14 @@ def _queried(shard: pd.DataFrame, asking: pd.DataFrame, least: float, beam: int,
     )
 
 
+def by_shard(rows: DataFrame, count: int, shard: int) -> DataFrame:
+    """The ``count`` rows dealt to tasks by shard: shards of at least an eighth of full size get their own task, smaller ones share.
+
+    Graphs take long to build from few bytes, so tasks that are even in bytes or hashes may hold several large shards.
+    """
+    return rows.repartitionByRange(max(1, -(-8 * count // shard)), *GROUP, "shard")
+
+
 def near_duplicates(
     embeddings: DataFrame, least: float = 0.98, beam: int = 64, audited: int = 256, recall: float = 0.99, shard: int = SHARD
 ) -> DataFrame:
@@ -158,7 +166,7 @@ def near_duplicates(
     counts = distinct.groupBy(*GROUP).agg(F.ceil(F.count(F.lit(1)) / shard).alias("shards"))
     dealt = materialize(distinct.join(counts, GROUP).withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards"))))
     ordered = dealt.select("label", "length", "shard", "shards", "node", "copies", "embedding")
-    indexed = materialize(ordered.groupBy(*GROUP, "shard").applyInPandas(_indexed, GRAPH))
+    indexed = materialize(by_shard(ordered, dealt.count(), shard).groupBy(*GROUP, "shard").applyInPandas(_indexed, GRAPH))
 
     # Each pair of a shard and a block of queries meets in one task; the blocks are the shards themselves.
     others = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))

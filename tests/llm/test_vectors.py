@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from flightpulse.llm import graphs, vectors
 
@@ -48,3 +49,17 @@ def test_members_of_a_large_group_are_found_without_wide_beams(monkeypatch):
     assert len(links) == len(query)
     assert links >= {(a, b) for a in range(600, 1000) for b in range(600, 1000)}
     assert beams == [8, 16]
+
+
+def test_large_shards_get_their_own_tasks_and_small_ones_share(spark):
+    sizes = [500] * 12 + [3] * 200
+    rows = spark.createDataFrame([(label, 2, 0) for label, n in enumerate(sizes) for _ in range(n)], "label long, length int, shard long")
+    dealt = vectors.by_shard(rows, sum(sizes), 1000)
+    placed = {(r["label"], r["task"]) for r in dealt.select("label", F.spark_partition_id().alias("task")).distinct().collect()}
+    assert len(placed) == len(sizes)
+    assert len({task for label, task in placed if label < 12}) == 12
+    in_task = Counter(task for _, task in placed)
+    assert len(in_task) <= 8 * sum(sizes) / 1000 + 1
+    assert max(in_task.values()) < 100
+    plan = dealt.groupBy(*vectors.GROUP, "shard").applyInPandas(lambda x: x, rows.schema)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
